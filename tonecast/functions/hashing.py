@@ -1,0 +1,78 @@
+"""Feature-hashing buckets that agree with MLlib's ``HashingTF``.
+
+``HashingTF`` maps a term to the non-negative remainder of the signed 32-bit
+MurmurHash3 (x86 variant, seed 42) of its UTF-8 bytes. Spark SQL's ``hash``
+function uses a different tail rule for strings, so it cannot stand in; the
+long-form hashed tables therefore compute the bucket here, inside an
+Arrow-batched pandas UDF, with a per-process cache for repeated terms.
+Model pipelines use ``HashingTF`` itself, which stays in the JVM.
+"""
+
+from __future__ import annotations
+
+from functools import lru_cache
+
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+HASH_SEED = 42
+DEFAULT_BUCKETS = 1 << 18
+
+_MASK = 0xFFFFFFFF
+# MurmurHash3 x86_32 constants.
+_C1 = 0xCC9E2D51
+_C2 = 0x1B873593
+
+
+def _rotl(x: int, r: int) -> int:
+    return ((x << r) | (x >> (32 - r))) & _MASK
+
+
+def murmur3_32(data: bytes, seed: int = HASH_SEED) -> int:
+    """Signed 32-bit MurmurHash3 (x86 variant) of ``data``."""
+    h = seed & _MASK
+    n = len(data)
+    full = n - n % 4
+    for i in range(0, full, 4):
+        k = int.from_bytes(data[i : i + 4], "little")
+        k = (k * _C1) & _MASK
+        k = _rotl(k, 15)
+        k = (k * _C2) & _MASK
+        h ^= k
+        h = _rotl(h, 13)
+        h = (h * 5 + 0xE6546B64) & _MASK
+    tail = data[full:]
+    if tail:
+        k = int.from_bytes(tail, "little")
+        k = (k * _C1) & _MASK
+        k = _rotl(k, 15)
+        k = (k * _C2) & _MASK
+        h ^= k
+    h ^= n
+    h ^= h >> 16
+    h = (h * 0x85EBCA6B) & _MASK
+    h ^= h >> 13
+    h = (h * 0xC2B2AE35) & _MASK
+    h ^= h >> 16
+    return h - (1 << 32) if h & 0x80000000 else h
+
+
+@lru_cache(maxsize=500_000)
+def term_bucket(term: str, num_buckets: int = DEFAULT_BUCKETS) -> int:
+    """Non-negative remainder of the term's hash modulo ``num_buckets``."""
+    return murmur3_32(term.encode("utf-8")) % num_buckets
+
+
+def bucket_tokens(tokens: Column, num_buckets: int = DEFAULT_BUCKETS) -> Column:
+    """Map an array of terms to the array of their hash buckets, in order."""
+
+    @F.pandas_udf(T.ArrayType(T.IntegerType()))
+    def _buckets(arrays: pd.Series) -> pd.Series:
+        return arrays.map(
+            lambda terms: [term_bucket(t, num_buckets) for t in terms],
+            na_action="ignore",
+        )
+
+    return _buckets(tokens)
