@@ -10,8 +10,6 @@ Model pipelines use ``HashingTF`` itself, which stays in the JVM.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -59,10 +57,19 @@ def murmur3_32(data: bytes, seed: int = HASH_SEED) -> int:
     return h - (1 << 32) if h & 0x80000000 else h
 
 
-@lru_cache(maxsize=500_000)
+_HASH_CACHE: dict[str, int] = {}
+_CACHE_LIMIT = 500_000
+
+
 def term_bucket(term: str, num_buckets: int = DEFAULT_BUCKETS) -> int:
     """Non-negative remainder of the term's hash modulo ``num_buckets``."""
-    return murmur3_32(term.encode("utf-8")) % num_buckets
+    h = _HASH_CACHE.get(term)
+    if h is None:
+        h = murmur3_32(term.encode("utf-8"))
+        if len(_HASH_CACHE) >= _CACHE_LIMIT:
+            _HASH_CACHE.clear()
+        _HASH_CACHE[term] = h
+    return h % num_buckets
 
 
 def bucket_tokens(tokens: Column, num_buckets: int = DEFAULT_BUCKETS) -> Column:

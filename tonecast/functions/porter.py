@@ -9,13 +9,11 @@ other character, including non-ASCII letters and digits, is a consonant.
 
 The function is pure Python and is meant to run inside an Arrow-batched
 pandas UDF on the executors (see :mod:`tonecast.functions.text`), where a
-per-process cache makes repeated words free.
+per-process cache makes repeated words cheap.
 """
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 _VOWELS = frozenset("aeiou")
 
 
@@ -201,9 +199,23 @@ def _step5(w: str) -> str:
     return w
 
 
-@lru_cache(maxsize=200_000)
+_CACHE: dict[str, str] = {}
+_CACHE_LIMIT = 200_000
+
+
 def stem(word: str) -> str:
-    """Porter stem of one lower-case word."""
+    """Porter stem of one lower-case word (cached per process)."""
+    hit = _CACHE.get(word)
+    if hit is not None:
+        return hit
+    result = _stem_uncached(word)
+    if len(_CACHE) >= _CACHE_LIMIT:
+        _CACHE.clear()
+    _CACHE[word] = result
+    return result
+
+
+def _stem_uncached(word: str) -> str:
     w = _step1a(word)
     w = _step1b(w)
     w = _step1c(w)

@@ -1,0 +1,51 @@
+"""Mergeable frequent-item summaries (Misra-Gries) for one-pass top terms.
+
+Each partition folds its items, batch by batch, into at most ``counters``
+counters: counts are added, and whenever more than ``counters`` items are
+held, the (counters + 1)-th largest count is subtracted from all of them and
+non-positive counters are dropped. Per partition this undercounts any item
+by at most T_p / (counters + 1), T_p being the partition's item count; the
+per-partition summaries are then summed by item in an ordinary distributed
+aggregation, so the total error stays within T / (counters + 1).
+
+Reference: Agarwal et al., "Mergeable Summaries", PODS 2012.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _prune(counts: pd.Series, counters: int) -> pd.Series:
+    if len(counts) <= counters:
+        return counts
+    cut = counts.nlargest(counters + 1).iloc[-1]
+    reduced = counts - cut
+    return reduced[reduced > 0]
+
+
+def _summaries(counters: int):
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = pd.Series(dtype="int64")
+        for batch in batches:
+            batch_counts = batch["item"].dropna().value_counts()
+            summary = summary.add(batch_counts, fill_value=0).astype("int64")
+            summary = _prune(summary, counters)
+        yield pd.DataFrame({"item": summary.index.astype(str), "count": summary.to_numpy(dtype="int64")})
+
+    return summarize
+
+
+def frequent_items(df: DataFrame, column: str, counters: int = 5000) -> DataFrame:
+    """``(item, count)`` estimates for the frequent values of ``column``.
+
+    Every value whose true count exceeds T / (counters + 1) is present, and
+    each estimate is below the true count by at most that amount.
+    """
+    items = df.select(F.col(column).cast("string").alias("item"))
+    partial = items.mapInPandas(_summaries(counters), "item string, count long")
+    return partial.groupBy("item").agg(F.sum("count").alias("count"))
