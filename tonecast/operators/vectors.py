@@ -75,7 +75,8 @@ def nearest_terms(
     A distributed top-k: each partition keeps its best ``k`` before the merge.
     Ties go to the smaller term.
     """
-    scored = vectors.select("term", cosine(F.col("vector"), literal_vector(target)).alias("cosine"))
+    as_double = F.col("vector").cast("array<double>")
+    scored = vectors.select("term", cosine(as_double, literal_vector(target)).alias("cosine"))
     if exclude:
         scored = scored.where(~F.col("term").isin(list(exclude)))
     top = scored.orderBy(F.desc_nulls_last("cosine"), F.asc("term")).limit(k)

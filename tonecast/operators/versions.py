@@ -32,18 +32,21 @@ def distinct_versions(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["review_id", "ingested_at"])
 
 
-def current_versions(df: DataFrame, key: str = "review_id", order: str = "ingested_at") -> DataFrame:
+def current_versions(
+    df: DataFrame, key: str | list[str] = "review_id", order: str = "ingested_at"
+) -> DataFrame:
     """One row per ``key``: the row with the greatest ``order`` value.
 
     Implemented as ``max(struct(order, ...))`` per key: ties on ``order``
     are identical rows, so the result does not depend on row order.
     """
-    others = [c for c in df.columns if c not in (key, order)]
+    keys = [key] if isinstance(key, str) else list(key)
+    others = [c for c in df.columns if c not in (*keys, order)]
     latest = F.max(F.struct(F.col(order), *[F.col(c) for c in others])).alias("_latest")
     return (
-        df.groupBy(key)
+        df.groupBy(*keys)
         .agg(latest)
-        .select(key, *[F.col(f"_latest.{c}").alias(c) for c in [order, *others]])
+        .select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in [order, *others]])
         .select(*df.columns)
     )
 

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from tonecast.functions import text
 from tonecast.operators.versions import distinct_versions
-from tonecast.plans.common import reviews, stop_lists
+from tonecast.plans.common import SQL_REVIEW_VERSIONS, SQL_WS, reviews, stop_lists
 from tonecast.storage import materialize, run_folder
 
 
@@ -138,3 +138,54 @@ def apply_custom_text_functions(spark: SparkSession, data_dir: str) -> DataFrame
     versions = _versions(spark, data_dir)
     applied = apply_text_functions(versions, "review", [html.unescape, str.casefold, str.strip], "text")
     return applied.select("review_id", "ingested_at", "text")
+
+
+# DuckDB reference statements of the deterministic jobs above.
+
+
+def _per_version_sql(expression: str, out: str = "text") -> str:
+    return (
+        f"WITH english AS (SELECT list(term) AS words FROM stop_terms WHERE list_name = 'english'), "
+        f"markup AS (SELECT list(lower(term)) AS words FROM stop_terms WHERE list_name = 'markup') "
+        f"SELECT review_id, ingested_at, {expression} AS {out} "
+        f"FROM ({SQL_REVIEW_VERSIONS}) v, english, markup"
+    )
+
+
+def _words_sql(text: str) -> str:
+    return f"list_filter(regexp_split_to_array({text}, '{SQL_WS}+'), lambda w: w <> '')"
+
+
+_PUNCTUATION_SQL = "[!-/:-@\\[-`{-~]+"
+
+LOWERCASED_REVIEWS_SQL = _per_version_sql("lower(review)")
+VALID_UNICODE_REVIEWS_SQL = _per_version_sql("review")
+REVIEWS_WITHOUT_TAGS_SQL = _per_version_sql("regexp_replace(review, '<[^>]+>', '', 'g')")
+REVIEWS_WITHOUT_PUNCTUATION_SQL = _per_version_sql(f"regexp_replace(review, '{_PUNCTUATION_SQL}', ' ', 'g')")
+REVIEWS_WITH_SINGLE_SPACES_SQL = _per_version_sql(f"regexp_replace(review, '{SQL_WS}+', ' ', 'g')")
+REVIEWS_WITHOUT_DIGITS_SQL = _per_version_sql("regexp_replace(review, '[0-9]+', '', 'g')")
+REVIEWS_WITHOUT_STOPWORDS_SQL = _per_version_sql(
+    f"array_to_string(list_filter({_words_sql('lower(review)')}, lambda w: NOT list_contains(english.words, w)), ' ')"
+)
+REVIEWS_WITHOUT_SHORT_WORDS_SQL = _per_version_sql(
+    f"array_to_string(list_filter({_words_sql('review')}, lambda w: length(w) >= 3), ' ')"
+)
+_UNSTEMMED_CHAIN = (
+    "regexp_replace(regexp_replace(regexp_replace(regexp_replace(lower(review), "
+    f"'<[^>]+>', '', 'g'), '{_PUNCTUATION_SQL}', ' ', 'g'), '{SQL_WS}+', ' ', 'g'), '[0-9]+', '', 'g')"
+)
+UNSTEMMED_CLEAN_REVIEWS_SQL = _per_version_sql(
+    "array_to_string(list_filter(list_filter("
+    f"{_words_sql(_UNSTEMMED_CHAIN)}, lambda w: NOT list_contains(english.words, w)), lambda w: length(w) >= 3), ' ')",
+    out="clean_text",
+)
+REVIEW_TOKENS_BY_WHITESPACE_RUN_SQL = _per_version_sql(_words_sql("lower(review)"), out="tokens")
+_RTRIMMED = f"regexp_replace(lower(review), '{SQL_WS}+$', '')"
+_SINGLE_WS_TOKENS = (
+    f"CASE WHEN lower(review) = '' THEN [''] WHEN {_RTRIMMED} = '' THEN []::VARCHAR[] "
+    f"ELSE regexp_split_to_array({_RTRIMMED}, '{SQL_WS}') END"
+)
+REVIEW_TOKENS_BY_WHITESPACE_CHAR_SQL = _per_version_sql(_SINGLE_WS_TOKENS, out="tokens")
+REVIEW_TOKENS_WITHOUT_MARKUP_SQL = _per_version_sql(
+    f"list_filter({_SINGLE_WS_TOKENS}, lambda t: NOT list_contains(markup.words, lower(t)))", out="tokens"
+)

@@ -21,7 +21,13 @@ from tonecast.operators.versions import (
     valid_current_reviews,
     with_validation,
 )
-from tonecast.plans.common import reviews
+from tonecast.plans.common import (
+    SQL_CURRENT_REVIEWS,
+    SQL_REVIEW_VERSIONS,
+    SQL_VALID_CURRENT_REVIEWS,
+    SQL_WS,
+    reviews,
+)
 from tonecast.storage import run_folder, write_table
 
 
@@ -234,3 +240,79 @@ def approx_review_length_quantiles(spark: SparkSession, data_dir: str) -> DataFr
         F.col("chars").cast("long"),
     )
 
+
+
+# DuckDB reference statements of the jobs above.
+
+NULL_COUNTS_PER_COLUMN_SQL = """
+SELECT 1 AS position, 'review_id' AS column_name, count(*) FILTER (WHERE review_id IS NULL) AS null_count FROM reviews
+UNION ALL SELECT 2, 'movie_id', count(*) FILTER (WHERE movie_id IS NULL) FROM reviews
+UNION ALL SELECT 3, 'review', count(*) FILTER (WHERE review IS NULL) FROM reviews
+UNION ALL SELECT 4, 'sentiment', count(*) FILTER (WHERE sentiment IS NULL) FROM reviews
+UNION ALL SELECT 5, 'lang', count(*) FILTER (WHERE lang IS NULL) FROM reviews
+UNION ALL SELECT 6, 'posted_at', count(*) FILTER (WHERE posted_at IS NULL) FROM reviews
+UNION ALL SELECT 7, 'ingested_at', count(*) FILTER (WHERE ingested_at IS NULL) FROM reviews
+"""
+
+ROWS_PER_STORED_SENTIMENT_SQL = "SELECT sentiment, count(*) AS rows FROM reviews GROUP BY sentiment"
+
+VALID_REVIEWS_PER_LANGUAGE_SQL = f"""
+SELECT lang, sentiment, count(*) AS reviews FROM ({SQL_VALID_CURRENT_REVIEWS}) GROUP BY lang, sentiment
+"""
+
+REVIEW_LENGTHS_PER_SENTIMENT_SQL = f"""
+SELECT sentiment, count(*) AS reviews, min(length(review)) AS min_chars, max(length(review)) AS max_chars,
+       avg(length(review)) AS avg_chars,
+       avg(len(list_filter(regexp_split_to_array(review, '{SQL_WS}+'), lambda w: w <> ''))) AS avg_words
+FROM ({SQL_VALID_CURRENT_REVIEWS}) GROUP BY sentiment
+"""
+
+INGESTION_LAG_BUCKETS_SQL = f"""
+WITH lag AS (
+  SELECT epoch_us(ingested_at) - epoch_us(posted_at) AS us FROM ({SQL_REVIEW_VERSIONS})
+), b AS (
+  SELECT CASE WHEN us < 3600000000 THEN '<1h' WHEN us < 86400000000 THEN '1h-1d'
+              WHEN us < 604800000000 THEN '1d-7d' WHEN us < 2592000000000 THEN '7d-30d'
+              ELSE '>=30d' END AS bucket, us FROM lag
+)
+SELECT k.bucket, count(b.us) AS versions, floor(max(b.us) / 1000000)::BIGINT AS max_lag_seconds
+FROM (VALUES ('<1h'), ('1h-1d'), ('1d-7d'), ('7d-30d'), ('>=30d')) k(bucket)
+LEFT JOIN b ON b.bucket = k.bucket GROUP BY k.bucket
+"""
+
+MOVIE_LABEL_TOTALS_SQL = f"""
+SELECT movie_id, count(*) AS reviews, count(*) FILTER (WHERE label = 1.0) AS positive,
+       count(*) FILTER (WHERE label = 0.0) AS negative,
+       (count(*) FILTER (WHERE label = 1.0))::DOUBLE / count(*) AS positive_share
+FROM ({SQL_VALID_CURRENT_REVIEWS}) GROUP BY movie_id
+"""
+
+MAJORITY_CLASS_ACCURACY_SQL = f"""
+WITH c AS (SELECT count(*) AS n, count(*) FILTER (WHERE label = 1.0) AS pos FROM ({SQL_VALID_CURRENT_REVIEWS}))
+SELECT CASE WHEN pos > n - pos THEN 'positive' ELSE 'negative' END AS majority_sentiment,
+       CASE WHEN pos > n - pos THEN 1.0 ELSE 0.0 END AS majority_label,
+       n AS valid_reviews, greatest(pos, n - pos)::DOUBLE / n AS baseline_accuracy
+FROM c
+"""
+
+FIRST_TWENTY_REVIEWS_SQL = """
+SELECT review_id, substr(review, 1, 20) AS review_head, sentiment, ingested_at
+FROM reviews ORDER BY review_id, ingested_at LIMIT 20
+"""
+
+SENTIMENT_INDEX_BY_FREQUENCY_SQL = f"""
+SELECT sentiment, count(*) AS rows,
+       (row_number() OVER (ORDER BY count(*) DESC, sentiment) - 1)::DOUBLE AS label
+FROM ({SQL_CURRENT_REVIEWS}) WHERE sentiment IS NOT NULL GROUP BY sentiment
+"""
+
+QUARANTINED_VERSIONS_SQL = f"""
+SELECT review_id, ingested_at,
+       CASE WHEN review IS NULL THEN 'missing_review'
+            WHEN regexp_replace(review, '{SQL_WS}', '', 'g') = '' THEN 'blank_review'
+            ELSE 'bad_label' END AS reason,
+       sentiment
+FROM ({SQL_REVIEW_VERSIONS})
+WHERE review IS NULL OR regexp_replace(review, '{SQL_WS}', '', 'g') = '' OR sentiment IS NULL
+   OR lower(regexp_replace(sentiment, '^{SQL_WS}+|{SQL_WS}+$', '', 'g')) NOT IN ('positive', 'negative')
+"""

@@ -83,3 +83,35 @@ def term_analogies(spark: SparkSession, data_dir: str, positive=ANALOGY_POSITIVE
     for w, sign in [*[(p, 1.0) for p in positive], *[(n, -1.0) for n in negative]]:
         target = [t + sign * u for t, u in zip(target, vec.unit(found[w]))]
     return vec.nearest_terms(vectors, target, k, exclude=words)
+
+
+# DuckDB reference statements of the vector queries above.
+
+NEAREST_TERMS_TO_QUERIES_SQL = """
+WITH q AS (SELECT term AS query_term, vector::DOUBLE[] AS qv FROM term_vectors WHERE term IN ('great', 'boring')),
+scored AS (
+  SELECT q.query_term, t.term, list_dot_product(t.vector::DOUBLE[], q.qv)
+         / (sqrt(list_dot_product(t.vector::DOUBLE[], t.vector::DOUBLE[])) * sqrt(list_dot_product(q.qv, q.qv))) AS cosine
+  FROM term_vectors t JOIN q ON t.term <> q.query_term
+)
+SELECT query_term, rank, term, cosine FROM (
+  SELECT *, row_number() OVER (PARTITION BY query_term ORDER BY cosine DESC NULLS LAST, term) AS rank FROM scored
+) WHERE rank <= 10
+"""
+
+ANALOGY_TERMS_SQL = """
+WITH words AS (
+  SELECT vector::DOUBLE[] AS v, CASE WHEN term = 'awful' THEN -1.0 ELSE 1.0 END AS sign
+  FROM term_vectors WHERE term IN ('brilliant', 'story', 'awful')
+), parts AS (
+  SELECT unnest(range(1, len(v) + 1)) AS i, unnest(v) / sqrt(list_dot_product(v, v)) * sign AS x FROM words
+), target AS (
+  SELECT list(s ORDER BY i) AS tv FROM (SELECT i, sum(x) AS s FROM parts GROUP BY i)
+), scored AS (
+  SELECT t.term, list_dot_product(t.vector::DOUBLE[], tv)
+         / (sqrt(list_dot_product(t.vector::DOUBLE[], t.vector::DOUBLE[])) * sqrt(list_dot_product(tv, tv))) AS cosine
+  FROM term_vectors t, target WHERE t.term NOT IN ('brilliant', 'story', 'awful')
+)
+SELECT row_number() OVER (ORDER BY cosine DESC NULLS LAST, term) AS rank, term, cosine
+FROM scored ORDER BY rank LIMIT 10
+"""

@@ -1,0 +1 @@
+"""Structured Streaming jobs: review upserts, daily counts and request scoring."""
