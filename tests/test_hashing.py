@@ -1,0 +1,25 @@
+"""Hash buckets agree with MLlib's HashingTF for every tail length."""
+
+from __future__ import annotations
+
+from pyspark.ml.feature import HashingTF
+
+from tonecast.functions.hashing import murmur3_32, term_bucket
+
+WORDS = ["film", "good", "bad", "movie", "a", "ab", "abc", "abcd", "abcde", "été", "😀", "größe", "x" * 37, ""]
+
+
+def test_fixture_buckets():
+    assert [term_bucket(w, 5000) for w in ["film", "good", "bad", "movie"]] == [3, 1168, 2956, 1439]
+
+
+def test_buckets_match_hashing_tf(spark):
+    for n in (5000, 1 << 18):
+        tf = HashingTF(numFeatures=n)
+        assert [term_bucket(w, n) for w in WORDS] == [tf.indexOf(w) for w in WORDS]
+
+
+def test_hash_is_signed_32_bit():
+    values = [murmur3_32(w.encode()) for w in WORDS]
+    assert all(-(1 << 31) <= v < (1 << 31) for v in values)
+    assert any(v < 0 for v in values)
