@@ -32,7 +32,7 @@ from pyspark.ml.classification import (
     MultilayerPerceptronClassifier,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import IDF, CountVectorizer, CountVectorizerModel, HashingTF, Word2Vec
+from pyspark.ml.feature import IDF, CountVectorizer, CountVectorizerModel, HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,13 +49,13 @@ from tonecast.operators.versions import (
 )
 from tonecast.plans.common import stop_lists
 from tonecast.plans.profiles import class_counts, null_counts
+from tonecast.plans.vectors import word2vec, word2vec_partitions
 from tonecast.sources import tables
 from tonecast.storage import materialize, run_folder, write_table
 
 MODES = ("word2vec", "count_idf", "hash_idf")
 SEED = 42
 SPLIT_SEED = 1
-WORD_VECTOR_SIZE = 30
 # CountVectorizer keeps at most this many terms; set to the largest array
 # size so that the vocabulary holds every training term.
 UNBOUNDED_VOCABULARY = 2**31 - 1
@@ -65,10 +65,7 @@ SMOKE_SENTENCES = ("I like this movie", "It is so bad")
 def feature_pipeline(mode: str, num_partitions: int = 1) -> Pipeline:
     """Tokens in, ``features`` out, for one feature mode."""
     if mode == "word2vec":
-        stages = [
-            Word2Vec(vectorSize=WORD_VECTOR_SIZE, minCount=2, inputCol="tokens", outputCol="features",
-                     seed=SEED, numPartitions=num_partitions)
-        ]
+        stages = [word2vec(num_partitions=num_partitions, seed=SEED)]
     elif mode == "count_idf":
         stages = [
             CountVectorizer(inputCol="tokens", outputCol="tf", vocabSize=UNBOUNDED_VOCABULARY, minDF=1.0),
@@ -201,8 +198,13 @@ def score_and_write(model, features: DataFrame, folder: str, name: str) -> tuple
     return predictions, acc
 
 
-def fit_run(spark: SparkSession, data_dir: str, mode: str = "word2vec", num_partitions: int = 1) -> SentimentRun:
-    """Fit (or reuse) the sentiment job of ``mode`` on the tables in ``data_dir``."""
+def fit_run(spark: SparkSession, data_dir: str, mode: str = "word2vec",
+            num_partitions: int | None = None) -> SentimentRun:
+    """Fit (or reuse) the sentiment job of ``mode`` on the tables in ``data_dir``.
+
+    ``num_partitions`` sets Word2Vec's training partitions; by default they
+    are sized to the number of training documents.
+    """
     key = (spark.sparkContext.applicationId, data_dir, mode)
     with _LOCK:
         if key in _RUNS:
@@ -212,11 +214,13 @@ def fit_run(spark: SparkSession, data_dir: str, mode: str = "word2vec", num_part
     prepared = prepare(spark, data_dir, folder, cleaner)
     train = prepared.where(F.col("split") == "train")
     if mode == "word2vec":
+        if num_partitions is None:
+            num_partitions = word2vec_partitions(spark, train.count())
         # A fixed row order keeps the word-vector fit repeatable.
         train_for_fit = train.repartition(num_partitions, "review_id").sortWithinPartitions("review_id")
     else:
         train_for_fit = train
-    features_model = feature_pipeline(mode, num_partitions).fit(train_for_fit)
+    features_model = feature_pipeline(mode, num_partitions or 1).fit(train_for_fit)
     classifier = logistic_regression().fit(features_model.transform(train))
     test = prepared.where(F.col("split") == "test")
     predictions, acc = score_and_write(

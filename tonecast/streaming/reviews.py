@@ -22,6 +22,16 @@ from tonecast.plans.ingest import current_table, upsert_batches
 from tonecast.sources import tables
 
 
+# State kept per review grows with the number of reviews, so stateful jobs
+# keep it in RocksDB on local disk (with changelog checkpoints) rather than in
+# executor memory. A restarted query reuses the provider its checkpoint names.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
+
+
 def review_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Review rows from a growing folder of Parquet files, oldest files first."""
     return (
@@ -127,6 +137,7 @@ def start_daily_counts(
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(target))
 
+    use_rocksdb_state(spark)
     return (
         daily_count_deltas(review_stream(spark, source, max_files_per_trigger))
         .writeStream.foreachBatch(write)

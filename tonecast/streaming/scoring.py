@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tonecast.sources import tables
+from tonecast.streaming.reviews import use_rocksdb_state
 
 
 def request_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -48,6 +49,7 @@ def start_scoring(
 ) -> StreamingQuery:
     """Score the requests landed in ``source`` and append them to ``output``."""
     model = PipelineModel.load(model_path)
+    use_rocksdb_state(spark)
     return (
         scored_requests(model, request_stream(spark, source, max_files_per_trigger))
         .writeStream.format("parquet")
