@@ -34,6 +34,7 @@ CASES = {
     "preview_reviews": (profiles.preview_reviews, profiles.FIRST_TWENTY_REVIEWS_SQL),
     "index_sentiment_labels": (profiles.index_sentiment_labels, profiles.SENTIMENT_INDEX_BY_FREQUENCY_SQL),
     "validate_reviews": (profiles.validate_reviews, profiles.QUARANTINED_VERSIONS_SQL),
+    "review_revision_report": (profiles.review_revision_report, profiles.REVISIONS_PER_DAY_SQL),
     "similar_terms": (vectors.similar_terms, vectors.NEAREST_TERMS_TO_QUERIES_SQL),
     "term_analogies": (vectors.term_analogies, vectors.ANALOGY_TERMS_SQL),
 }

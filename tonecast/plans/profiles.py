@@ -7,7 +7,7 @@ mapper before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.ml.feature import StringIndexer
 
@@ -126,6 +126,30 @@ def ingestion_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def review_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day of ingestion: versions, first versions, revisions, label flips.
+
+    A revision is a later version of an already delivered review; it flips
+    the label when its normalised label differs from the previous version's.
+    Exact re-deliveries count once. The window is partitioned by review, so
+    each group holds only that review's few versions.
+    """
+    versions = distinct_versions(reviews(spark, data_dir).select("review_id", "ingested_at", "sentiment"))
+    by_review = Window.partitionBy("review_id").orderBy("ingested_at")
+    label = normalized_sentiment("sentiment")
+    ordered = versions.select(
+        F.to_date("ingested_at").alias("day"),
+        F.lag("ingested_at").over(by_review).isNotNull().alias("is_revision"),
+        (~label.eqNullSafe(F.lag(label).over(by_review))).alias("changed"),
+    )
+    return ordered.groupBy("day").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.count_if(~F.col("is_revision")).alias("first_versions"),
+        F.count_if(F.col("is_revision")).alias("revisions"),
+        F.count_if(F.col("is_revision") & F.col("changed")).alias("label_flips"),
+    )
+
+
 def movie_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled totals per movie over current valid reviews."""
     per_movie = (
@@ -316,3 +340,17 @@ FROM ({SQL_REVIEW_VERSIONS})
 WHERE review IS NULL OR regexp_replace(review, '{SQL_WS}', '', 'g') = '' OR sentiment IS NULL
    OR lower(regexp_replace(sentiment, '^{SQL_WS}+|{SQL_WS}+$', '', 'g')) NOT IN ('positive', 'negative')
 """
+
+REVISIONS_PER_DAY_SQL = f"""
+WITH v AS (
+  SELECT CAST(ingested_at AS DATE) AS day,
+         lag(ingested_at) OVER w IS NOT NULL AS is_revision,
+         lower(regexp_replace(sentiment, '^{SQL_WS}+|{SQL_WS}+$', '', 'g')) IS DISTINCT FROM
+           lag(lower(regexp_replace(sentiment, '^{SQL_WS}+|{SQL_WS}+$', '', 'g'))) OVER w AS changed
+  FROM ({SQL_REVIEW_VERSIONS}) WINDOW w AS (PARTITION BY review_id ORDER BY ingested_at)
+)
+SELECT day, count(*) AS versions, count(*) FILTER (WHERE NOT is_revision) AS first_versions,
+       count(*) FILTER (WHERE is_revision) AS revisions,
+       count(*) FILTER (WHERE is_revision AND changed) AS label_flips
+FROM v GROUP BY day
+"""

@@ -227,7 +227,7 @@ def fit_run(spark: SparkSession, data_dir: str, mode: str = "word2vec",
         PipelineModel(stages=[features_model, classifier]), test, folder, "logistic_regression"
     )
     model = PipelineModel(stages=[cleaner, features_model, classifier])
-    smoke = spark.createDataFrame([(s,) for s in SMOKE_SENTENCES], "review string")
+    smoke = tables.literal_texts(spark, SMOKE_SENTENCES)
     write_table(model.transform(smoke).select("review", "prediction"), f"{folder}/smoke_sentences")
     run = SentimentRun(mode, folder, cleaner, prepared, features_model, classifier, model, predictions, acc)
     with _LOCK:

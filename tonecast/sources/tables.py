@@ -90,3 +90,8 @@ def stop_list(spark: SparkSession, base: str, list_name: str) -> list[str]:
     if len(rows) > MAX_STOP_LIST:
         raise ValueError(f"stop list {list_name!r} exceeds {MAX_STOP_LIST} terms")
     return sorted(r.term for r in rows)
+
+
+def literal_texts(spark: SparkSession, texts, column: str = "review") -> DataFrame:
+    """A one-column table of supplied sentences, with an explicit schema."""
+    return spark.createDataFrame([(t,) for t in texts], f"{column} string")
