@@ -209,23 +209,31 @@ def index_sentiment_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined versions with the first failing rule.
 
-    Writes the passing versions, label normalised, to a clean table and the
-    failing ones to a quarantine table; returns the quarantine.
+    One pass writes every distinct version to a table partitioned by outcome:
+    ``outcome=clean`` holds the passing versions with the normalised label,
+    ``outcome=quarantine`` the failing ones with their reason. Returns the
+    quarantine.
     """
     checked = with_validation(distinct_versions(reviews(spark, data_dir)))
     folder = run_folder(spark, "validate_reviews")
-    clean = (
-        checked.where(F.col("reason").isNull())
-        .drop("reason")
-        .withColumn("sentiment", normalized_sentiment("sentiment"))
-        .withColumn("label", label_of("sentiment"))
+    passing = F.col("reason").isNull()
+    normalized = normalized_sentiment("sentiment")
+    split = checked.select(
+        "*",
+        F.when(passing, F.lit("clean")).otherwise(F.lit("quarantine")).alias("outcome"),
+        F.when(passing, label_of(normalized)).alias("label"),
+        F.when(passing, normalized).alias("clean_sentiment"),
     )
-    write_table(clean, f"{folder}/clean")
-    quarantine = checked.where(F.col("reason").isNotNull()).select(
-        "review_id", "ingested_at", "reason", "sentiment"
-    )
-    write_table(quarantine, f"{folder}/quarantine")
-    return spark.read.parquet(f"{folder}/quarantine")
+    write_table(split, folder, partition_by=["outcome"])
+    written = spark.read.schema(split.schema).parquet(folder)
+    quarantine = written.where(F.col("outcome") == "quarantine")
+    return quarantine.select("review_id", "ingested_at", "reason", "sentiment")
+
+
+def clean_reviews_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The passing versions written by :func:`validate_reviews` under ``folder``."""
+    clean = spark.read.parquet(folder).where(F.col("outcome") == "clean")
+    return clean.drop("reason", "sentiment", "outcome").withColumnRenamed("clean_sentiment", "sentiment")
 
 
 def split_reviews_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
