@@ -433,3 +433,55 @@ def persist_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     both = loaded.transform(first).select("review_id", "prediction_fitted",
                                           F.col("prediction").alias("prediction_loaded"))
     return materialize(both, f"{run.folder}/persisted_model_check")
+
+
+NOISE_MODEL_BUCKETS = 1 << 16
+
+
+def label_noise_candidates(spark: SparkSession, data_dir: str, threshold: float = 0.1,
+                           num_folds: int = 5) -> DataFrame:
+    """Current valid reviews whose text contradicts their stored label.
+
+    Every review is scored by a model that never saw it: the reviews are cut
+    into folds by review id, and a hashed TF-IDF logistic model (65,536
+    buckets, L2 penalty 0.01) fitted on the other folds gives each review the
+    probability of its own label. The fold models are fitted concurrently.
+    Reviews under ``threshold`` are returned:
+    ``(review_id, sentiment, label, label_probability)``.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    from pyspark.ml.functions import vector_to_array
+
+    from tonecast.operators.sampling import fold_column
+
+    run = fit_run(spark, data_dir, "count_idf")
+    data = materialize(
+        run.prepared.withColumn("fold", fold_column("review_id", num_folds, seed=7)),
+        f"{run.folder}/noise_folds",
+    )
+
+    def fit_fold(fold: int):
+        pipeline = Pipeline(stages=[
+            HashingTF(inputCol="tokens", outputCol="tf", numFeatures=NOISE_MODEL_BUCKETS),
+            IDF(inputCol="tf", outputCol="features"),
+            logistic_regression(max_iter=50, reg=0.01),
+        ])
+        return fold, pipeline.fit(data.where(F.col("fold") != fold))
+
+    with ThreadPoolExecutor(max_workers=num_folds) as pool:
+        models = dict(pool.map(fit_fold, range(num_folds)))
+    out_of_fold = None
+    for fold, model in sorted(models.items()):
+        held_out = model.transform(data.where(F.col("fold") == fold)).select(
+            "review_id", "label",
+            F.element_at(vector_to_array("probability"), F.col("label").cast("int") + 1).alias("label_probability"),
+        )
+        out_of_fold = held_out if out_of_fold is None else out_of_fold.unionByName(held_out)
+    suspects = out_of_fold.where(F.col("label_probability") < threshold).select(
+        "review_id",
+        F.when(F.col("label") == 1.0, F.lit("positive")).otherwise(F.lit("negative")).alias("sentiment"),
+        "label",
+        "label_probability",
+    )
+    return materialize(suspects, f"{run.folder}/label_noise_candidates")
