@@ -1,0 +1,34 @@
+"""Partition sizing for iterative MLlib fits.
+
+Iterative trainers (logistic regression, trees, perceptrons) visit every
+partition of their cached training set in every step, so a small table
+spread over many tiny partitions pays scheduling overhead for no work, while
+a huge table needs many partitions. Training tables are therefore coalesced
+to about ``rows_per_partition`` rows each, never above a multiple of the
+cluster's parallelism.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame
+
+ROWS_PER_FIT_PARTITION = 100_000
+
+
+def fit_partitions(df: DataFrame, rows: int, rows_per_partition: int = ROWS_PER_FIT_PARTITION) -> int:
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(math.ceil(rows / rows_per_partition), 4 * parallelism))
+
+
+def sized_for_fit(df: DataFrame, rows: int | None = None,
+                  rows_per_partition: int = ROWS_PER_FIT_PARTITION) -> DataFrame:
+    """``df`` with no more partitions than its row count calls for.
+
+    Only merges partitions (no shuffle); a table already split into fewer,
+    larger partitions is left as it is.
+    """
+    rows = df.count() if rows is None else rows
+    target = fit_partitions(df, rows, rows_per_partition)
+    return df.coalesce(target) if df.rdd.getNumPartitions() > target else df

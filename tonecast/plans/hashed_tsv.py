@@ -14,6 +14,7 @@ from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonecast.operators.partitioning import sized_for_fit
 from tonecast.operators.sampling import split_column
 from tonecast.operators.versions import valid_rows
 from tonecast.sources.delimited import read_tsv
@@ -42,6 +43,6 @@ def hashed_logistic_from_tsv(spark: SparkSession, tsv_path: str, folder: str,
     valid = valid_rows(read_tsv(spark, tsv_path)).select(
         "review_id", "review", "label", split_column("review_id", SPLIT_SEED, train_fraction).alias("split")
     )
-    model = hashed_logistic_pipeline().fit(valid.where(F.col("split") == "train"))
+    model = hashed_logistic_pipeline().fit(sized_for_fit(valid.where(F.col("split") == "train")))
     scored = model.transform(valid).select("review_id", "review", "split", "label", "prediction")
     return materialize(scored, f"{folder}/predictions")

@@ -38,6 +38,7 @@ from pyspark.sql import functions as F
 
 from tonecast.functions.hashing import DEFAULT_BUCKETS
 from tonecast.operators.cleaning import ReviewCleaner
+from tonecast.operators.partitioning import sized_for_fit
 from tonecast.operators.sampling import split_column
 from tonecast.operators.versions import (
     CLASS_LABELS,
@@ -135,7 +136,7 @@ class SentimentRun:
             write_table(self.features_model.transform(self.prepared).select(
                 "review_id", "label", "split", "features"), path)
             _WRITTEN.add(path)
-        return self.prepared.sparkSession.read.parquet(path)
+        return sized_for_fit(self.prepared.sparkSession.read.parquet(path))
 
 
 _RUNS: dict[tuple, SentimentRun] = {}
@@ -174,7 +175,7 @@ def prepare(spark: SparkSession, data_dir: str, folder: str, cleaner: ReviewClea
         staged.where(F.col("reason").isNotNull()).groupBy("reason").agg(F.count(F.lit(1)).alias("rows")),
         f"{folder}/dropped_invalid",
     )
-    return staged.where(F.col("reason").isNull()).drop("reason")
+    return sized_for_fit(staged.where(F.col("reason").isNull()).drop("reason"))
 
 
 def accuracy_of(predictions: DataFrame) -> float:
