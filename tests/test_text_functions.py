@@ -76,6 +76,7 @@ def test_lowercase_is_idempotent(spark):
 
 
 def test_invalid_utf8_is_replaced(spark):
+    # Deliberately corrupted bytes made up for the test: 'a', 0xFF, 'b'.
     df = spark.createDataFrame([("61FF62",)], "h string")
     out = df.select(text.ensure_unicode(F.unhex("h").cast("string")).alias("o")).first().o
     assert out == "a�b"
@@ -107,7 +108,9 @@ def test_regex_tokenizer(spark):
 
 
 def test_markup_tokens_are_dropped_ignoring_case(spark):
-    tokens = lambda c: text.drop_listed_tokens(text.tokenize_whitespace(c), ["<br />", "amp"])
+    def tokens(c):
+        return text.drop_listed_tokens(text.tokenize_whitespace(c), ["<br />", "amp"])
+
     assert one(spark, "one<br />Two AMP the", tokens) == ["one<br", "/>two", "the"]
 
 

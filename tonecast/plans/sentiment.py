@@ -359,7 +359,7 @@ MLP_HIDDEN = (512, 512)
 
 
 def top_training_terms(train: DataFrame, k: int) -> list[str]:
-    """The k most frequent training terms, ties by term; k rows reach the driver."""
+    """The k most frequent training terms, ties by term; k rows reach the Spark driver."""
     freq = train.select(F.explode("tokens").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
     return [r.term for r in freq.orderBy(F.desc("n"), F.asc("term")).limit(k).collect()]
 

@@ -70,7 +70,7 @@ def stop_terms(spark: SparkSession, base: str) -> DataFrame:
 
 # A stop list is a short, fixed word list; it is inlined into the plan as a
 # literal set. Anything longer than this is refused rather than shipped
-# through the driver.
+# through the Spark driver.
 MAX_STOP_LIST = 100_000
 
 
