@@ -1,12 +1,12 @@
 """Corpus terms: tokens, vocabulary, document frequency, TF-IDF, hashing.
 
 The corpus is the current version of every review whose text is not null,
-cleaned by the full chain and split into tokens (markup terms removed). Its
-per-review work runs where the review already lives: ``current_versions``
-leaves rows hash-partitioned by ``review_id``, so exploding tokens and
-counting them per (review, term) adds no shuffle. Corpus-wide statistics
-are partial aggregations, so common terms combine map-side before the
-shuffle by term.
+cleaned by the full chain and split into tokens (markup terms removed).
+Jobs write the token table once and explode it from there: exploding the
+output of the stemming UDF directly would let Spark's inferred
+``size(tokens) > 0`` filter evaluate the UDF a second time. Per-review
+counts and corpus-wide statistics are partial aggregations, so repeated
+tokens and common terms combine map-side before each shuffle.
 """
 
 from __future__ import annotations
@@ -90,8 +90,11 @@ def tfidf(counts: DataFrame, idf: DataFrame) -> DataFrame:
 
 def doc_bucket_counts(tokens: DataFrame, num_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """``(review_id, bucket, tf)``: tokens per hash bucket, collisions summed."""
+    # explode_outer: a plain explode would add an inferred size filter that
+    # evaluates the bucketing UDF a second time.
     return (
-        tokens.select("review_id", F.explode(bucket_tokens(F.col("tokens"), num_buckets)).alias("bucket"))
+        tokens.select("review_id", F.explode_outer(bucket_tokens(F.col("tokens"), num_buckets)).alias("bucket"))
+        .where(F.col("bucket").isNotNull())
         .groupBy("review_id", "bucket")
         .agg(F.count(F.lit(1)).alias("tf"))
     )

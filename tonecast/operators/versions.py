@@ -6,9 +6,7 @@ equal ``(review_id, ingested_at)`` are identical, so either pair of columns
 identifies one version and the latest ``ingested_at`` is the current one.
 
 Both reductions below are single aggregations keyed by ``review_id`` with a
-map-side partial step, so copies collapse before the shuffle, and their
-output stays hash-partitioned by ``review_id``: later per-review work
-(exploding tokens, grouping by review and term) needs no further shuffle.
+map-side partial step, so copies collapse before the shuffle.
 """
 
 from __future__ import annotations
