@@ -54,3 +54,41 @@ def test_daily_counts_follow_revisions(spark, tmp_path):
     review_streams.start_daily_counts(spark, landing, target, ckpt).awaitTermination()
     final = {(str(r.day), r.sentiment): r.reviews for r in review_streams.daily_counts(spark, target).collect()}
     assert final == {("2024-03-01", "negative"): 2, ("2024-03-03", "positive"): 1}
+
+
+def test_scoring_is_exactly_once_across_a_restart(spark, tmp_path):
+    from pyspark.ml import Pipeline, PipelineModel
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import HashingTF
+
+    from tonecast.operators.cleaning import ReviewCleaner
+    from tonecast.streaming import scoring
+
+    # Made-up labelled sentences, enough to fit a tiny model.
+    train = spark.createDataFrame(
+        [("loved it, great", 1.0), ("great fun", 1.0), ("awful and dull", 0.0), ("dull, awful", 0.0)] * 3,
+        "review string, label double",
+    )
+    model = Pipeline(stages=[
+        ReviewCleaner(inputCol="review", outputCol="tokens", stopWords=["and", "it"]),
+        HashingTF(inputCol="tokens", outputCol="features", numFeatures=64),
+        LogisticRegression(maxIter=20),
+    ]).fit(train)
+    model_path = str(tmp_path / "model")
+    model.write().save(model_path)
+
+    t = dt.datetime(2024, 6, 1, 9)
+    first = [(1, "great fun", None, t), (2, "awful", "en", t), (2, "awful", "en", t)]
+    second = [(2, "awful", "en", t), (3, None, None, t + dt.timedelta(hours=1)),
+              (4, "loved it", "en", t + dt.timedelta(hours=2))]
+    landing, output, ckpt = (str(tmp_path / n) for n in ("landing", "out", "ckpt"))
+    for batch in (first, second):
+        spark.createDataFrame(batch, tables.SCORE_REQUESTS_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        scoring.start_scoring(spark, model_path, landing, output, ckpt).awaitTermination()
+    rows = spark.read.parquet(output).collect()
+    assert sorted(r.request_id for r in rows) == [1, 2, 3, 4]
+    loaded = PipelineModel.load(model_path)
+    direct = {r.request_id: r.prediction for r in loaded.transform(
+        spark.createDataFrame([(1, "great fun"), (2, "awful"), (3, ""), (4, "loved it")],
+                              "request_id long, review string")).collect()}
+    assert {r.request_id: r.prediction for r in rows} == direct
