@@ -52,3 +52,37 @@ def test_records_equal_good_plus_bad(spark, sf001):
     rows = feed_file_validation_report(spark, sf001).collect()
     assert rows
     assert all(r.records == r.good_records + r.bad_records for r in rows)
+
+
+def test_parser_agrees_with_python_csv_on_the_uploads(sf001):
+    import csv
+    import io
+    import os
+
+    import pandas as pd
+
+    feeds = pd.read_parquet(os.path.join(sf001, "feed_files.parquet"))
+    checked = 0
+    for upload in feeds.itertuples():
+        body = upload.body[1:] if upload.body.startswith("﻿") else upload.body
+        mine = parse_upload(upload.body, upload.fmt)
+        if any(r["review"] is None and r["raw"].count('"') % 2 for r in mine):
+            continue  # an unclosed quote: Python's reader would raise
+        sep = "\t" if upload.fmt == "tsv" else ","
+        try:
+            rows = [r for r in csv.reader(io.StringIO(body, newline=""), delimiter=sep, strict=True) if r]
+        except csv.Error:
+            continue
+        header, records = rows[0], rows[1:]
+        assert len(records) == len(mine)
+        header_ok = [h.strip().lower() for h in header] == ["review", "sentiment"]
+        for fields, rec in zip(records, mine):
+            if len(fields) == 2:
+                assert rec["review"] == fields[0]
+                label = fields[1].strip(" \t\n\r\x0b\x0c").lower()
+                assert rec["good"] == (header_ok and fields[0].strip(" \t\n\r\x0b\x0c") != ""
+                                       and label in ("positive", "negative"))
+            else:
+                assert not rec["good"]
+        checked += 1
+    assert checked >= len(feeds) // 2

@@ -9,6 +9,7 @@ scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 REVIEWS_SCHEMA = (
     "review_id BIGINT, movie_id BIGINT, review STRING, sentiment STRING, "
@@ -82,7 +83,7 @@ def stop_list(spark: SparkSession, base: str, list_name: str) -> list[str]:
     """
     rows = (
         stop_terms(spark, base)
-        .where(f"list_name = '{list_name}'")
+        .where(F.col("list_name") == list_name)
         .select("term")
         .limit(MAX_STOP_LIST + 1)
         .collect()
