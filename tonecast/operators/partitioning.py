@@ -3,9 +3,10 @@
 Iterative trainers (logistic regression, trees, perceptrons) visit every
 partition of their cached training set in every step, so a small table
 spread over many tiny partitions pays scheduling overhead for no work, while
-a huge table needs many partitions. Training tables are therefore coalesced
-to about ``rows_per_partition`` rows each, never above a multiple of the
-cluster's parallelism.
+a huge table needs many partitions. Training tables are therefore cut into
+partitions of about ``rows_per_partition`` rows, never more than a multiple
+of the cluster's parallelism. Cheap rows (sparse logistic regression) take
+large partitions; costly rows (a perceptron's dense layers) take small ones.
 """
 
 from __future__ import annotations
@@ -32,3 +33,11 @@ def sized_for_fit(df: DataFrame, rows: int | None = None,
     rows = df.count() if rows is None else rows
     target = fit_partitions(df, rows, rows_per_partition)
     return df.coalesce(target) if df.rdd.getNumPartitions() > target else df
+
+
+def spread_for_fit(df: DataFrame, key: str, rows: int | None = None,
+                   rows_per_partition: int = ROWS_PER_FIT_PARTITION) -> DataFrame:
+    """``df`` hash-partitioned by ``key`` into as many partitions as its row
+    count calls for, for fits whose per-row cost is high."""
+    rows = df.count() if rows is None else rows
+    return df.repartition(fit_partitions(df, rows, rows_per_partition), key)

@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 
 from tonecast.functions.hashing import DEFAULT_BUCKETS
 from tonecast.operators.cleaning import ReviewCleaner
-from tonecast.operators.partitioning import sized_for_fit
+from tonecast.operators.partitioning import sized_for_fit, spread_for_fit
 from tonecast.operators.sampling import split_column
 from tonecast.operators.versions import (
     CLASS_LABELS,
@@ -356,6 +356,9 @@ def logistic_top_terms(spark: SparkSession, data_dir: str, k: int = 20) -> DataF
 
 MLP_INPUTS = 1000
 MLP_HIDDEN = (512, 512)
+# Each row costs about 5 MFLOP per step in the dense layers: one stacked
+# block of rows per partition keeps every core busy.
+MLP_ROWS_PER_PARTITION = 128
 
 
 def top_training_terms(train: DataFrame, k: int) -> list[str]:
@@ -373,7 +376,8 @@ def train_mlp_classifier(spark: SparkSession, data_dir: str, max_iter: int = 100
         featuresCol="features", labelCol="label", layers=[len(vocab), *MLP_HIDDEN, 2],
         seed=SEED, maxIter=max_iter, blockSize=128,
     )
-    model = mlp.fit(counts.transform(run.train))
+    train = spread_for_fit(run.train, "review_id", rows_per_partition=MLP_ROWS_PER_PARTITION)
+    model = mlp.fit(counts.transform(train))
     predictions, _ = score_and_write(
         PipelineModel(stages=[counts, model]), run.test, run.folder, "mlp"
     )
