@@ -42,3 +42,14 @@ def test_every_version_of_a_review_falls_on_one_side(spark, sf001):
 
     out = split_reviews_train_test(spark, sf001)
     assert out.count() == out.select("review_id").distinct().count()
+
+
+def test_input_reports_from_one_scan(spark, sf001):
+    from tonecast.plans import profiles
+    from tonecast.sources import tables
+
+    raw = tables.reviews(spark, sf001)
+    nulls, classes = profiles.reports_from_label_profile(profiles.label_profile(raw, "sentiment"), "sentiment",
+                                                         raw.columns)
+    assert sorted(nulls.collect()) == sorted(profiles.null_counts(raw).collect())
+    assert sorted(classes.collect(), key=repr) == sorted(profiles.class_counts(raw, "sentiment").collect(), key=repr)

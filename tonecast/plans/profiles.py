@@ -40,6 +40,29 @@ def null_counts(df: DataFrame) -> DataFrame:
     ).select(F.col("position").cast("int"), "column_name", F.col("null_count").cast("long"))
 
 
+def label_profile(df: DataFrame, label_column: str) -> DataFrame:
+    """Rows and nulls of every column per label value, in one aggregation.
+
+    The result is small (one row per distinct label) and carries both input
+    reports; see :func:`reports_from_label_profile`.
+    """
+    return df.groupBy(label_column).agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count_if(F.col(c).isNull()).alias(f"_null_{i}") for i, c in enumerate(df.columns)],
+    )
+
+
+def reports_from_label_profile(profile: DataFrame, label_column: str,
+                               columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """``(null_counts, class_counts)`` read off a :func:`label_profile` table."""
+    totals = profile.agg(*[F.sum(f"_null_{i}").alias(c) for i, c in enumerate(columns)])
+    stack = ", ".join(f"{i + 1}, '{c}', `{c}`" for i, c in enumerate(columns))
+    nulls = totals.selectExpr(
+        f"stack({len(columns)}, {stack}) as (position, column_name, null_count)"
+    ).select(F.col("position").cast("int"), "column_name", F.col("null_count").cast("long"))
+    return nulls, profile.select(label_column, "rows")
+
+
 def profile_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null values per column of the raw review table, copies included."""
     return null_counts(reviews(spark, data_dir))

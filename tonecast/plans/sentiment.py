@@ -49,7 +49,7 @@ from tonecast.operators.versions import (
     with_validation,
 )
 from tonecast.plans.common import stop_lists
-from tonecast.plans.profiles import class_counts, null_counts
+from tonecast.plans.profiles import label_profile, reports_from_label_profile
 from tonecast.plans.vectors import word2vec, word2vec_partitions
 from tonecast.sources import tables
 from tonecast.storage import materialize, run_folder, write_table
@@ -158,8 +158,11 @@ def prepare(spark: SparkSession, data_dir: str, folder: str, cleaner: ReviewClea
     ``(review_id, label, split, tokens)``.
     """
     raw = tables.reviews(spark, data_dir)
-    write_table(null_counts(raw), f"{folder}/input_null_counts")
-    write_table(class_counts(raw, "sentiment"), f"{folder}/input_class_counts")
+    # One scan of the input serves both reports.
+    profile = materialize(label_profile(raw, "sentiment"), f"{folder}/input_profile")
+    nulls, classes = reports_from_label_profile(profile, "sentiment", raw.columns)
+    write_table(nulls, f"{folder}/input_null_counts")
+    write_table(classes, f"{folder}/input_class_counts")
     checked = with_validation(
         current_versions(raw.select("review_id", "ingested_at", "review", "sentiment"))
     )
