@@ -70,6 +70,14 @@ def current_reviews(spark: SparkSession, target: str) -> DataFrame:
     return current_table(spark, target, tables.REVIEW_COLUMNS)
 
 
+def compact_reviews(spark: SparkSession, target: str, output: str) -> DataFrame:
+    """Write the current-versions table of ``target`` (one row per review) to
+    ``output`` and return it. Micro-batches stay cheap (each writes only its
+    own rows); compaction pays the per-key merge once, whenever it runs."""
+    current_reviews(spark, target).write.mode("overwrite").parquet(output)
+    return spark.read.parquet(output)
+
+
 # Per-review state of the daily counts: the current version's ingestion time
 # (microseconds), its posting day and its valid label (null when invalid).
 _STATE_SCHEMA = "ingested_us long, day string, sentiment string"
