@@ -14,7 +14,7 @@ Parquet.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonecast.operators.joins import join_lookup
@@ -28,13 +28,19 @@ def mark_repeat_uploads(feeds: DataFrame) -> DataFrame:
     """``(file_id, is_repeat)``: same name and body as an earlier upload.
 
     Among equal (name, body) uploads the earliest ``received_at`` is the
-    original, and for equal times the smaller ``file_id``.
+    original, and for equal times the smaller ``file_id``. The original of
+    each (name, digest) group is found by a partial aggregation, so even a
+    file uploaded very many times is combined map-side; the originals are
+    then joined back as a lookup table.
     """
     narrow = feeds.select(
         "file_id", "file_name", "received_at", F.sha2(F.col("body"), 256).alias("digest")
     )
-    order = Window.partitionBy("file_name", "digest").orderBy("received_at", "file_id")
-    return narrow.select("file_id", (F.row_number().over(order) > 1).alias("is_repeat"))
+    originals = narrow.groupBy("file_name", "digest").agg(
+        F.min(F.struct("received_at", "file_id")).getField("file_id").alias("original_id")
+    )
+    marked = join_lookup(narrow, originals, ["file_name", "digest"], spread_by=["file_id"])
+    return marked.select("file_id", (F.col("file_id") != F.col("original_id")).alias("is_repeat"))
 
 
 def parsed_uploads(feeds: DataFrame) -> DataFrame:

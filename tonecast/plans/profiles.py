@@ -7,12 +7,13 @@ mapper before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.ml.feature import StringIndexer
 
 from tonecast.functions.text import words
 from tonecast.operators import sampling
+from tonecast.operators.ranking import with_global_index
 from tonecast.operators.versions import (
     current_versions,
     distinct_versions,
@@ -154,18 +155,25 @@ def review_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A revision is a later version of an already delivered review; it flips
     the label when its normalised label differs from the previous version's.
-    Exact re-deliveries count once. The window is partitioned by review, so
-    each group holds only that review's few versions.
+    Exact re-deliveries count once. Each version finds its predecessor by a
+    global sort on (review_id, ingested_at) and an equi-join on the position
+    minus one, so even a review with a huge number of versions is spread
+    over many tasks instead of one window partition.
     """
     versions = distinct_versions(reviews(spark, data_dir).select("review_id", "ingested_at", "sentiment"))
-    by_review = Window.partitionBy("review_id").orderBy("ingested_at")
-    label = normalized_sentiment("sentiment")
-    ordered = versions.select(
+    labelled = versions.select("review_id", "ingested_at", normalized_sentiment("sentiment").alias("label"))
+    ordered = with_global_index(
+        labelled, [F.asc("review_id"), F.asc("ingested_at")], "pos", run_folder(spark, "review_revision_report")
+    )
+    previous = ordered.select(
+        (F.col("pos") + 1).alias("pos"), F.col("review_id").alias("prev_id"), F.col("label").alias("prev_label")
+    )
+    paired = ordered.join(previous, "pos", "left").select(
         F.to_date("ingested_at").alias("day"),
-        F.lag("ingested_at").over(by_review).isNotNull().alias("is_revision"),
-        (~label.eqNullSafe(F.lag(label).over(by_review))).alias("changed"),
+        F.coalesce(F.col("prev_id") == F.col("review_id"), F.lit(False)).alias("is_revision"),
+        (~F.col("label").eqNullSafe(F.col("prev_label"))).alias("changed"),
     )
-    return ordered.groupBy("day").agg(
+    return paired.groupBy("day").agg(
         F.count(F.lit(1)).alias("versions"),
         F.count_if(~F.col("is_revision")).alias("first_versions"),
         F.count_if(F.col("is_revision")).alias("revisions"),

@@ -87,8 +87,16 @@ _DELTA_SCHEMA = "day string, sentiment string, delta long"
 def _track_current_version(
     key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    latest = rows.loc[rows["ingested_us"].idxmax()]
+    # The group's rows arrive in Arrow chunks; only the latest row seen so far
+    # is kept, so memory stays constant however many rows a review has.
+    latest = None
+    for chunk in batches:
+        if len(chunk):
+            candidate = chunk.loc[chunk["ingested_us"].idxmax()]
+            if latest is None or candidate["ingested_us"] > latest["ingested_us"]:
+                latest = candidate
+    if latest is None:
+        return
     deltas = []
     if state.exists:
         old_us, old_day, old_sentiment = state.get
