@@ -24,28 +24,31 @@ from tonecast.sources.feeds import parse_records
 from tonecast.storage import materialize, run_folder, write_table
 
 
-def mark_repeat_uploads(feeds: DataFrame) -> DataFrame:
+def mark_repeat_uploads(feeds: DataFrame, folder: str) -> DataFrame:
     """``(file_id, is_repeat)``: same name and body as an earlier upload.
 
     Among equal (name, body) uploads the earliest ``received_at`` is the
-    original, and for equal times the smaller ``file_id``. The original of
-    each (name, digest) group is found by a partial aggregation, so even a
-    file uploaded very many times is combined map-side; the originals are
-    then joined back as a lookup table.
+    original, and for equal times the smaller ``file_id``. Each body is
+    hashed once into a narrow written table; the original of each
+    (name, digest) group is found by a partial aggregation, so even a file
+    uploaded very many times is combined map-side, and joined back as a
+    lookup table. The flags are written under ``folder``.
     """
-    narrow = feeds.select(
-        "file_id", "file_name", "received_at", F.sha2(F.col("body"), 256).alias("digest")
+    narrow = materialize(
+        feeds.select("file_id", "file_name", "received_at", F.sha2(F.col("body"), 256).alias("digest")),
+        f"{folder}/digests",
     )
     originals = narrow.groupBy("file_name", "digest").agg(
         F.min(F.struct("received_at", "file_id")).getField("file_id").alias("original_id")
     )
     marked = join_lookup(narrow, originals, ["file_name", "digest"], spread_by=["file_id"])
-    return marked.select("file_id", (F.col("file_id") != F.col("original_id")).alias("is_repeat"))
+    flags = marked.select("file_id", (F.col("file_id") != F.col("original_id")).alias("is_repeat"))
+    return materialize(flags, f"{folder}/repeat_flags")
 
 
-def parsed_uploads(feeds: DataFrame) -> DataFrame:
-    """One row per parsed record: file and record fields plus ``is_repeat``."""
-    repeats = mark_repeat_uploads(feeds)
+def parsed_uploads(feeds: DataFrame, folder: str) -> DataFrame:
+    """One row per upload with its parsed records and ``is_repeat``."""
+    repeats = mark_repeat_uploads(feeds, folder)
     parsed = feeds.select("file_id", "file_name", "fmt", parse_records(F.col("body"), F.col("fmt")).alias("records"))
     return join_lookup(parsed, repeats, ["file_id"])
 
@@ -57,7 +60,7 @@ def ingest_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     their raw text, and the skipped repeat uploads.
     """
     folder = run_folder(spark, "ingest_feed_files")
-    uploads = materialize(parsed_uploads(tables.feed_files(spark, data_dir)), f"{folder}/parsed")
+    uploads = materialize(parsed_uploads(tables.feed_files(spark, data_dir), folder), f"{folder}/parsed")
     write_table(uploads.where("is_repeat").select("file_id", "file_name"), f"{folder}/skipped_repeats")
     records = uploads.where(~F.col("is_repeat")).select("file_id", F.explode("records").alias("r")).select(
         "file_id", "r.*"
@@ -72,7 +75,7 @@ def ingest_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_file_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per upload: repeat flag and counts of parsed, good and bad records."""
-    uploads = parsed_uploads(tables.feed_files(spark, data_dir))
+    uploads = parsed_uploads(tables.feed_files(spark, data_dir), run_folder(spark, "feed_file_validation_report"))
     return uploads.select(
         "file_id",
         "file_name",
