@@ -22,6 +22,9 @@ AWKWARD = [
     (9, '"', "\\"),
     (10, " nbsp​", " , "),
     (11, "tab\tinside", ""),
+    (12, "a\rb", "x\r"),
+    (13, "\r", " lead\r"),
+    (14, " sep ", "\x85nel"),
 ]
 
 
