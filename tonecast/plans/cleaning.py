@@ -194,3 +194,23 @@ REVIEW_TOKENS_BY_WHITESPACE_CHAR_SQL = _per_version_sql(_SINGLE_WS_TOKENS, out="
 REVIEW_TOKENS_WITHOUT_MARKUP_SQL = _per_version_sql(
     f"list_filter({_SINGLE_WS_TOKENS}, lambda t: NOT list_contains(markup.words, lower(t)))", out="tokens"
 )
+
+
+# Jobs of this module that read a tables folder (see tonecast.cli).
+JOBS = (
+    "lowercase_reviews",
+    "repair_review_unicode",
+    "strip_review_tags",
+    "strip_review_punctuation",
+    "collapse_review_whitespace",
+    "strip_review_digits",
+    "remove_review_stopwords",
+    "drop_short_review_words",
+    "stem_review_words",
+    "clean_reviews",
+    "clean_reviews_unstemmed",
+    "apply_custom_text_functions",
+    "tokenize_reviews_whitespace",
+    "tokenize_reviews_regex",
+    "filter_markup_tokens",
+)

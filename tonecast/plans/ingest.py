@@ -113,3 +113,11 @@ def upsert_reviews_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     target = f"{folder}/target"
     upsert_batches(batches, target, "batch_day")
     return materialize(current_table(spark, target, tables.REVIEW_COLUMNS), f"{folder}/current")
+
+
+# Jobs of this module that read a tables folder (see tonecast.cli).
+JOBS = (
+    "ingest_feed_files",
+    "feed_file_validation_report",
+    "upsert_reviews_latest",
+)

@@ -393,3 +393,23 @@ SELECT day, count(*) AS versions, count(*) FILTER (WHERE NOT is_revision) AS fir
        count(*) FILTER (WHERE is_revision AND changed) AS label_flips
 FROM v GROUP BY day
 """
+
+
+# Jobs of this module that read a tables folder (see tonecast.cli).
+JOBS = (
+    "profile_null_counts",
+    "sentiment_class_counts",
+    "language_class_counts",
+    "review_length_profile",
+    "ingestion_lag_report",
+    "review_revision_report",
+    "movie_sentiment_summary",
+    "majority_class_baseline",
+    "preview_reviews",
+    "index_sentiment_labels",
+    "validate_reviews",
+    "split_reviews_train_test",
+    "assign_cv_folds",
+    "sample_reviews_by_class",
+    "approx_review_length_quantiles",
+)

@@ -493,3 +493,22 @@ def label_noise_candidates(spark: SparkSession, data_dir: str, threshold: float
         "label_probability",
     )
     return materialize(suspects, f"{run.folder}/label_noise_candidates")
+
+
+# Jobs of this module that read a tables folder (see tonecast.cli).
+JOBS = (
+    "train_score_sentiment_word2vec",
+    "train_score_sentiment_count_idf",
+    "train_score_sentiment_hash_idf",
+    "train_decision_tree",
+    "train_random_forest",
+    "train_boosted_trees",
+    "train_mlp_classifier",
+    "compare_classifiers",
+    "evaluate_confusion_matrix",
+    "logistic_top_terms",
+    "movie_predicted_sentiment",
+    "score_new_texts",
+    "persist_sentiment_model",
+    "label_noise_candidates",
+)

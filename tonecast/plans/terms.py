@@ -110,3 +110,15 @@ def approx_top_terms(spark: SparkSession, data_dir: str, k: int = 20, counters:
     out = ranked.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("count"), F.asc("item"))))
     return out.select(F.col("rank").cast("int"), F.col("item").alias("term"), F.col("count").alias("occurrences"))
 
+
+# Jobs of this module that read a tables folder (see tonecast.cli).
+JOBS = (
+    "build_vocabulary",
+    "idf_weights",
+    "tfidf_review_terms",
+    "hash_review_terms",
+    "hashed_tfidf_review_terms",
+    "top_terms_by_sentiment",
+    "approx_distinct_terms",
+    "approx_top_terms",
+)

@@ -132,3 +132,12 @@ WITH words AS (
 SELECT row_number() OVER (ORDER BY cosine DESC NULLS LAST, term) AS rank, term, cosine
 FROM scored ORDER BY rank LIMIT 10
 """
+
+
+# Jobs of this module that read a tables folder (see tonecast.cli).
+JOBS = (
+    "train_word_vectors",
+    "embed_reviews_fixed_vectors",
+    "similar_terms",
+    "term_analogies",
+)
