@@ -35,6 +35,7 @@ CASES = {
     "index_sentiment_labels": (profiles.index_sentiment_labels, profiles.SENTIMENT_INDEX_BY_FREQUENCY_SQL),
     "validate_reviews": (profiles.validate_reviews, profiles.QUARANTINED_VERSIONS_SQL),
     "review_revision_report": (profiles.review_revision_report, profiles.REVISIONS_PER_DAY_SQL),
+    "movie_sentiment_trend": (profiles.movie_sentiment_trend, profiles.MONTHLY_MOVIE_POSITIVE_SHARE_SQL),
     "similar_terms": (vectors.similar_terms, vectors.NEAREST_TERMS_TO_QUERIES_SQL),
     "term_analogies": (vectors.term_analogies, vectors.ANALOGY_TERMS_SQL),
 }

@@ -195,6 +195,20 @@ def movie_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_movie.withColumn("positive_share", F.col("positive") / F.col("reviews"))
 
 
+def movie_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per movie and posting month: current valid reviews and positive share.
+
+    Spots titles whose reception shifts over time. One partial aggregation,
+    so the most reviewed title is combined on every mapper.
+    """
+    valid = _valid_current(spark, data_dir, "movie_id", "posted_at")
+    monthly = valid.groupBy("movie_id", F.date_trunc("month", "posted_at").cast("date").alias("month")).agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count_if(F.col("label") == 1.0).alias("positive"),
+    )
+    return monthly.withColumn("positive_share", F.col("positive") / F.col("reviews"))
+
+
 def majority_class_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy of always answering the larger class; a tie goes negative."""
     counts = _valid_current(spark, data_dir).agg(
@@ -350,6 +364,13 @@ SELECT movie_id, count(*) AS reviews, count(*) FILTER (WHERE label = 1.0) AS pos
 FROM ({SQL_VALID_CURRENT_REVIEWS}) GROUP BY movie_id
 """
 
+MONTHLY_MOVIE_POSITIVE_SHARE_SQL = f"""
+SELECT movie_id, CAST(date_trunc('month', posted_at) AS DATE) AS month, count(*) AS reviews,
+       count(*) FILTER (WHERE label = 1.0) AS positive,
+       (count(*) FILTER (WHERE label = 1.0))::DOUBLE / count(*) AS positive_share
+FROM ({SQL_VALID_CURRENT_REVIEWS}) GROUP BY 1, 2
+"""
+
 MAJORITY_CLASS_ACCURACY_SQL = f"""
 WITH c AS (SELECT count(*) AS n, count(*) FILTER (WHERE label = 1.0) AS pos FROM ({SQL_VALID_CURRENT_REVIEWS}))
 SELECT CASE WHEN pos > n - pos THEN 'positive' ELSE 'negative' END AS majority_sentiment,
@@ -397,6 +418,7 @@ FROM v GROUP BY day
 
 # Jobs of this module that read a tables folder (see tonecast.cli).
 JOBS = (
+    "movie_sentiment_trend",
     "profile_null_counts",
     "sentiment_class_counts",
     "language_class_counts",
