@@ -14,6 +14,8 @@ Parquet.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,15 +89,26 @@ def feed_file_validation_report(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+ROWS_PER_BATCH_FILE = 2_000_000
+
+
 def upsert_batches(batches: DataFrame, target: str, batch_col: str, key: str = "review_id",
-                   order: str = "ingested_at") -> None:
+                   order: str = "ingested_at", rows_per_file: int = ROWS_PER_BATCH_FILE) -> None:
     """Merge batches into the batch-partitioned target at ``target``.
 
     Each batch keeps its latest row per key and replaces its own partition;
-    other batches' partitions are left alone, so a re-run is a no-op.
+    other batches' partitions are left alone, so a re-run is a no-op. Rows
+    are spread over (batch, key hash) groups sized to ``rows_per_file``, so a
+    batch is written as a few large files rather than one file per task.
     """
+    rows = batches.count()
+    n_batches = max(1, batches.select(batch_col).distinct().count())
+    spread = max(1, math.ceil(rows / n_batches / rows_per_file))
+    parallelism = batches.sparkSession.sparkContext.defaultParallelism
+    partitions = max(1, min(n_batches * spread, 4 * parallelism))
     per_batch = current_versions(batches, key=[batch_col, key], order=order)
-    (per_batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    laid_out = per_batch.repartition(partitions, batch_col, F.pmod(F.xxhash64(key), F.lit(spread)))
+    (laid_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(batch_col).parquet(target))
 
 
