@@ -148,7 +148,8 @@ def start_daily_counts(
     partition of ``target``; :func:`daily_counts` adds them up.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        summed = batch.groupBy("day", "sentiment").agg(F.sum("delta").alias("delta"))
+        # At most two rows per posting day: one small file per micro-batch.
+        summed = batch.groupBy("day", "sentiment").agg(F.sum("delta").alias("delta")).coalesce(1)
         (summed.withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(target))
