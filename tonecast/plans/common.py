@@ -16,11 +16,9 @@ class StopLists:
 
 
 def stop_lists(spark: SparkSession, data_dir: str) -> StopLists:
-    """The 'english' and 'markup' lists of the ``stop_terms`` table."""
-    return StopLists(
-        english=tables.stop_list(spark, data_dir, "english"),
-        markup=tables.stop_list(spark, data_dir, "markup"),
-    )
+    """The 'english' and 'markup' lists of the ``stop_terms`` table, read in one job."""
+    lists = tables.stop_lists_by_name(spark, data_dir, ["english", "markup"])
+    return StopLists(english=lists["english"], markup=lists["markup"])
 
 
 def reviews(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,6 +93,24 @@ def stop_list(spark: SparkSession, base: str, list_name: str) -> list[str]:
     return sorted(r.term for r in rows)
 
 
+def stop_lists_by_name(spark: SparkSession, base: str, names: list[str]) -> dict[str, list[str]]:
+    """Several stop lists in one read, each a sorted list (empty if absent)."""
+    limit = MAX_STOP_LIST * len(names)
+    rows = (
+        stop_terms(spark, base)
+        .where(F.col("list_name").isin(names))
+        .select("list_name", "term")
+        .limit(limit + 1)
+        .collect()
+    )
+    if len(rows) > limit:
+        raise ValueError(f"stop lists {names} exceed {MAX_STOP_LIST} terms each")
+    lists: dict[str, list[str]] = {name: [] for name in names}
+    for row in rows:
+        lists[row.list_name].append(row.term)
+    return {name: sorted(terms) for name, terms in lists.items()}
+
+
 def literal_texts(spark: SparkSession, texts, column: str = "review") -> DataFrame:
     """A one-column table of supplied sentences, with an explicit schema."""
     return spark.createDataFrame([(t,) for t in texts], f"{column} string")

@@ -54,7 +54,12 @@ def start_review_upserts(
     start it again to pick up files landed since.
     """
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_batches(batch.withColumn("batch_id", F.lit(batch_id)), target, "batch_id")
+        # The upsert reads the micro-batch more than once (sizing, then merge).
+        rows = batch.withColumn("batch_id", F.lit(batch_id)).persist()
+        try:
+            upsert_batches(rows, target, "batch_id")
+        finally:
+            rows.unpersist()
 
     return (
         review_stream(spark, source, max_files_per_trigger)
