@@ -66,3 +66,25 @@ def test_rerunning_an_upsert_batch_changes_nothing(spark, tmp_path):
     upsert_batches(batches.where("batch_day = DATE'2024-05-02'"), target, "batch_day")
     assert sorted(current_table(spark, target, tables.REVIEW_COLUMNS).collect()) == first
     assert {r.review_id: r.sentiment for r in first} == {1: "negative", 2: "negative"}
+
+
+def test_revision_pairs_for_a_review_with_many_versions(spark, tmp_path):
+    from tonecast.plans import profiles
+
+    # Made-up deliveries: review 7 is revised 300 times, its label flipping
+    # every third revision; review 8 arrives once, plus an exact copy.
+    t0 = dt.datetime(2024, 1, 1)
+    rows = []
+    for i in range(301):
+        label = "positive" if (i // 3) % 2 == 0 else " NEGATIVE "
+        rows.append((7, 1, f"v{i}", label, "en", t0, t0 + dt.timedelta(hours=6 * i)))
+    rows += [(8, 2, "once", "positive", "en", t0, t0)] * 2
+    folder = str(tmp_path / "tables")
+    spark.createDataFrame(rows, tables.REVIEWS_SCHEMA).repartition(5).write.parquet(
+        tables.table_path(folder, "reviews"))
+    report = profiles.review_revision_report(spark, folder).collect()
+    assert sum(r.versions for r in report) == 302
+    assert sum(r.first_versions for r in report) == 2
+    assert sum(r.revisions for r in report) == 300
+    flips = sum(1 for i in range(1, 301) if (i // 3) % 2 != ((i - 1) // 3) % 2)
+    assert sum(r.label_flips for r in report) == flips
