@@ -68,3 +68,13 @@ def test_test_share_of_the_end_to_end_split(spark, sf001):
     total = run.prepared.count()
     assert total >= 1000
     assert abs(run.test.count() / total - 0.3) <= 0.02
+
+
+def test_stop_lists_are_read_together(spark, sf001):
+    from tonecast.sources import tables
+
+    lists = tables.stop_lists_by_name(spark, sf001, ["english", "markup", "absent"])
+    assert lists["markup"] == ["<br />", "amp"]
+    assert "the" in lists["english"] and lists["english"] == sorted(lists["english"])
+    assert lists["absent"] == []
+    assert lists["english"] == tables.stop_list(spark, sf001, "english")
