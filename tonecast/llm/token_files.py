@@ -40,7 +40,9 @@ ENTRY = np.dtype([("has_id", "<u1"), ("doc_id", "<i8"), ("n_tokens", "<u8"), ("s
 COMPRESSION_LEVEL = 3
 
 # Encoded words that a Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 1_200_000
+TEXTS_AT_ONCE = 200
+SEPARATOR = b"\x01"  # always a token of its own between spaces
 
 
 class WordEncoder:
@@ -63,17 +65,32 @@ class WordEncoder:
 
             os.environ["TOKENIZERS_PARALLELISM"] = "false"
             self._tokenizer = Tokenizer.from_str(self._vocabulary)
+            self._separator_id = np.frombuffer(self._alone(SEPARATOR.decode()), "<u4")[0]
         end = struct.pack("<I", END_OF_DOCUMENT)
-        for text in texts:
-            words = text.encode("utf-8", "replace").split()
-            new = [word for word in set(words) if word not in self._known]
-            if len(self._known) + len(new) > REMEMBERED_WORDS:
-                self._known.clear()
-                new = list(set(words))
-            if new:
-                encoded = self._tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-                self._known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded, strict=True))
-            yield b"".join(map(self._known.__getitem__, words)) + end
+        for first in range(0, len(texts), TEXTS_AT_ONCE):
+            split = [text.encode("utf-8", "replace").split() for text in texts[first:first + TEXTS_AT_ONCE]]
+            self._learn(set().union(*split))
+            for words in split:
+                yield b"".join(map(self._known.__getitem__, words)) + end
+
+    def _learn(self, words: set[bytes]) -> None:
+        """Adds the ids of new words, encoded together with a separator between them."""
+        new = [word for word in words if word not in self._known]
+        if len(self._known) + len(new) > REMEMBERED_WORDS:
+            self._known.clear()
+            new = list(words)
+        together = [word for word in new if SEPARATOR not in word]
+        joined = (b" " + SEPARATOR + b" ").join([*together, b""]).decode()
+        ids = np.array(self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.flatnonzero(ids == self._separator_id)
+        starts = np.concatenate([[0], ends + 1])[:-1] * 4
+        raw = ids.tobytes()
+        self._known.update(
+            (word, raw[start:end]) for word, start, end in zip(together, starts.tolist(), (ends * 4).tolist(), strict=True))
+        self._known.update((word, self._alone(word.decode())) for word in new if SEPARATOR in word)
+
+    def _alone(self, text: str) -> bytes:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
 def seek_table(entries: np.ndarray) -> bytes:
