@@ -217,6 +217,11 @@ def tokenize_documents(docs: DataFrame, tokenizers: str | None = None) -> DataFr
     return summarize_token_files(spark, f"{folder}/files", folder)
 
 
+def write_as_tokens(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """Writes ``docs`` as token files; returns each document's place, length and checksum in them."""
+    return tokenize_documents(docs)
+
+
 def write_documents_as_tokens(spark: SparkSession, tables: str) -> DataFrame:
     """Place, length and checksum of every document's token ids in the written files."""
     return tokenize_documents(spark.read.parquet(f"{tables}/documents.parquet"))
