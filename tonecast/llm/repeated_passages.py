@@ -136,15 +136,36 @@ def repeated_strings(texts: list[bytes], least: int = LEAST) -> tuple[np.ndarray
     return place, interval
 
 
+def _copies_within(rows: pd.DataFrame) -> pd.DataFrame:
+    """Combines the fragments of one batch before they are sent on.
+
+    ``rows`` follow ids and places. Fragments that stood earlier in the batch are settled:
+    neighbours become one row each, with a random anchor that spreads them evenly.
+    """
+    copy = rows.duplicated(["anchor", "digest"]).to_numpy()
+    settled = rows[copy]
+    at = np.flatnonzero(copy)
+    doc_id = settled["doc_id"].to_numpy()
+    new = np.ones(len(at), bool)
+    new[1:] = (np.diff(at) != 1) | (np.diff(doc_id) != 0)
+    begin = np.flatnonzero(new)
+    if len(begin):
+        strings = np.add.reduceat(settled["strings"].to_numpy(), begin)
+        spread = mix(settled["digest"].to_numpy().view(np.uint64)[begin] + doc_id.view(np.uint64)[begin])
+        settled = settled.iloc[begin].assign(strings=strings, anchor=spread.view(np.int64))
+    return pd.concat([rows[~copy].assign(open=True), settled.assign(open=False)])
+
+
 def _settle(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
     """Splits fragments that share an anchor into later copies and those that must be compared."""
-    rows = rows.sort_values(["anchor", "digest", "doc_id", "start"], ignore_index=True)
+    yield rows[~rows["open"]]
+    rows = rows[rows["open"]].sort_values(["anchor", "digest", "doc_id", "start"], ignore_index=True)
     same = (rows["anchor"].diff() == 0) & (rows["digest"].diff() == 0)
     first = rows[["doc_id", "start"]].where(~same).ffill().astype(np.int64)
     copies = rows[same & ((rows["doc_id"] != first["doc_id"]) | (rows["start"] != first["start"]))]
     yield copies.assign(open=False)
     distinct = rows[~same]
-    yield distinct[distinct["anchor"].duplicated(keep=False)].assign(open=True)
+    yield distinct[distinct["anchor"].duplicated(keep=False)]
 
 
 def _compare(rows: pd.DataFrame) -> pd.DataFrame:
@@ -165,23 +186,22 @@ def repeated_spans(docs: DataFrame, folder: str) -> DataFrame:
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.iloc[at:at + 500]
-                found = list(fragments([text.encode("utf-8", "replace") for text in part["text"]]))
-                columns = [np.concatenate(values) for values in zip(*found, strict=True)]
-                yield pd.DataFrame({
-                    "anchor": columns[0].view(np.int64), "digest": columns[1].view(np.int64),
-                    "doc_id": np.repeat(part["doc_id"].to_numpy(), [len(f[0]) for f in found]),
-                    "start": columns[2], "strings": columns[3], "place": columns[4] - columns[2]})
+            batch = batch.sort_values("doc_id").drop_duplicates(["doc_id", "text"])
+            found = list(fragments([text.encode("utf-8", "replace") for text in batch["text"]]))
+            columns = [np.concatenate(values) for values in zip(*found, strict=True)]
+            yield _copies_within(pd.DataFrame({
+                "anchor": columns[0].view(np.int64), "digest": columns[1].view(np.int64),
+                "doc_id": np.repeat(batch["doc_id"].to_numpy(), [len(f[0]) for f in found]),
+                "start": columns[2], "strings": columns[3], "place": columns[4] - columns[2]}))
 
     def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts = list(batches)
         if parts:
             yield from _settle(pd.concat(parts, ignore_index=True))
 
-    fragment = "anchor long, digest long, doc_id long, start int, strings int, place int"
+    fragment = "anchor long, digest long, doc_id long, start int, strings int, place int, open boolean"
     settled = materialize(
-        docs.mapInPandas(cut, fragment).repartition("anchor").mapInPandas(settle, f"{fragment}, open boolean")
+        docs.mapInPandas(cut, fragment).repartition("anchor").mapInPandas(settle, fragment)
         .drop("digest", "anchor"), f"{folder}/settled")
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -205,7 +225,13 @@ def repeated_spans(docs: DataFrame, folder: str) -> DataFrame:
         if not parts:
             return
         rows = pd.concat(parts, ignore_index=True)
-        rows = rows[rows["key"].duplicated(keep=False)].sort_values("key", ignore_index=True)
+        rows = rows[rows["key"].duplicated(keep=False)].drop_duplicates(["key", "doc_id", "start"])
+        rows = rows.sort_values(["key", "doc_id", "start"], ignore_index=True)
+        copy = rows.duplicated(["key", "fragment"])
+        copies = rows[copy]
+        yield copies[["doc_id", "start"]].assign(strings=copies["fragment"].str.len().astype(np.int64) - LEAST + 1)
+        rows = rows[~copy]
+        rows = rows[rows["key"].duplicated(keep=False)]
         # Chunks end between groups of equal keys.
         size = rows["fragment"].str.len().cumsum()
         chunk = (size.groupby(rows["key"]).transform("first") // CHUNK_BYTES) if len(rows) else size
