@@ -28,6 +28,10 @@ WORDS = 5
 # number of cells is fixed, so the table that goes to every task never grows.
 CELL_BITS = 22
 BLOCKS = 64
+# Unconnected candidates are compared in all their pairs once these are few for the rows
+# they come from, or after this many rounds of comparing with one leader each.
+PAIRS_PER_ROW = 4
+LEADER_ROUNDS = 2
 
 
 def similar(common: np.ndarray | Column, first: np.ndarray | Column, second: np.ndarray | Column):
@@ -146,6 +150,19 @@ def connected_components(links: DataFrame, folder: str) -> DataFrame:
         edges = materialize(small.union(smallest).distinct(), f"{folder}/{number}")
 
 
+def _ordered(pairs: DataFrame) -> DataFrame:
+    """Distinct pairs with the larger id first."""
+    return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+
+def _unconnected(runs: DataFrame, components: DataFrame) -> DataFrame:
+    """The rows of ``runs`` whose token occurs in more than one component, with their component."""
+    placed = runs.join(components.withColumnRenamed("node", "class"), "class", "left").select(
+        "token", "class", "size", F.coalesce("component", "class").alias("component"))
+    mixed = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return placed.join(mixed.where("low < high").select("token"), "token", "left_semi")
+
+
 def near_copies(docs: DataFrame, folder: str) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` (smallest id among connected documents).
 
@@ -178,20 +195,32 @@ def near_copies(docs: DataFrame, folder: str) -> DataFrame:
     links = materialize(_linked(first, texts), f"{folder}/links")
     components = connected_components(links, f"{folder}/components")
 
-    # Classes that share a prefix shingle, or a group, and are not connected yet.
+    # Classes that share a prefix shingle, or a group, and are not connected yet. While
+    # there are many such pairs, further leaders connect most of them in few comparisons.
     runs = shared.select("token", "group").union(own_group.select(F.col("group").alias("token"), "group"))
-    placed = runs.join(classes, "group").join(components.withColumnRenamed("node", "class"), "class", "left").select(
-        "token", "class", "size", F.coalesce("component", "class").alias("component"))
-    mixed = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = materialize(placed.join(mixed.select("token"), "token"), f"{folder}/placed")
-    other = placed.select("token", *(F.col(c).alias(f"other_{c}") for c in ("class", "size", "component")))
-    rest = placed.join(other, "token").where(
-        (F.col("component") < F.col("other_component")) & _size_allows("size", "other_size")
-    ).select(F.greatest("class", "other_class").alias("a"), F.least("class", "other_class").alias("b")).distinct()
-    tested = first.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    more = materialize(_linked(rest.join(tested, ["a", "b"], "left_anti"), texts), f"{folder}/more")
-    if not more.isEmpty():
-        components = connected_components(links.union(more), f"{folder}/all_components")
+    runs = runs.join(classes, "group").select("token", "class", "size")
+    tested = materialize(_ordered(first), f"{folder}/tested_0")
+    for number in range(1, LEADER_ROUNDS + 2):
+        placed = materialize(_unconnected(runs, components), f"{folder}/placed_{number}")
+        rows, pairs = placed.groupBy("token", "component").count().groupBy("token").agg(
+            F.sum("count").alias("rows"), (F.sum("count") ** 2 - F.sum(F.col("count") ** 2)).alias("pairs")
+        ).agg(F.sum("rows"), F.sum("pairs") / 2).first()
+        if not rows:
+            break
+        last = number > LEADER_ROUNDS or pairs <= PAIRS_PER_ROW * rows
+        other = placed if last else placed.groupBy("token").agg(
+            F.min_by(F.struct("class", "size", "component"), F.xxhash64("class", F.lit(number))).alias("leader")
+        ).select("token", "leader.*")
+        other = other.select("token", *(F.col(c).alias(f"other_{c}") for c in ("class", "size", "component")))
+        apart = F.col("component") < F.col("other_component") if last else F.col("component") != F.col("other_component")
+        pairs = placed.join(other, "token").where(apart & _size_allows("size", "other_size"))
+        pairs = _ordered(pairs.select(F.col("class").alias("a"), F.col("other_class").alias("b")))
+        pairs = materialize(pairs.join(tested, ["a", "b"], "left_anti"), f"{folder}/pairs_{number}")
+        links = links.union(materialize(_linked(pairs, texts), f"{folder}/links_{number}"))
+        components = connected_components(links, f"{folder}/components_{number}")
+        if last:
+            break
+        tested = tested.union(pairs)
 
     named = signed.join(classes, ["group", "members", "size"], "left")
     return named.join(components.withColumnRenamed("node", "class"), "class", "left").select(

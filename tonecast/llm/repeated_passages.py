@@ -29,7 +29,7 @@ REACH = LEAST - GRAM + 1  # places at which an anchor can stand in a string
 # true repeats from short common phrases before any suffix is sorted.
 BAND = 23
 # Fragments whose suffixes are sorted together; groups are never split.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 BYTES = np.random.default_rng(77).integers(0, 1 << 64, 256, np.uint64)
 LOW = np.uint64(0xFFFFFFFF)
@@ -116,6 +116,7 @@ def repeated_strings(texts: list[bytes], least: int = LEAST) -> tuple[np.ndarray
     suffix = np.empty(len(data), np.int64)
     suffix[rank] = np.arange(len(data))
 
+    by_rank = np.zeros(len(data), np.int64)
     # Intervals of equal prefixes, first those of length one, as suffixes in rank order.
     place = suffix[~separator[suffix]]
     interval = data[place].astype(np.int64)
@@ -123,10 +124,11 @@ def repeated_strings(texts: list[bytes], least: int = LEAST) -> tuple[np.ndarray
         if length > 1:
             # Extend by the byte before: it and the interval name the new interval.
             open_ = (place > 0) & ~separator[place - 1]
-            place, interval = place[open_] - 1, interval[open_]
-            order = np.argsort(rank[place])
-            place = place[order]
-            interval = interval[order] * 256 + data[place]
+            place = place[open_] - 1
+            by_rank[rank[place]] = interval[open_] * 256 + data[place]
+            ranks = np.flatnonzero(by_rank)
+            place, interval = suffix[ranks], by_rank[ranks]
+            by_rank[ranks] = 0
         if not len(place):
             break
         new = np.concatenate([[True], interval[1:] != interval[:-1]])
