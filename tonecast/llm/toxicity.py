@@ -31,7 +31,7 @@ LEAST_PRECISION = 0.95
 # A word that explains no further document is an insult word too if it occurs beside at
 # least this many different sets of those already found; words of copied texts don't.
 LEAST_COMPANIES = 5
-BEGINNINGS = (4, 5, 6)
+BEGINNINGS = (4, 5, 6, 7, 8)
 
 # Words of the fixed classes, in English, German, French and Spanish.
 THREATS = "kill murder hurt destroy töten umbringen vernichten tuer détruire matar destruir".split()
