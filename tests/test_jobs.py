@@ -39,9 +39,9 @@ def test_every_current_non_blank_review_is_scored_once(spark, sf001):
 
 
 def test_scoring_is_row_wise(spark, sf001):
-    full = {r.request_id: r.prediction for r in sentiment.score_new_texts(spark, sf001).collect()}
     run = sentiment.fit_run(spark, sf001, "word2vec")
     requests = spark.read.parquet(os.path.join(sf001, "score_requests.parquet")).dropDuplicates(["request_id"])
+    full = {r.request_id: r.prediction for r in sentiment.score_texts(run.model, requests).collect()}
     some = requests.where(F.col("lang_hint") == "en")
     alone = {r.request_id: r.prediction for r in sentiment.score_texts(run.model, some).collect()}
     assert alone and all(full[k] == v for k, v in alone.items())

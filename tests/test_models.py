@@ -132,7 +132,6 @@ def test_grid_order_and_sizes():
     assert grid[1] == {"regParam": 0.0, "elasticNetParam": 0.0, "maxIter": 100}
     for space in (tuning.RANDOM_FOREST_GRID, tuning.BOOSTED_TREES_GRID, tuning.DECISION_TREE_GRID):
         assert len(tuning.expand_grid(space)) == 32
-    assert len({tuning.effective_logistic(p) for p in grid}) == 21
 
 
 def test_search_picks_the_first_best_candidate(spark):
@@ -146,3 +145,39 @@ def test_search_picks_the_first_best_candidate(spark):
     assert sum(r["count"] for r in folds) == 200 and len(folds) == 5
 
 
+
+
+def test_a_changed_table_changes_the_run(spark, fixture_dir, tmp_path):
+    folder = str(tmp_path / "changing")
+    for part in (20, 60):
+        for name in ("reviews", "stop_terms"):
+            table = spark.read.parquet(tables.table_path(fixture_dir, name))
+            table = table.where(f"review_id < {1000 + part}") if name == "reviews" else table
+            table.write.mode("overwrite").parquet(tables.table_path(folder, name))
+        assert sentiment.prepare_run(spark, folder, "changing").prepared.count() == part
+
+
+def test_network_has_a_thousand_inputs_on_a_small_vocabulary(spark, fixture_dir, monkeypatch):
+    layers = []
+    fit = sentiment.MultilayerPerceptronClassifier.fit
+
+    def fit_and_note(self, *args):
+        layers.append(self.getLayers())
+        return fit(self, *args)
+
+    monkeypatch.setattr(sentiment.MultilayerPerceptronClassifier, "fit", fit_and_note)
+    rows = sentiment.train_mlp_classifier(spark, fixture_dir, max_iter=3).collect()
+    assert layers == [[1000, 512, 512, 2]] and rows
+
+
+def test_every_candidate_is_fitted(spark):
+    df = spark.createDataFrame([(Vectors.dense([float(i)]), float(i > 5), i % 5) for i in range(10)],
+                               ["features", "label", "fold"])
+    made = []
+
+    def make(params):
+        made.append(tuple(params.values()))
+        return sentiment.decision_tree()
+
+    tuning.cross_validate(make, tuning.expand_grid(tuning.LOGISTIC_GRID), df)
+    assert len(set(made)) == 27 and len(made) == 27 * 5

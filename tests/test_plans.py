@@ -30,3 +30,15 @@ def test_partial_aggregation_before_the_shuffle(spark, sf001):
 
     plan = plan_of(profiles.movie_sentiment_summary(spark, sf001))
     assert "partial_count" in plan and "partial_max" in plan
+
+
+def test_no_review_text_is_shuffled(spark, sf0001):
+    from tonecast.plans import profiles
+
+    for job in (profiles.movie_sentiment_summary, profiles.movie_sentiment_trend, profiles.language_class_counts,
+                profiles.majority_class_baseline, profiles.sample_reviews_by_class, profiles.review_length_profile,
+                profiles.approx_review_length_quantiles):
+        plan = job(spark, sf0001)._jdf.queryExecution().executedPlan()
+        text = plan.toString()
+        shuffled = text[:text.rindex("Exchange hashpartitioning(review_id")]
+        assert "review#" not in shuffled, job.__name__

@@ -58,3 +58,14 @@ def test_non_ascii_letters_are_consonants():
 
 def test_stemming_is_stable_on_repeat_calls():
     assert [stem("running") for _ in range(3)] == ["run"] * 3
+
+
+def test_long_runs_of_y_are_no_trouble():
+    assert stem("y" * 5000 + "ed").startswith("y" * 4990)
+
+
+def test_words_with_an_empty_stem_leave_no_gap(spark):
+    from tonecast.functions.text import stem_words
+
+    row = spark.createDataFrame([("it s good",)], "t string").select(stem_words("t").alias("t")).first()
+    assert row.t == "it good"

@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections import Counter
 
 from pyspark.sql import functions as F
 
 from tonecast.operators.joins import join_lookup
 from tonecast.operators.ranking import top_k_per_group, with_global_index
-from tonecast.operators.sketches import frequent_items
 from tonecast.plans.ingest import current_table, upsert_batches
 from tonecast.sources import tables
 
@@ -43,18 +41,6 @@ def test_top_k_per_group_with_many_partitions(spark):
         ("a", 499, 1), ("a", 498, 2), ("a", 497, 3), ("b", 499, 1), ("b", 498, 2), ("b", 497, 3)])
 
 
-def test_frequent_items_error_bound_with_pruning(spark):
-    items = [f"hot{i % 3}" for i in range(3000)] + [f"cold{i}" for i in range(2000)]
-    df = spark.createDataFrame([(x,) for x in items], "item string").repartition(4)
-    counters = 20
-    got = {r.item: r["count"] for r in frequent_items(df, "item", counters).collect()}
-    truth = Counter(items)
-    bound = len(items) / (counters + 1)
-    for item, est in got.items():
-        assert truth[item] - bound <= est <= truth[item]
-    assert all(f"hot{i}" in got for i in range(3))
-
-
 def test_rerunning_an_upsert_batch_changes_nothing(spark, tmp_path):
     t0 = dt.datetime(2024, 5, 1)
     rows = [(1, 1, "a", "positive", "en", t0, t0), (1, 1, "a!", "negative", "en", t0, t0 + dt.timedelta(days=1)),

@@ -85,10 +85,14 @@ def test_scoring_is_exactly_once_across_a_restart(spark, tmp_path):
     for batch in (first, second):
         spark.createDataFrame(batch, tables.SCORE_REQUESTS_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
         scoring.start_scoring(spark, model_path, landing, output, ckpt).awaitTermination()
-    rows = spark.read.parquet(output).collect()
-    assert sorted(r.request_id for r in rows) == [1, 2, 3, 4]
+    # Made up: a request three days behind the others, and a copy of it later still.
+    for late in ([(5, "dull", None, t - dt.timedelta(days=3))], [(5, "dull", None, t - dt.timedelta(days=3))]):
+        spark.createDataFrame(late, tables.SCORE_REQUESTS_SCHEMA).write.mode("append").parquet(landing)
+        scoring.start_scoring(spark, model_path, landing, output, ckpt).awaitTermination()
+    rows = scoring.scored_requests(spark, output).collect()
+    assert sorted(r.request_id for r in rows) == [1, 2, 3, 4, 5]
     loaded = PipelineModel.load(model_path)
     direct = {r.request_id: r.prediction for r in loaded.transform(
-        spark.createDataFrame([(1, "great fun"), (2, "awful"), (3, ""), (4, "loved it")],
+        spark.createDataFrame([(1, "great fun"), (2, "awful"), (3, ""), (4, "loved it"), (5, "dull")],
                               "request_id long, review string")).collect()}
     assert {r.request_id: r.prediction for r in rows} == direct

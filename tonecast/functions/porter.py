@@ -17,34 +17,28 @@ from __future__ import annotations
 _VOWELS = frozenset("aeiou")
 
 
+def _consonants(word: str) -> list[bool]:
+    """Whether each letter is a consonant; a "y" is one unless it follows a consonant."""
+    forms = []
+    before = False
+    for ch in word:
+        before = ch not in _VOWELS and (ch != "y" or not before)
+        forms.append(before)
+    return forms
+
+
 def _is_consonant(word: str, i: int) -> bool:
-    ch = word[i]
-    if ch in _VOWELS:
-        return False
-    if ch == "y":
-        return i == 0 or not _is_consonant(word, i - 1)
-    return True
+    return _consonants(word[:i + 1] if i >= 0 else word)[i]
 
 
 def _measure(stem: str) -> int:
     """Number of VC sequences in ``stem``: [C](VC)^m[V]."""
-    m = 0
-    i, n = 0, len(stem)
-    while i < n and _is_consonant(stem, i):
-        i += 1
-    while i < n:
-        while i < n and not _is_consonant(stem, i):
-            i += 1
-        if i >= n:
-            break
-        while i < n and _is_consonant(stem, i):
-            i += 1
-        m += 1
-    return m
+    forms = _consonants(stem)
+    return sum(after and not before for before, after in zip(forms, forms[1:]))
 
 
 def _has_vowel(stem: str) -> bool:
-    return any(not _is_consonant(stem, i) for i in range(len(stem)))
+    return not all(_consonants(stem))
 
 
 def _ends_double_consonant(stem: str) -> bool:

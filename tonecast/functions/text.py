@@ -89,7 +89,7 @@ def drop_short_words(c: Column | str, min_len: int = 3) -> Column:
 def _stem_text(text):
     if text is None:
         return None
-    return " ".join(porter_stem(w) for w in _split_ws(text))
+    return " ".join(filter(None, map(porter_stem, _split_ws(text))))
 
 
 _WS_CHARS = " \t\n\r\x0b\x0c"

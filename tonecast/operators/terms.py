@@ -63,7 +63,7 @@ def vocabulary(counts: DataFrame, folder: str) -> DataFrame:
         [F.desc("term_freq"), F.asc("term")],
         "term_index",
         folder,
-    )
+    ).withColumn("term_index", F.col("term_index").cast("int"))
 
 
 def idf_column(doc_freq: str, num_docs: int):

@@ -97,6 +97,14 @@ def valid_rows(df: DataFrame) -> DataFrame:
     )
 
 
-def valid_current_reviews(reviews: DataFrame) -> DataFrame:
-    """Current versions that pass validation, with ``label``."""
-    return valid_rows(current_versions(reviews))
+def valid_current_reviews(reviews: DataFrame, **measures: Column) -> DataFrame:
+    """Current versions that pass validation, with ``label`` but without the text.
+
+    Every version is judged where it is read, so that no text is shuffled. What a
+    caller needs of the text comes as ``measures``, columns computed there too.
+    """
+    judged = with_validation(reviews).withColumns({"sentiment": normalized_sentiment("sentiment"), **measures})
+    return (
+        current_versions(judged.drop("review")).where(F.col("reason").isNull()).drop("reason")
+        .withColumn("label", label_of("sentiment"))
+    )

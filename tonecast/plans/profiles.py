@@ -7,7 +7,7 @@ mapper before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.ml.feature import StringIndexer
 
@@ -79,9 +79,9 @@ def sentiment_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return class_counts(reviews(spark, data_dir), "sentiment")
 
 
-def _valid_current(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
+def _valid_current(spark: SparkSession, data_dir: str, *extra: str, **measures: Column) -> DataFrame:
     cols = ["review_id", "ingested_at", "review", "sentiment", *extra]
-    return valid_current_reviews(reviews(spark, data_dir).select(*dict.fromkeys(cols)))
+    return valid_current_reviews(reviews(spark, data_dir).select(*dict.fromkeys(cols)), **measures)
 
 
 def language_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,11 +95,8 @@ def language_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Length statistics per sentiment in code points and words."""
-    valid = _valid_current(spark, data_dir).select(
-        "sentiment",
-        F.char_length("review").cast("long").alias("chars"),
-        F.size(words("review")).alias("words"),
-    )
+    valid = _valid_current(
+        spark, data_dir, chars=F.char_length("review").cast("long"), words=F.size(words("review")))
     return valid.groupBy("sentiment").agg(
         F.count(F.lit(1)).alias("reviews"),
         F.min("chars").alias("min_chars"),
@@ -306,8 +303,9 @@ def approx_review_length_quantiles(spark: SparkSession, data_dir: str) -> DataFr
     one partial aggregation whatever the corpus size; accuracy 10,000 bounds
     the rank error by n / 10,000.
     """
-    current = current_versions(reviews(spark, data_dir).select("review_id", "ingested_at", "review"))
-    lengths = current.where(F.col("review").isNotNull()).select(F.char_length("review").alias("chars"))
+    lengths = current_versions(
+        reviews(spark, data_dir).select("review_id", "ingested_at", F.char_length("review").alias("chars"))
+    ).where(F.col("chars").isNotNull())
     qs = [0.5, 0.9, 0.99]
     est = lengths.agg(F.percentile_approx("chars", qs, 10_000).alias("v"))
     return est.select(

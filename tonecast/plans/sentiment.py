@@ -13,14 +13,13 @@ One run of a job:
 5. writes the test predictions, an accuracy row and the scores of two smoke
    sentences, pushed through the whole cleaning-to-classifier model.
 
-The fitted run is kept per session and input folder, so related jobs
-(confusion matrix, per-movie scores, new-text scoring, model persistence)
-reuse one fit.
+Each job fits only what it returns: some need the prepared corpus alone, some its
+features, some the whole model. Nothing is kept between jobs, so a changed table
+gives changed results.
 """
 
 from __future__ import annotations
 
-import threading
 import time
 from dataclasses import dataclass
 
@@ -38,7 +37,6 @@ from pyspark.sql import functions as F
 
 from tonecast.functions.hashing import DEFAULT_BUCKETS
 from tonecast.operators.cleaning import ReviewCleaner
-from tonecast.operators.partitioning import sized_for_fit, spread_for_fit
 from tonecast.operators.sampling import split_column
 from tonecast.operators.versions import (
     CLASS_LABELS,
@@ -50,7 +48,7 @@ from tonecast.operators.versions import (
 )
 from tonecast.plans.common import stop_lists
 from tonecast.plans.profiles import label_profile, reports_from_label_profile
-from tonecast.plans.vectors import word2vec, word2vec_partitions
+from tonecast.plans.vectors import WORD2VEC_PARTITIONS, word2vec
 from tonecast.sources import tables
 from tonecast.storage import materialize, run_folder, write_table
 
@@ -63,10 +61,10 @@ UNBOUNDED_VOCABULARY = 2**31 - 1
 SMOKE_SENTENCES = ("I like this movie", "It is so bad")
 
 
-def feature_pipeline(mode: str, num_partitions: int = 1) -> Pipeline:
+def feature_pipeline(mode: str) -> Pipeline:
     """Tokens in, ``features`` out, for one feature mode."""
     if mode == "word2vec":
-        stages = [word2vec(num_partitions=num_partitions, seed=SEED)]
+        stages = [word2vec(seed=SEED)]
     elif mode == "count_idf":
         stages = [
             CountVectorizer(inputCol="tokens", outputCol="tf", vocabSize=UNBOUNDED_VOCABULARY, minDF=1.0),
@@ -108,18 +106,12 @@ def boosted_trees(max_iter: int = 20, step_size: float = 0.1, max_depth: int = 5
 
 
 @dataclass
-class SentimentRun:
-    """A fitted sentiment job and the tables it wrote."""
+class PreparedRun:
+    """The cleaned, split corpus of one job."""
 
-    mode: str
     folder: str
     cleaner: ReviewCleaner
     prepared: DataFrame
-    features_model: PipelineModel
-    classifier: object
-    model: PipelineModel
-    predictions: DataFrame
-    accuracy: float
 
     @property
     def train(self) -> DataFrame:
@@ -129,19 +121,29 @@ class SentimentRun:
     def test(self) -> DataFrame:
         return self.prepared.where(F.col("split") == "test")
 
+
+@dataclass
+class FeaturesRun(PreparedRun):
+    """A prepared corpus and the features fitted on its training rows."""
+
+    mode: str
+    features_model: PipelineModel
+
     def features(self) -> DataFrame:
-        """Features of every prepared row, written once for reuse by many fits."""
-        path = f"{self.folder}/features"
-        if path not in _WRITTEN:
-            write_table(self.features_model.transform(self.prepared).select(
-                "review_id", "label", "split", "features"), path)
-            _WRITTEN.add(path)
-        return sized_for_fit(self.prepared.sparkSession.read.parquet(path))
+        """Features of every prepared row, written for reuse by many fits."""
+        return materialize(
+            self.features_model.transform(self.prepared).select("review_id", "label", "split", "features"),
+            f"{self.folder}/features")
 
 
-_RUNS: dict[tuple, SentimentRun] = {}
-_WRITTEN: set[str] = set()
-_LOCK = threading.Lock()
+@dataclass
+class SentimentRun(FeaturesRun):
+    """A fitted sentiment job and the tables it wrote."""
+
+    classifier: object
+    model: PipelineModel
+    predictions: DataFrame
+    accuracy: float
 
 
 def cleaner_for(spark: SparkSession, data_dir: str) -> ReviewCleaner:
@@ -173,12 +175,13 @@ def prepare(spark: SparkSession, data_dir: str, folder: str, cleaner: ReviewClea
         split_column("review_id", SPLIT_SEED, train_fraction).alias("split"),
         cleaner.tokens(F.col("review")).alias("tokens"),
     )
-    staged = materialize(staged, f"{folder}/staged")
+    # Spark sizes the written partitions by bytes; the fits read them as they are.
+    staged = materialize(staged.hint("rebalance"), f"{folder}/staged")
     write_table(
         staged.where(F.col("reason").isNotNull()).groupBy("reason").agg(F.count(F.lit(1)).alias("rows")),
         f"{folder}/dropped_invalid",
     )
-    return sized_for_fit(staged.where(F.col("reason").isNull()).drop("reason"))
+    return staged.where(F.col("reason").isNull()).drop("reason")
 
 
 def accuracy_of(predictions: DataFrame) -> float:
@@ -202,41 +205,35 @@ def score_and_write(model, features: DataFrame, folder: str, name: str) -> tuple
     return predictions, acc
 
 
-def fit_run(spark: SparkSession, data_dir: str, mode: str = "word2vec",
-            num_partitions: int | None = None) -> SentimentRun:
-    """Fit (or reuse) the sentiment job of ``mode`` on the tables in ``data_dir``.
-
-    ``num_partitions`` sets Word2Vec's training partitions; by default they
-    are sized to the number of training documents.
-    """
-    key = (spark.sparkContext.applicationId, data_dir, mode)
-    with _LOCK:
-        if key in _RUNS:
-            return _RUNS[key]
-    folder = run_folder(spark, f"sentiment_{mode}")
+def prepare_run(spark: SparkSession, data_dir: str, job: str) -> PreparedRun:
+    """Clean and split the reviews of ``data_dir``; no model is fitted."""
+    folder = run_folder(spark, job)
     cleaner = cleaner_for(spark, data_dir)
-    prepared = prepare(spark, data_dir, folder, cleaner)
-    train = prepared.where(F.col("split") == "train")
+    return PreparedRun(folder, cleaner, prepare(spark, data_dir, folder, cleaner))
+
+
+def fit_features(spark: SparkSession, data_dir: str, mode: str = "word2vec") -> FeaturesRun:
+    """Prepare the reviews and fit the features of ``mode`` on the training rows."""
+    run = prepare_run(spark, data_dir, f"sentiment_{mode}")
+    train = run.train
     if mode == "word2vec":
-        if num_partitions is None:
-            num_partitions = word2vec_partitions(spark, train.count())
         # A fixed row order keeps the word-vector fit repeatable.
-        train_for_fit = train.repartition(num_partitions, "review_id").sortWithinPartitions("review_id")
-    else:
-        train_for_fit = train
-    features_model = feature_pipeline(mode, num_partitions or 1).fit(train_for_fit)
-    classifier = logistic_regression().fit(features_model.transform(train))
-    test = prepared.where(F.col("split") == "test")
+        train = train.repartition(WORD2VEC_PARTITIONS, "review_id").sortWithinPartitions("review_id")
+    return FeaturesRun(run.folder, run.cleaner, run.prepared, mode, feature_pipeline(mode).fit(train))
+
+
+def fit_run(spark: SparkSession, data_dir: str, mode: str = "word2vec") -> SentimentRun:
+    """Fit the sentiment job of ``mode`` on the tables in ``data_dir`` as they are now."""
+    run = fit_features(spark, data_dir, mode)
+    classifier = logistic_regression().fit(run.features_model.transform(run.train))
     predictions, acc = score_and_write(
-        PipelineModel(stages=[features_model, classifier]), test, folder, "logistic_regression"
+        PipelineModel(stages=[run.features_model, classifier]), run.test, run.folder, "logistic_regression"
     )
-    model = PipelineModel(stages=[cleaner, features_model, classifier])
+    model = PipelineModel(stages=[run.cleaner, run.features_model, classifier])
     smoke = tables.literal_texts(spark, SMOKE_SENTENCES)
-    write_table(model.transform(smoke).select("review", "prediction"), f"{folder}/smoke_sentences")
-    run = SentimentRun(mode, folder, cleaner, prepared, features_model, classifier, model, predictions, acc)
-    with _LOCK:
-        _RUNS[key] = run
-    return run
+    write_table(model.transform(smoke).select("review", "prediction"), f"{run.folder}/smoke_sentences")
+    return SentimentRun(run.folder, run.cleaner, run.prepared, mode, run.features_model, classifier, model,
+                        predictions, acc)
 
 
 def train_score_sentiment_word2vec(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,7 +252,7 @@ def train_score_sentiment_hash_idf(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def _fit_on_features(spark: SparkSession, data_dir: str, estimator, name: str) -> DataFrame:
-    run = fit_run(spark, data_dir, "word2vec")
+    run = fit_features(spark, data_dir, "word2vec")
     feats = run.features()
     model = estimator.fit(feats.where(F.col("split") == "train"))
     predictions, _ = score_and_write(model, feats.where(F.col("split") == "test"), run.folder, name)
@@ -287,7 +284,7 @@ COMPARED_MODELS = (
 
 def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each classifier family's held-out accuracy from its own predictions."""
-    run = fit_run(spark, data_dir, "word2vec")
+    run = fit_features(spark, data_dir, "word2vec")
     feats = run.features()
     train = feats.where(F.col("split") == "train").persist()
     test = feats.where(F.col("split") == "test")
@@ -359,9 +356,6 @@ def logistic_top_terms(spark: SparkSession, data_dir: str, k: int = 20) -> DataF
 
 MLP_INPUTS = 1000
 MLP_HIDDEN = (512, 512)
-# Each row costs about 5 MFLOP per step in the dense layers: one stacked
-# block of rows per partition keeps every core busy.
-MLP_ROWS_PER_PARTITION = 128
 
 
 def top_training_terms(train: DataFrame, k: int) -> list[str]:
@@ -372,14 +366,17 @@ def top_training_terms(train: DataFrame, k: int) -> list[str]:
 
 def train_mlp_classifier(spark: SparkSession, data_dir: str, max_iter: int = 100) -> DataFrame:
     """Feed-forward network (1,000 inputs, 512, 512, 2) on term counts."""
-    run = fit_run(spark, data_dir, "count_idf")
+    run = prepare_run(spark, data_dir, "mlp")
     vocab = top_training_terms(run.train, MLP_INPUTS)
+    # Inputs without a term stay at zero: no token holds a space.
+    vocab += [f"unused input {i}" for i in range(len(vocab), MLP_INPUTS)]
     counts = CountVectorizerModel.from_vocabulary(vocab, inputCol="tokens", outputCol="features")
     mlp = MultilayerPerceptronClassifier(
-        featuresCol="features", labelCol="label", layers=[len(vocab), *MLP_HIDDEN, 2],
+        featuresCol="features", labelCol="label", layers=[MLP_INPUTS, *MLP_HIDDEN, 2],
         seed=SEED, maxIter=max_iter, blockSize=128,
     )
-    train = spread_for_fit(run.train, "review_id", rows_per_partition=MLP_ROWS_PER_PARTITION)
+    # The dense layers make every row costly, so rows are spread over all partitions.
+    train = run.train.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "review_id")
     model = mlp.fit(counts.transform(train))
     predictions, _ = score_and_write(
         PipelineModel(stages=[counts, model]), run.test, run.folder, "mlp"
@@ -463,7 +460,7 @@ def label_noise_candidates(spark: SparkSession, data_dir: str, threshold: float
 
     from tonecast.operators.sampling import fold_column
 
-    run = fit_run(spark, data_dir, "count_idf")
+    run = prepare_run(spark, data_dir, "label_noise")
     data = materialize(
         run.prepared.withColumn("fold", fold_column("review_id", num_folds, seed=7)),
         f"{run.folder}/noise_folds",

@@ -7,13 +7,12 @@ re-running the cleaning chain.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonecast.functions.hashing import DEFAULT_BUCKETS
 from tonecast.operators import terms
 from tonecast.operators.ranking import top_k_per_group
-from tonecast.operators.sketches import frequent_items
 from tonecast.operators.versions import normalized_sentiment
 from tonecast.plans.common import reviews, stop_lists
 from tonecast.storage import materialize, run_folder
@@ -95,20 +94,14 @@ def approx_distinct_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_top_terms(spark: SparkSession, data_dir: str, k: int = 20, counters: int = 5000) -> DataFrame:
-    """Most frequent terms from mergeable frequent-item summaries.
-
-    Each partition keeps a Misra-Gries summary of ``counters`` counters; the
-    summaries are merged in a tree and the survivors' estimates are within
-    T / (counters + 1) of their true counts, T being the number of tokens. A
-    term whose count exceeds that bound is guaranteed to survive.
-    """
+def approx_top_terms(spark: SparkSession, data_dir: str, k: int = 20, tracked: int = 10_000) -> DataFrame:
+    """Most frequent terms, estimated in one pass by sketches that track ``tracked`` terms."""
     tokens, _ = corpus(spark, data_dir, "approx_top_terms")
-    items = frequent_items(tokens.select(F.explode("tokens").alias("item")), "item", counters)
-    # A top-k sort: each partition keeps its best k rows before the merge.
-    ranked = items.orderBy(F.desc("count"), F.asc("item")).limit(k)
-    out = ranked.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("count"), F.asc("item"))))
-    return out.select(F.col("rank").cast("int"), F.col("item").alias("term"), F.col("count").alias("occurrences"))
+    found = tokens.select(F.explode("tokens").alias("term")).select(
+        F.expr(f"approx_top_k(term, {k}, {tracked})").alias("top"))
+    ordered = F.array_sort(F.transform("top", lambda t: F.struct((-t["count"]).alias("n"), t["item"].alias("term"))))
+    return found.select(F.posexplode(ordered).alias("place", "t")).select(
+        (F.col("place") + 1).alias("rank"), "t.term", (-F.col("t.n")).alias("occurrences"))
 
 
 # Jobs of this module that read a tables folder (see tonecast.cli).

@@ -17,19 +17,14 @@ from tonecast.storage import materialize
 VECTOR_SIZE = 30
 
 
-# Word2Vec trains one model copy per partition and averages them; below this
-# many documents per partition the copies see too little context.
-MIN_DOCS_PER_WORD2VEC_PARTITION = 1000
+# Word2Vec trains one copy of the model per partition and averages them after each
+# iteration. Both numbers are the same for every corpus and cluster, so that a corpus
+# gives the same vectors everywhere.
+WORD2VEC_PARTITIONS = 4
+WORD2VEC_ITERATIONS = 4
 
 
-def word2vec_partitions(spark: SparkSession, documents: int) -> int:
-    """Training partitions for Word2Vec: sized to the data, at most the
-    cluster's default parallelism."""
-    by_size = max(1, documents // MIN_DOCS_PER_WORD2VEC_PARTITION)
-    return max(1, min(spark.sparkContext.defaultParallelism, by_size))
-
-
-def word2vec(tokens_col: str = "tokens", output_col: str = "features", num_partitions: int = 1,
+def word2vec(tokens_col: str = "tokens", output_col: str = "features", num_partitions: int = WORD2VEC_PARTITIONS,
              seed: int = 42) -> Word2Vec:
     """MLlib skip-gram Word2Vec: 30 wide, words seen at least twice."""
     return Word2Vec(
@@ -39,17 +34,13 @@ def word2vec(tokens_col: str = "tokens", output_col: str = "features", num_parti
         outputCol=output_col,
         seed=seed,
         numPartitions=num_partitions,
+        maxIter=WORD2VEC_ITERATIONS,
     )
 
 
-def train_word_vectors(spark: SparkSession, data_dir: str, num_partitions: int | None = None) -> DataFrame:
-    """Learn a vector for every corpus term seen at least twice; write them.
-
-    Training partitions are sized to the corpus unless given.
-    """
+def train_word_vectors(spark: SparkSession, data_dir: str, num_partitions: int = WORD2VEC_PARTITIONS) -> DataFrame:
+    """Learn a vector for every corpus term seen at least twice; write them."""
     tokens, folder = corpus(spark, data_dir, "train_word_vectors")
-    if num_partitions is None:
-        num_partitions = word2vec_partitions(spark, tokens.count())
     # A fixed row order makes the fit repeatable for a given partitioning.
     ordered = tokens.repartition(num_partitions, "review_id").sortWithinPartitions("review_id")
     model = word2vec(num_partitions=num_partitions).fit(ordered)

@@ -69,42 +69,18 @@ def stop_terms(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "stop_terms")
 
 
-# A stop list is a short, fixed word list; it is inlined into the plan as a
-# literal set. Anything longer than this is refused rather than shipped
-# through the Spark driver.
-MAX_STOP_LIST = 100_000
-
-
 def stop_list(spark: SparkSession, base: str, list_name: str) -> list[str]:
-    """Terms of one stop list, as a sorted Python list.
-
-    The list must stay small: it becomes a literal ``IN`` set that Catalyst
-    turns into a hash lookup inside generated code.
-    """
-    rows = (
-        stop_terms(spark, base)
-        .where(F.col("list_name") == list_name)
-        .select("term")
-        .limit(MAX_STOP_LIST + 1)
-        .collect()
-    )
-    if len(rows) > MAX_STOP_LIST:
-        raise ValueError(f"stop list {list_name!r} exceeds {MAX_STOP_LIST} terms")
-    return sorted(r.term for r in rows)
+    """Terms of one stop list, as a sorted Python list."""
+    return stop_lists_by_name(spark, base, [list_name])[list_name]
 
 
 def stop_lists_by_name(spark: SparkSession, base: str, names: list[str]) -> dict[str, list[str]]:
-    """Several stop lists in one read, each a sorted list (empty if absent)."""
-    limit = MAX_STOP_LIST * len(names)
-    rows = (
-        stop_terms(spark, base)
-        .where(F.col("list_name").isin(names))
-        .select("list_name", "term")
-        .limit(limit + 1)
-        .collect()
-    )
-    if len(rows) > limit:
-        raise ValueError(f"stop lists {names} exceed {MAX_STOP_LIST} terms each")
+    """Several stop lists in one read, each a sorted list (empty if absent).
+
+    Stop lists are fixed word lists that don't grow with the corpus; they become
+    literal ``IN`` sets, which generated code looks up by hash.
+    """
+    rows = stop_terms(spark, base).where(F.col("list_name").isin(names)).select("list_name", "term").collect()
     lists: dict[str, list[str]] = {name: [] for name in names}
     for row in rows:
         lists[row.list_name].append(row.term)

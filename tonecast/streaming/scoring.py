@@ -1,11 +1,9 @@
 """Exactly-once streaming scoring of classification requests.
 
-The saved cleaning-to-classifier model is loaded once when the query
-starts. A resent request repeats its whole row, arrival time included, so
-de-duplicating on (request_id, received_at) under an event-time watermark
-drops every copy while letting the de-duplication state expire. The file
-sink commits each micro-batch once, and the checkpoint keeps offsets and
-state across a stop and restart.
+The saved cleaning-to-classifier model is loaded once when the query starts. Each
+micro-batch keeps one row per request, leaves out the requests that other batches have
+scored, and writes the rest to a folder of its own, which a repeated batch replaces. So
+a request is scored once however late it or its copies arrive, across restarts too.
 """
 
 from __future__ import annotations
@@ -16,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tonecast.sources import tables
-from tonecast.streaming.reviews import use_rocksdb_state
+
+SCORED_SCHEMA = "request_id long, received_at timestamp_ntz, prediction double"
 
 
 def request_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -27,18 +26,6 @@ def request_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     )
 
 
-def scored_requests(model: PipelineModel, requests: DataFrame, dedupe_delay: str = "2 days") -> DataFrame:
-    """``(request_id, received_at, prediction)``, once per request."""
-    # Watermarks need a zoned timestamp; the cast keeps the arrival order.
-    distinct = (
-        requests.withColumn("_event_time", F.col("received_at").cast("timestamp"))
-        .withWatermark("_event_time", dedupe_delay)
-        .dropDuplicates(["request_id", "_event_time"])
-    )
-    texts = distinct.select("request_id", "received_at", F.coalesce(F.col("text"), F.lit("")).alias("review"))
-    return model.transform(texts).select("request_id", "received_at", "prediction")
-
-
 def start_scoring(
     spark: SparkSession,
     model_path: str,
@@ -47,15 +34,28 @@ def start_scoring(
     checkpoint: str,
     max_files_per_trigger: int = 1,
 ) -> StreamingQuery:
-    """Score the requests landed in ``source`` and append them to ``output``."""
+    """Score the requests landed in ``source`` into ``output``, one folder per micro-batch."""
     model = PipelineModel.load(model_path)
-    use_rocksdb_state(spark)
+    # An empty first folder, so that the output can always be read.
+    spark.createDataFrame([], SCORED_SCHEMA).write.mode("ignore").parquet(f"{output}/batch=-1")
+
+    def score(requests: DataFrame, batch: int) -> None:
+        earlier = requests.sparkSession.read.schema(f"{SCORED_SCHEMA}, batch long").parquet(output)
+        new = requests.dropDuplicates(["request_id"]).join(
+            earlier.where(F.col("batch") != batch).select("request_id"), "request_id", "left_anti")
+        texts = new.select("request_id", "received_at", F.coalesce("text", F.lit("")).alias("review"))
+        model.transform(texts).select("request_id", "received_at", "prediction").write.mode("overwrite").parquet(
+            f"{output}/batch={batch}")
+
     return (
-        scored_requests(model, request_stream(spark, source, max_files_per_trigger))
-        .writeStream.format("parquet")
-        .option("path", output)
+        request_stream(spark, source, max_files_per_trigger)
+        .writeStream.foreachBatch(score)
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
+
+
+def scored_requests(spark: SparkSession, output: str) -> DataFrame:
+    """``(request_id, received_at, prediction)`` of every request scored so far."""
+    return spark.read.schema(SCORED_SCHEMA).parquet(output).select("request_id", "received_at", "prediction")
