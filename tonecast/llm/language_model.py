@@ -1,6 +1,6 @@
 """Log-probability of texts under a log-bilinear neural model and a word-count base.
 
-The most frequent words, and classes of all others by their last two letters, are the
+The most frequent words, and classes of all others by their last two bytes, are the
 model's vocabulary. A token's
 class is predicted from the vectors of the two classes before it. Noise-contrastive
 estimation fits the vectors in numpy on every partition of the training texts at once;
@@ -15,7 +15,6 @@ model, which bounds their size, those of all others are joined in.
 from __future__ import annotations
 
 import math
-import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -38,13 +37,10 @@ LEARNING_RATE = 0.2
 # Words whose counts go to every task; the rest are joined.
 FREQUENT_WORDS = 100_000
 
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
-LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
-
-def words_of(text: str | None) -> list[str]:
-    """Words of a text, A to Z in lower case, split at ASCII white space."""
-    return WORD.findall((text or "").translate(LOWER))
+def words_of(text: str | None) -> list[bytes]:
+    """Words of a text in UTF-8, A to Z in lower case, split at ASCII white space."""
+    return (text or "").encode("utf-8", "replace").lower().split()
 
 
 class LogBilinear:
@@ -103,38 +99,39 @@ def _contexts(classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return padded[:-2], padded[1:-1]
 
 
-class Endings(dict):
-    """The class of each word ending; there are few of them."""
-
-    def __missing__(self, ending: str) -> int:
-        self[ending] = place = zlib.crc32(ending.encode()) % RARE_CLASSES
-        return place
+class WordClasses(dict):
+    """The class of each word: its own if it is frequent, else that of its ending."""
 
+    def __missing__(self, word: bytes) -> int:
+        return zlib.crc32(word[-2:]) % RARE_CLASSES
 
-def _classes(words: list[str], vocabulary: dict[str, int], endings: Endings) -> np.ndarray:
-    known = map(vocabulary.get, words)
-    return np.fromiter(
-        (endings[word[-2:]] if place is None else place for word, place in zip(words, known, strict=True)), np.int64, len(words))
+    def of(self, words: list[bytes]) -> np.ndarray:
+        """The classes of a text's tokens, its end included."""
+        return np.append(np.fromiter(map(self.__getitem__, words), np.int64, len(words)), END)
 
 
 def count_words(texts: DataFrame) -> DataFrame:
     """``word`` and ``occurrences`` over all rows of ``text``."""
 
+    def table(counts: Counter[bytes]) -> pd.DataFrame:
+        return pd.DataFrame({"word": pd.Series([word.decode() for word in counts], dtype=object),
+                             "occurrences": np.array([*counts.values()], np.int64)})
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: Counter[str] = Counter()
+        counts: Counter[bytes] = Counter()
         for batch in batches:
             for text in batch["text"]:
                 counts.update(words_of(text))
             if len(counts) > 500_000:
-                yield pd.DataFrame(counts.items(), columns=["word", "occurrences"])
+                yield table(counts)
                 counts = Counter()
-        yield pd.DataFrame(counts.items(), columns=["word", "occurrences"]).astype({"word": object, "occurrences": int})
+        yield table(counts)
 
     return texts.select("text").mapInPandas(count, "word string, occurrences long").groupBy("word").agg(
         F.sum("occurrences").alias("occurrences"))
 
 
-def train(texts: DataFrame, vocabulary: dict[str, int], shares: np.ndarray) -> LogBilinear:
+def train(texts: DataFrame, vocabulary: WordClasses, shares: np.ndarray) -> LogBilinear:
     """Fits the model on every token of ``text``, partition by partition, in ``ROUNDS`` rounds.
 
     Each round takes the texts whose checksum falls to it; its result is the average over
@@ -144,12 +141,12 @@ def train(texts: DataFrame, vocabulary: dict[str, int], shares: np.ndarray) -> L
 
     for number in range(ROUNDS):
         def fit(batches: Iterator[pd.DataFrame], start: np.ndarray = model.parameters()) -> Iterator[pd.DataFrame]:
-            own, rng, endings, tokens = LogBilinear(shares), np.random.default_rng(11), Endings(), 0
+            own, rng, tokens = LogBilinear(shares), np.random.default_rng(11), 0
             own.load(start)
             for batch in batches:
                 parts = [[], [], []]
                 for text in batch["text"]:
-                    classes = np.append(_classes(words_of(text), vocabulary, endings), END)
+                    classes = vocabulary.of(words_of(text))
                     for part, values in zip(parts, (*_contexts(classes), classes), strict=True):
                         part.append(values)
                 before, last, token = map(np.concatenate, parts)
@@ -182,44 +179,46 @@ def score_texts(docs: DataFrame, learn_from: DataFrame, folder: str) -> DataFram
     totals = counts.agg(F.sum("occurrences"), F.count("*")).first()
     n, v = (totals[0] or 0) + texts, totals[1] + (texts > 0)
     top = counts.orderBy(F.desc("occurrences"), "word").limit(FREQUENT_WORDS).toPandas()
-    frequent = dict(zip(top["word"], top["occurrences"].tolist(), strict=True))
-    vocabulary = {word: END + 1 + place for place, word in enumerate(top["word"][:CLASSES - END - 1])}
+    frequent = {word.encode(): count for word, count in zip(top["word"], top["occurrences"].tolist(), strict=True)}
+    vocabulary = WordClasses({word: place for place, word in zip(range(END + 1, CLASSES), frequent)})
 
     # Smoothed weights of the classes; each class of rare words has room for unseen ones.
     weights = np.full(CLASSES, 1e-3)
     weights[:RARE_CLASSES] = 1
-    ending = F.pmod(F.crc32(F.substring("word", -2, 2).cast("binary")), F.lit(RARE_CLASSES))
+    ending = F.pmod(F.crc32(F.substring(F.col("word").cast("binary"), -2, 2)), F.lit(RARE_CLASSES))
     for row in counts.groupBy(ending.alias("place")).agg(F.sum(F.col("occurrences") + 1).alias("weight")).collect():
         weights[row["place"]] += row["weight"]
     for word, place in vocabulary.items():
         weights[place] = frequent[word] + 1
-        weights[zlib.crc32(word[-2:].encode()) % RARE_CLASSES] -= frequent[word] + 1
+        weights[vocabulary.__missing__(word)] -= frequent[word] + 1
     weights[END] = texts + 1
     model = train(learn_from, vocabulary, weights / weights.sum())
 
     sc = docs.sparkSession.sparkContext
     shared = sc.broadcast((frequent, vocabulary, model, model.normalisers()))
-    base_total, rare_totals = math.log10(n + v + 1), np.log10(weights[:RARE_CLASSES])
+    base_total = math.log10(n + v + 1)
+    # What a word's count is divided by within its class; the end mark has no count there.
+    within = np.log10(weights)
+    within[END] = 0
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, places, fitted, normalisers = shared.value
-        logs, endings = {word: math.log10(count + 1) for word, count in known.items()}, Endings()
+        logs = {word: math.log10(count + 1) for word, count in known.items()}
         for batch in batches:
             rows = []
             for row, doc_id, text in zip(batch["row"], batch["doc_id"], batch["text"], strict=True):
                 words = words_of(text)
-                classes = np.append(_classes(words, places, endings), END)
+                classes = places.of(words)
                 before, last = _contexts(classes)
                 hidden = fitted.context[0][before] + fitted.context[1][last]
                 scores = np.einsum("ij,ij->i", hidden, fitted.output[classes]) + fitted.bias[classes]
                 model_log = float((scores - normalisers[before, last]).sum()) / math.log(10)
-                own = [logs.get(word) for word in words]
+                own = list(map(logs.get, words))
                 others = Counter(word for word, log in zip(words, own, strict=True) if log is None)
-                rare = float(rare_totals[classes[classes < RARE_CLASSES]].sum())
-                seen = sum(log for log in own if log is not None)
-                in_classes = sum(logs[word] for word, place in zip(words, classes.tolist(), strict=False) if place > END)
+                seen = sum(filter(None, own))
                 rows.append((row, doc_id, len(words) + 1, len(words) - others.total(), seen,
-                             model_log + seen - in_classes - rare, list(others), list(others.values())))
+                             model_log + seen - float(within[classes].sum()),
+                             [word.decode() for word in others], list(others.values())))
             yield pd.DataFrame(rows, columns=["row", "doc_id", "n_tokens", "n_frequent", "logs", "partial", "words", "times"])
 
     scored = materialize(

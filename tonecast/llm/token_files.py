@@ -189,7 +189,7 @@ def summarize_token_files(spark: SparkSession, path: str, folder: str) -> DataFr
                     lengths[row], sums[row] = len(ids), zlib.crc32(ids.tobytes())
                 doc_ids = pd.Series(table["doc_id"].astype(np.int64), dtype="Int64").mask(table["has_id"] == 0)
                 yield pd.DataFrame({
-                    "path": name, "doc_id": doc_ids, "before": np.cumsum(lengths) - lengths,
+                    "path": pd.Series([name] * len(table), dtype=object), "doc_id": doc_ids, "before": np.cumsum(lengths) - lengths,
                     "n_tokens": lengths, "ids_crc32": sums})
 
     read_back = materialize(
