@@ -3,7 +3,9 @@
 Two documents link when their sets of five-word shingles have a Jaccard similarity of
 at least 0.8. Such sets share a shingle among the first fifth of each in any common
 order; with rare shingles first, few others do. Documents with the same such prefix
-and size form one group, and groups that share a prefix shingle are candidates.
+and size form one group. Groups are candidates when they share a prefix shingle that
+leaves both enough shingles, from there on, to reach the threshold: the first shingle
+that similar sets share always does.
 
 Large groups of near copies would make a candidate of every pair. Instead, each
 candidate is first compared with one leader per shared shingle; what that links needs
@@ -39,9 +41,14 @@ def similar(common: np.ndarray | Column, first: np.ndarray | Column, second: np.
     return 100 * common >= 80 * (first + second - common)
 
 
-def _size_allows(first: str, second: str) -> Column:
-    a, b = F.col(first), F.col(second)
-    return similar(F.least(a, b), a, b)
+def _may_link(prefix: str) -> Column:
+    """Whether enough shingles follow a shared one, itself included, in this and the ``prefix`` row."""
+    return similar(F.least("rest", f"{prefix}_rest"), F.col("size"), F.col(f"{prefix}_size"))
+
+
+def early(rest: pd.Series | Column, size: pd.Series | Column):
+    """Whether a shingle stands early enough to link sets of equal size; of two rows that link, one does."""
+    return 9 * rest >= 8 * size
 
 
 def shingle_levels(docs: DataFrame) -> np.ndarray:
@@ -98,16 +105,20 @@ def _signatures(docs: DataFrame, levels) -> DataFrame:
 
 
 def _shared_prefixes(tokens: DataFrame) -> DataFrame:
-    """Groups that share a prefix shingle: ``token``, ``group``, ``size`` and the first group as leader."""
+    """Groups that share a prefix shingle: ``token``, ``group``, ``size``, ``rest`` and the first early group as leader."""
+    columns = ["token", "group", "size", "rest"]
 
     def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat([pd.DataFrame({"token": [], "group": [], "size": []}, dtype=np.int64), *batches])
-        rows = rows.sort_values(["token", "group"]).drop_duplicates(["token", "group"])
+        rows = pd.concat([pd.DataFrame({column: [] for column in columns}, dtype=np.int64), *batches])
+        rows = rows.drop_duplicates(["token", "group"])
         rows = rows[rows["token"].duplicated(keep=False)]
-        first = rows.groupby("token")[["group", "size"]].transform("first")
-        yield rows.assign(leader=first["group"], leader_size=first["size"])
+        rows = rows.assign(late=~early(rows["rest"], rows["size"])).sort_values(["token", "late", "group"])
+        first = rows.groupby("token")[["group", "size", "rest", "late"]].transform("first")
+        rows = rows.assign(leader=first["group"], leader_size=first["size"], leader_rest=first["rest"])
+        yield rows[~first["late"].astype(bool)].drop(columns="late")
 
-    return tokens.repartition("token").mapInPandas(match, "token long, group long, size long, leader long, leader_size long")
+    return tokens.repartition("token").mapInPandas(
+        match, "token long, group long, size long, rest long, leader long, leader_size long, leader_rest long")
 
 
 def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -158,7 +169,8 @@ def _ordered(pairs: DataFrame) -> DataFrame:
 def _unconnected(runs: DataFrame, components: DataFrame) -> DataFrame:
     """The rows of ``runs`` whose token occurs in more than one component, with their component."""
     placed = runs.join(components.withColumnRenamed("node", "class"), "class", "left").select(
-        "token", "class", "size", F.coalesce("component", "class").alias("component"))
+        "token", "class", "size", "rest", F.coalesce("component", "class").alias("component"),
+        early(F.col("rest"), F.col("size")).alias("early"))
     mixed = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     return placed.join(mixed.where("low < high").select("token"), "token", "left_semi")
 
@@ -175,7 +187,8 @@ def near_copies(docs: DataFrame, folder: str) -> DataFrame:
     levels = docs.sparkSession.sparkContext.broadcast(shingle_levels(docs))
     signed = _signatures(docs, levels)
     shared = materialize(
-        _shared_prefixes(signed.select("group", "size", F.explode("prefix").alias("token"))), f"{folder}/shared")
+        _shared_prefixes(signed.select("group", "size", F.posexplode("prefix").alias("place", "token")).select(
+            "token", "group", "size", (F.col("size") - F.col("place")).alias("rest"))), f"{folder}/shared")
     signed = materialize(signed.drop("prefix"), f"{folder}/signed")
 
     # Documents with equal sets are one class, named by its smallest id.
@@ -183,7 +196,7 @@ def near_copies(docs: DataFrame, folder: str) -> DataFrame:
     classes = materialize(classes, f"{folder}/classes")
     leaders = classes.groupBy("group").agg(F.min("class").alias("b"), F.count("*").alias("classes"))
     own_group = leaders.where("classes > 1").select("group", F.col("group").alias("leader"))
-    to_leaders = shared.where((F.col("group") != F.col("leader")) & _size_allows("size", "leader_size")).select(
+    to_leaders = shared.where((F.col("group") != F.col("leader")) & _may_link("leader")).select(
         "group", "leader").union(own_group).distinct()
     first = materialize(
         to_leaders.join(classes, "group").join(leaders.select(F.col("group").alias("leader"), "b"), "leader")
@@ -197,23 +210,29 @@ def near_copies(docs: DataFrame, folder: str) -> DataFrame:
 
     # Classes that share a prefix shingle, or a group, and are not connected yet. While
     # there are many such pairs, further leaders connect most of them in few comparisons.
-    runs = shared.select("token", "group").union(own_group.select(F.col("group").alias("token"), "group"))
-    runs = runs.join(classes, "group").select("token", "class", "size")
+    runs = shared.select("token", "group", "rest").union(
+        own_group.select(F.col("group").alias("token"), "group", F.lit(None)))
+    runs = runs.join(classes, "group").select("token", "class", "size", F.coalesce("rest", "size").alias("rest"))
     tested = materialize(_ordered(first), f"{folder}/tested_0")
     for number in range(1, LEADER_ROUNDS + 2):
         placed = materialize(_unconnected(runs, components), f"{folder}/placed_{number}")
-        rows, pairs = placed.groupBy("token", "component").count().groupBy("token").agg(
-            F.sum("count").alias("rows"), (F.sum("count") ** 2 - F.sum(F.col("count") ** 2)).alias("pairs")
-        ).agg(F.sum("rows"), F.sum("pairs") / 2).first()
+        each = placed.groupBy("token", "component").agg(F.count("*").alias("n"), F.count_if("early").alias("early"))
+        rows, pairs = each.groupBy("token").agg(
+            F.sum("n").alias("rows"), (F.sum("n") * F.sum("early") - F.sum(F.col("n") * F.col("early"))).alias("pairs")
+        ).agg(F.sum("rows"), F.sum("pairs")).first()
         if not rows:
             break
         last = number > LEADER_ROUNDS or pairs <= PAIRS_PER_ROW * rows
-        other = placed if last else placed.groupBy("token").agg(
-            F.min_by(F.struct("class", "size", "component"), F.xxhash64("class", F.lit(number))).alias("leader")
-        ).select("token", "leader.*")
-        other = other.select("token", *(F.col(c).alias(f"other_{c}") for c in ("class", "size", "component")))
-        apart = F.col("component") < F.col("other_component") if last else F.col("component") != F.col("other_component")
-        pairs = placed.join(other, "token").where(apart & _size_allows("size", "other_size"))
+        other = placed.where("early")
+        if not last:
+            other = other.groupBy("token").agg(
+                F.min_by(F.struct("class", "size", "rest", "component"), F.xxhash64("class", F.lit(number))).alias("leader")
+            ).select("token", "leader.*")
+        other = other.select("token", *(F.col(c).alias(f"other_{c}") for c in ("class", "size", "rest", "component")))
+        apart = F.col("component") != F.col("other_component")
+        if last:  # two early rows meet twice
+            apart &= ~F.col("early") | (F.col("component") < F.col("other_component"))
+        pairs = placed.join(other, "token").where(apart & _may_link("other"))
         pairs = _ordered(pairs.select(F.col("class").alias("a"), F.col("other_class").alias("b")))
         pairs = materialize(pairs.join(tested, ["a", "b"], "left_anti"), f"{folder}/pairs_{number}")
         links = links.union(materialize(_linked(pairs, texts), f"{folder}/links_{number}"))
