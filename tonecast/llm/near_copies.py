@@ -31,9 +31,11 @@ WORDS = 5
 CELL_BITS = 22
 BLOCKS = 64
 # Unconnected candidates are compared in all their pairs once these are few for the rows
-# they come from, or after this many rounds of comparing with one leader each.
+# they come from, or after this many rounds of comparing with some leaders each. Leaders
+# have few rare shingles, so they are close to the text that a group's copies come from.
 PAIRS_PER_ROW = 4
 LEADER_ROUNDS = 2
+LEADERS = 8
 
 
 def similar(common: np.ndarray | Column, first: np.ndarray | Column, second: np.ndarray | Column):
@@ -105,17 +107,18 @@ def _signatures(docs: DataFrame, levels) -> DataFrame:
 
 
 def _shared_prefixes(tokens: DataFrame) -> DataFrame:
-    """Groups that share a prefix shingle: ``token``, ``group``, ``size``, ``rest`` and the first early group as leader."""
+    """Groups that share a prefix shingle: ``token``, ``group``, ``size``, ``rest`` and the earliest group as leader."""
     columns = ["token", "group", "size", "rest"]
 
     def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = pd.concat([pd.DataFrame({column: [] for column in columns}, dtype=np.int64), *batches])
         rows = rows.drop_duplicates(["token", "group"])
         rows = rows[rows["token"].duplicated(keep=False)]
-        rows = rows.assign(late=~early(rows["rest"], rows["size"])).sort_values(["token", "late", "group"])
+        rows = rows.assign(late=~early(rows["rest"], rows["size"]), place=rows["size"] - rows["rest"])
+        rows = rows.sort_values(["token", "late", "place", "group"])
         first = rows.groupby("token")[["group", "size", "rest", "late"]].transform("first")
         rows = rows.assign(leader=first["group"], leader_size=first["size"], leader_rest=first["rest"])
-        yield rows[~first["late"].astype(bool)].drop(columns="late")
+        yield rows[~first["late"].astype(bool)].drop(columns=["late", "place"])
 
     return tokens.repartition("token").mapInPandas(
         match, "token long, group long, size long, rest long, leader long, leader_size long, leader_rest long")
@@ -225,8 +228,9 @@ def near_copies(docs: DataFrame, folder: str) -> DataFrame:
         last = number > LEADER_ROUNDS or pairs <= PAIRS_PER_ROW * rows
         other = placed.where("early")
         if not last:
-            other = other.groupBy("token").agg(
-                F.min_by(F.struct("class", "size", "rest", "component"), F.xxhash64("class", F.lit(number))).alias("leader")
+            turn = F.xxhash64("class", F.lit(number))
+            other = other.groupBy("token", F.pmod(turn, F.lit(LEADERS))).agg(F.min_by(
+                F.struct("class", "size", "rest", "component"), F.struct(F.col("size") - F.col("rest"), turn)).alias("leader")
             ).select("token", "leader.*")
         other = other.select("token", *(F.col(c).alias(f"other_{c}") for c in ("class", "size", "rest", "component")))
         apart = F.col("component") != F.col("other_component")
