@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonecast.llm.labelled import fit_logistic, labelled_sample
+from tonecast.storage import materialize, run_folder
 
 # Labelled documents that the text model is fitted on, at most.
 LABELLED_ROWS = 20_000
@@ -84,12 +85,18 @@ def _shrunk(groups: DataFrame, wider: Column, name: str) -> DataFrame:
 
 
 def site_records(scored: DataFrame) -> DataFrame:
-    """``host``, ``path``, ``overall``, ``host_quality`` and ``path_quality`` from documents' ``text_quality``."""
-    sums = [F.count("*").alias("n"), F.sum("text_quality").alias("total"),
-            (F.sum(F.col("text_quality") ** 2) - F.sum("text_quality") ** 2 / F.count("*")).alias("within")]
-    paths = scored.groupBy("host", "path").agg(*sums)
-    hosts = scored.groupBy("host").agg(*sums)
-    overall = scored.agg(F.avg("text_quality")).first()[0]
+    """``host``, ``path``, ``overall``, ``host_quality`` and ``path_quality`` from documents' ``text_quality``.
+
+    The sums per path are written once, so that texts are not rated again for each mean.
+    """
+    sums = scored.groupBy("host", "path").agg(
+        F.count("*").alias("n"), F.sum("text_quality").alias("total"), F.sum(F.col("text_quality") ** 2).alias("squares"))
+    sums = materialize(sums, run_folder(scored.sparkSession, "site_records"))
+    within = (F.col("squares") - F.col("total") ** 2 / F.col("n")).alias("within")
+    paths = sums.select("host", "path", "n", "total", within)
+    hosts = sums.groupBy("host").agg(*[F.sum(c).alias(c) for c in ("n", "total", "squares")]).select(
+        "host", "n", "total", within)
+    overall = sums.agg(F.sum("total") / F.sum("n")).first()[0]
     hosts = _shrunk(hosts, F.lit(overall if overall is not None else 0.5), "host_quality").select("host", "host_quality")
     return _shrunk(paths.join(hosts, "host"), F.col("host_quality"), "path_quality").select(
         "host", "path", F.lit(overall).alias("overall"), "host_quality", "path_quality")
