@@ -42,3 +42,12 @@ def test_no_review_text_is_shuffled(spark, sf0001):
         text = plan.toString()
         shuffled = text[:text.rindex("Exchange hashpartitioning(review_id")]
         assert "review#" not in shuffled, job.__name__
+
+
+def test_terms_are_counted_without_a_shuffle(spark):
+    tokens = spark.createDataFrame(
+        [(1, ["b", "a", "b"]), (2, []), (3, None), (4, ["c"] * 3)], "review_id long, tokens array<string>")
+    counts = terms.doc_term_counts(tokens)
+    assert "Exchange" not in plan_of(counts)
+    assert "Exchange" not in plan_of(terms.doc_bucket_counts(tokens))
+    assert {tuple(row) for row in counts.collect()} == {(1, "a", 1), (1, "b", 2), (4, "c", 3)}

@@ -39,13 +39,26 @@ def corpus_tokens_table(
     )
 
 
+def _counts_within_rows(rows: DataFrame, name: str) -> DataFrame:
+    """``(review_id, name, tf)`` from rows of ``review_id`` and an array ``items``, without a shuffle.
+
+    Equal items stand together once sorted, so a count is the distance between the
+    places where runs of them start.
+    """
+    ordered = rows.select("review_id", F.sort_array("items").alias("items"))
+    new_run = lambda item, place: F.when((place == 0) | (item != F.get("items", place - 1)), place)
+    runs = ordered.select("review_id", "items", F.array_compact(F.transform("items", new_run)).alias("starts"))
+    counted = F.transform("starts", lambda start, run: F.struct(
+        F.get("items", start).alias(name),
+        (F.coalesce(F.get("starts", run + 1), F.size("items")) - start).cast("long").alias("tf")))
+    # The outer form: a plain one would add an inferred size filter that evaluates
+    # the items, and any UDF in them, a second time.
+    return runs.select("review_id", F.inline_outer(counted)).where(F.col("tf").isNotNull())
+
+
 def doc_term_counts(tokens: DataFrame) -> DataFrame:
-    """``(review_id, term, tf)``: occurrences of each term in each review."""
-    return (
-        tokens.select("review_id", F.explode("tokens").alias("term"))
-        .groupBy("review_id", "term")
-        .agg(F.count(F.lit(1)).alias("tf"))
-    )
+    """``(review_id, term, tf)``: occurrences of each term in each review; ``tokens`` has one row per review."""
+    return _counts_within_rows(tokens.select("review_id", F.col("tokens").alias("items")), "term")
 
 
 def term_statistics(counts: DataFrame) -> DataFrame:
@@ -89,15 +102,9 @@ def tfidf(counts: DataFrame, idf: DataFrame) -> DataFrame:
 
 
 def doc_bucket_counts(tokens: DataFrame, num_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """``(review_id, bucket, tf)``: tokens per hash bucket, collisions summed."""
-    # explode_outer: a plain explode would add an inferred size filter that
-    # evaluates the bucketing UDF a second time.
-    return (
-        tokens.select("review_id", F.explode_outer(bucket_tokens(F.col("tokens"), num_buckets)).alias("bucket"))
-        .where(F.col("bucket").isNotNull())
-        .groupBy("review_id", "bucket")
-        .agg(F.count(F.lit(1)).alias("tf"))
-    )
+    """``(review_id, bucket, tf)``: tokens per hash bucket, collisions summed; one row of ``tokens`` per review."""
+    return _counts_within_rows(
+        tokens.select("review_id", bucket_tokens(F.col("tokens"), num_buckets).alias("items")), "bucket")
 
 
 def hashed_tfidf(bucket_counts: DataFrame, num_docs: int) -> DataFrame:

@@ -40,7 +40,8 @@ def embed_with_vectors(tokens: DataFrame, vectors: DataFrame, dim: int) -> DataF
     The embedding sums the vectors of known tokens, repeats counted, and
     divides by the number of all tokens; it is ``dim`` zeros when nothing is
     known. Tokens are counted per review first, so each (review, term) pair
-    is joined to the vector table once.
+    is joined to the vector table once, and each place of the vectors is a sum
+    of its own, so that reviews combine before the shuffle.
     """
     counts = (
         tokens.select("review_id", F.explode_outer("tokens").alias("term"))
@@ -49,18 +50,15 @@ def embed_with_vectors(tokens: DataFrame, vectors: DataFrame, dim: int) -> DataF
     )
     vecs = vectors.select("term", F.col("vector").alias("_vec"))
     joined = join_lookup(counts, vecs, ["term"], how="left", spread_by=["review_id"])
-    scaled = F.when(F.col("_vec").isNotNull(), F.transform("_vec", lambda x: x.cast("double") * F.col("tf")))
+    sums = [f"_sum_{place}" for place in range(dim)]
     per_review = joined.groupBy("review_id").agg(
         F.sum("tf").cast("int").alias("tokens"),
         F.coalesce(F.sum(F.when(F.col("_vec").isNotNull(), F.col("tf"))), F.lit(0)).cast("int").alias("known_tokens"),
-        F.collect_list(scaled).alias("_parts"),
+        *[F.sum(F.get("_vec", F.lit(place)).cast("double") * F.col("tf")).alias(name) for place, name in enumerate(sums)],
     )
-    zeros = F.array_repeat(F.lit(0.0), dim)
-    summed = F.aggregate("_parts", zeros, lambda acc, v: F.zip_with(acc, v, lambda x, y: x + y))
     embedding = F.when(
-        (F.col("known_tokens") > 0) & (F.col("tokens") > 0),
-        F.transform(summed, lambda x: x / F.col("tokens")),
-    ).otherwise(zeros)
+        F.col("known_tokens") > 0, F.array(*[F.col(name) / F.col("tokens") for name in sums])
+    ).otherwise(F.array_repeat(F.lit(0.0), dim))
     return per_review.select("review_id", "tokens", "known_tokens", embedding.alias("embedding"))
 
 
