@@ -54,6 +54,21 @@ def test_rerunning_an_upsert_batch_changes_nothing(spark, tmp_path):
     assert {r.review_id: r.sentiment for r in first} == {1: "negative", 2: "negative"}
 
 
+def test_a_second_delivery_of_a_day_adds_to_the_first(spark, tmp_path):
+    t0 = dt.datetime(2024, 5, 1)
+    at = lambda hour: t0 + dt.timedelta(hours=hour)
+    first = [(1, 1, "a", "positive", "en", t0, at(1)), (2, 1, "b", "negative", "en", t0, at(1))]
+    second = [(2, 1, "b!", "positive", "en", t0, at(5)), (3, 1, "c", "negative", "en", t0, at(5)),
+              (1, 1, "older", "negative", "en", t0, at(0))]
+    target = str(tmp_path / "target")
+    for delivery in (first, second, first):
+        rows = spark.createDataFrame(delivery, tables.REVIEWS_SCHEMA)
+        upsert_batches(rows.withColumn("batch_day", F.to_date("ingested_at")), target, "batch_day")
+    assert {r.review_id: r.review for r in current_table(spark, target, tables.REVIEW_COLUMNS).collect()} == {
+        1: "a", 2: "b!", 3: "c"}
+    assert spark.read.parquet(target).count() == 3
+
+
 def test_revision_pairs_for_a_review_with_many_versions(spark, tmp_path):
     from tonecast.plans import profiles
 

@@ -4,9 +4,9 @@ Repeat uploads are found from a digest of each body, on a narrow projection,
 so whole files are never shuffled to compare them.
 
 Upserts use a keyed, batch-partitioned target (merge on read): every batch
-lands in its own partition, written with dynamic partition overwrite, so
-re-running a batch replaces exactly its own rows and changes nothing; the
-current table is the latest row per key over all batches, and compaction
+lands in its own partition and is merged there with what the partition holds,
+so a batch may arrive in several deliveries and a repeated one changes nothing;
+the current table is the latest row per key over all batches, and compaction
 writes that table out. Spark has no transactional table format on its
 default classpath, so this is the idempotent merge available with plain
 Parquet.
@@ -14,8 +14,6 @@ Parquet.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,14 +53,13 @@ def parsed_uploads(feeds: DataFrame, folder: str) -> DataFrame:
     return join_lookup(parsed, repeats, ["file_id"])
 
 
-def ingest_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_uploads(feeds: DataFrame, folder: str) -> DataFrame:
     """Good records of non-repeat uploads as labelled review rows.
 
-    Writes three tables: the good records, a quarantine of bad records with
-    their raw text, and the skipped repeat uploads.
+    Writes three tables under ``folder``: the good records (``reviews``), the bad
+    ones with their raw text (``quarantine``), and the ``skipped_repeats``.
     """
-    folder = run_folder(spark, "ingest_feed_files")
-    uploads = materialize(parsed_uploads(tables.feed_files(spark, data_dir), folder), f"{folder}/parsed")
+    uploads = materialize(parsed_uploads(feeds, folder), f"{folder}/parsed")
     write_table(uploads.where("is_repeat").select("file_id", "file_name"), f"{folder}/skipped_repeats")
     records = uploads.where(~F.col("is_repeat")).select("file_id", F.explode("records").alias("r")).select(
         "file_id", "r.*"
@@ -75,6 +72,11 @@ def ingest_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(good, f"{folder}/reviews")
 
 
+def ingest_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled reviews from the raw uploads; see :func:`ingest_uploads`."""
+    return ingest_uploads(tables.feed_files(spark, data_dir), run_folder(spark, "ingest_feed_files"))
+
+
 def feed_file_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per upload: repeat flag and counts of parsed, good and bad records."""
     uploads = parsed_uploads(tables.feed_files(spark, data_dir), run_folder(spark, "feed_file_validation_report"))
@@ -89,26 +91,25 @@ def feed_file_validation_report(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-ROWS_PER_BATCH_FILE = 2_000_000
-
-
 def upsert_batches(batches: DataFrame, target: str, batch_col: str, key: str = "review_id",
-                   order: str = "ingested_at", rows_per_file: int = ROWS_PER_BATCH_FILE) -> None:
+                   order: str = "ingested_at") -> None:
     """Merge batches into the batch-partitioned target at ``target``.
 
-    Each batch keeps its latest row per key and replaces its own partition;
-    other batches' partitions are left alone, so a re-run is a no-op. Rows
-    are spread over (batch, key hash) groups sized to ``rows_per_file``, so a
-    batch is written as a few large files rather than one file per task.
+    Each batch keeps its latest row per key, counting the rows that earlier
+    deliveries of the same batch have stored; other batches' partitions are left
+    alone. Spark sizes the files by bytes and splits a batch that is larger than
+    the others.
     """
-    rows = batches.count()
-    n_batches = max(1, batches.select(batch_col).distinct().count())
-    spread = max(1, math.ceil(rows / n_batches / rows_per_file))
-    parallelism = batches.sparkSession.sparkContext.defaultParallelism
-    partitions = max(1, min(n_batches * spread, 4 * parallelism))
-    per_batch = current_versions(batches, key=[batch_col, key], order=order)
-    laid_out = per_batch.repartition(partitions, batch_col, F.pmod(F.xxhash64(key), F.lit(spread)))
-    (laid_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    spark = batches.sparkSession
+    # An empty first write, so that the target can always be read.
+    spark.createDataFrame([], batches.schema).write.mode("ignore").partitionBy(batch_col).parquet(target)
+    stored = spark.read.schema(batches.schema).parquet(target)
+    merged = batches
+    if not stored.isEmpty():
+        arrived = [row[0] for row in batches.select(batch_col).distinct().collect()]
+        merged = batches.unionByName(stored.where(F.col(batch_col).isin(arrived)))
+    (current_versions(merged, key=[batch_col, key], order=order).hint("rebalance", batch_col)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(batch_col).parquet(target))
 
 

@@ -1,7 +1,7 @@
 """Parsing raw delimited uploads of labelled reviews.
 
 Each upload is one row holding the whole file. The parser is a small
-per-file state machine run in an Arrow-batched pandas UDF; Spark spreads
+per-file function run in an Arrow-batched pandas UDF; Spark spreads
 the uploads over tasks and explodes the parsed records into rows.
 
 Dialect: an optional leading byte-order mark; ',' separates fields in 'csv'
@@ -19,6 +19,8 @@ and its label, trimmed and lower-cased, is 'positive' or 'negative'.
 
 from __future__ import annotations
 
+import re
+
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,56 +41,31 @@ RECORD_TYPE = T.ArrayType(
 )
 
 
+# A quoted field up to its closing quote; doubled quotes belong to the field.
+_QUOTED = re.compile(r'"([^"]*(?:""[^"]*)*)"(?!")')
+# Where a field ends: at the separator or at the end of its line.
+_FIELD_END = {sep: re.compile(f"{sep}|\r?\n") for sep in (",", "\t")}
+
+
 def split_records(body: str, sep: str):
     """Yield ``(raw, fields, closed)`` per record; ``closed`` is False when a
     quote never closes (that record runs to the end of the body)."""
-    n = len(body)
-    i = 0
-    while i < n:
-        start = i
-        fields: list[str] = []
-        field: list[str] = []
-        at_field_start = True
-        in_quotes = False
-        while i < n:
-            ch = body[i]
-            if in_quotes:
-                if ch == '"':
-                    if i + 1 < n and body[i + 1] == '"':
-                        field.append('"')
-                        i += 2
-                        continue
-                    in_quotes = False
-                    i += 1
-                    continue
-                field.append(ch)
-                i += 1
-                continue
-            if ch == '"' and at_field_start:
-                in_quotes = True
-                at_field_start = False
-                i += 1
-                continue
-            if ch == sep:
-                fields.append("".join(field))
-                field = []
-                at_field_start = True
-                i += 1
-                continue
-            if ch == "\n" or (ch == "\r" and i + 1 < n and body[i + 1] == "\n"):
-                break
-            field.append(ch)
-            at_field_start = False
-            i += 1
-        if in_quotes:
-            yield body[start:], None, False
-            return
-        end = i
-        if i < n:
-            i += 2 if body[i] == "\r" else 1
-        raw = body[start:end]
-        fields.append("".join(field))
-        yield raw, fields, True
+    place = 0
+    while place < len(body):
+        start, fields, mark = place, [], sep
+        while mark == sep:
+            value = ""
+            if body.startswith('"', place):
+                quoted = _QUOTED.match(body, place)
+                if quoted is None:
+                    yield body[start:], None, False
+                    return
+                value, place = quoted[1].replace('""', '"'), quoted.end()
+            end = _FIELD_END[sep].search(body, place)
+            stop, mark, after = (end.start(), end[0], end.end()) if end else (len(body), "", len(body))
+            fields.append(value + body[place:stop])
+            place = after
+        yield body[start:stop], fields, True
 
 
 def _blank(text: str) -> bool:

@@ -21,6 +21,7 @@ FEED_FILES_SCHEMA = (
 SCORE_REQUESTS_SCHEMA = (
     "request_id BIGINT, text STRING, lang_hint STRING, received_at TIMESTAMP_NTZ"
 )
+REQUEST_LABELS_SCHEMA = "request_id BIGINT, sentiment STRING, labelled_at TIMESTAMP_NTZ"
 TERM_VECTORS_SCHEMA = "term STRING, vector ARRAY<FLOAT>"
 STOP_TERMS_SCHEMA = "term STRING, list_name STRING"
 
@@ -28,6 +29,7 @@ SCHEMAS = {
     "reviews": REVIEWS_SCHEMA,
     "feed_files": FEED_FILES_SCHEMA,
     "score_requests": SCORE_REQUESTS_SCHEMA,
+    "request_labels": REQUEST_LABELS_SCHEMA,
     "term_vectors": TERM_VECTORS_SCHEMA,
     "stop_terms": STOP_TERMS_SCHEMA,
 }
@@ -61,6 +63,10 @@ def score_requests(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "score_requests")
 
 
+def request_labels(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "request_labels")
+
+
 def term_vectors(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "term_vectors")
 

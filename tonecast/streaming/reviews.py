@@ -9,27 +9,14 @@ a replayed batch (same id, same rows) rewrites exactly its own output.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tonecast.operators.versions import normalized_sentiment, quarantine_reason
+from tonecast.operators.versions import current_versions, normalized_sentiment, quarantine_reason
 from tonecast.plans.ingest import current_table, upsert_batches
 from tonecast.sources import tables
-
-
-# State kept per review grows with the number of reviews, so stateful jobs
-# keep it in RocksDB on local disk (with changelog checkpoints) rather than in
-# executor memory. A restarted query reuses the provider its checkpoint names.
-ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def use_rocksdb_state(spark: SparkSession) -> None:
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
+from tonecast.storage import materialize, write_table
 
 
 def review_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -54,7 +41,7 @@ def start_review_upserts(
     start it again to pick up files landed since.
     """
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        # The upsert reads the micro-batch more than once (sizing, then merge).
+        # The upsert reads the micro-batch twice (its batch number, then the merge).
         rows = batch.withColumn("batch_id", F.lit(batch_id)).persist()
         try:
             upsert_batches(rows, target, "batch_id")
@@ -83,63 +70,24 @@ def compact_reviews(spark: SparkSession, target: str, output: str) -> DataFrame:
     return spark.read.parquet(output)
 
 
-# Per-review state of the daily counts: the current version's ingestion time
-# (microseconds), its posting day and its valid label (null when invalid).
-_STATE_SCHEMA = "ingested_us long, day string, sentiment string"
-_DELTA_SCHEMA = "day string, sentiment string, delta long"
-
-
-def _track_current_version(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    # The group's rows arrive in Arrow chunks; only the latest row seen so far
-    # is kept, so memory stays constant however many rows a review has.
-    latest = None
-    for chunk in batches:
-        if len(chunk):
-            candidate = chunk.loc[chunk["ingested_us"].idxmax()]
-            if latest is None or candidate["ingested_us"] > latest["ingested_us"]:
-                latest = candidate
-    if latest is None:
-        return
-    deltas = []
-    if state.exists:
-        old_us, old_day, old_sentiment = state.get
-        if int(latest["ingested_us"]) <= old_us:
-            return
-        if old_sentiment is not None:
-            deltas.append((old_day, old_sentiment, -1))
-    new_sentiment = latest["sentiment"] if isinstance(latest["sentiment"], str) else None
-    if new_sentiment is not None:
-        deltas.append((latest["day"], new_sentiment, 1))
-    state.update((int(latest["ingested_us"]), latest["day"], new_sentiment))
-    if deltas:
-        yield pd.DataFrame(deltas, columns=["day", "sentiment", "delta"])
-
-
-def daily_count_deltas(reviews: DataFrame) -> DataFrame:
-    """Count changes per (posting day, sentiment) as review versions arrive.
-
-    Keeps, per review, the version with the latest ingestion time; a newer
-    version retracts the old one's count and adds its own, so revisions move
-    a review between labels and copies or stale versions change nothing.
-    """
-    valid_label = F.when(quarantine_reason().isNull(), normalized_sentiment("sentiment"))
-    keyed = reviews.select(
-        "review_id",
-        F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', ingested_at)").alias("ingested_us"),
-        F.date_format("posted_at", "yyyy-MM-dd").alias("day"),
-        valid_label.alias("sentiment"),
+def _count_changes(moved: DataFrame) -> DataFrame:
+    """``(day, sentiment, delta)`` of reviews that moved from an old day and label to a new one."""
+    steps = F.array(
+        F.struct("day", "sentiment", F.lit(1).alias("delta")),
+        F.struct(F.col("old_day").alias("day"), F.col("old_sentiment").alias("sentiment"), F.lit(-1).alias("delta")),
     )
-    return keyed.groupBy("review_id").applyInPandasWithState(
-        _track_current_version,
-        outputStructType=_DELTA_SCHEMA,
-        stateStructType=_STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    return (
+        moved.select(F.inline(steps)).where(F.col("sentiment").isNotNull())
+        .groupBy("day", "sentiment").agg(F.sum("delta").alias("delta"))
     )
 
 
+_VERSIONS_SCHEMA = (
+    "review_id long, ingested_at timestamp_ntz, day date, sentiment string, old_day date, old_sentiment string, "
+    "batch_id long"
+)
+
+
 def start_daily_counts(
     spark: SparkSession,
     source: str,
@@ -149,20 +97,37 @@ def start_daily_counts(
 ) -> StreamingQuery:
     """Maintain per-day, per-sentiment counts of current valid reviews.
 
-    Each micro-batch's count changes are summed and written to their own
-    partition of ``target``; :func:`daily_counts` adds them up.
+    Each micro-batch is reduced to the latest version of every review, without its
+    text, and compared with the versions that earlier batches stored. A newer version
+    takes back the old one's count and adds its own, so revisions move a review between
+    labels, and copies or stale versions change nothing. Versions and count changes
+    are written to folders of the batch's own, which a repeated batch replaces;
+    :func:`daily_counts` adds the changes up.
     """
-    def write(batch: DataFrame, batch_id: int) -> None:
+    versions, changes = f"{target}/versions", f"{target}/changes"
+    # An empty first folder, so that the stored versions can always be read.
+    first = spark.createDataFrame([], _VERSIONS_SCHEMA).drop("batch_id")
+    first.write.mode("ignore").parquet(f"{versions}/batch_id=-1")
+    valid_label = F.when(quarantine_reason().isNull(), normalized_sentiment("sentiment"))
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        arrived = current_versions(batch.select(
+            "review_id", "ingested_at", F.to_date("posted_at").alias("day"), valid_label.alias("sentiment")))
+        stored = session.read.schema(_VERSIONS_SCHEMA).parquet(versions).where(F.col("batch_id") < batch_id)
+        known = current_versions(
+            stored.select("review_id", "ingested_at", "day", "sentiment")
+            .join(arrived.select("review_id"), "review_id", "left_semi")
+        ).toDF("review_id", "old_ingested_at", "old_day", "old_sentiment")
+        moved = arrived.join(known, "review_id", "left").where(
+            F.col("old_ingested_at").isNull() | (F.col("ingested_at") > F.col("old_ingested_at")))
+        written = materialize(moved.drop("old_ingested_at"), f"{versions}/batch_id={batch_id}")
         # At most two rows per posting day: one small file per micro-batch.
-        summed = batch.groupBy("day", "sentiment").agg(F.sum("delta").alias("delta")).coalesce(1)
-        (summed.withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(target))
+        write_table(_count_changes(written).coalesce(1), f"{changes}/batch_id={batch_id}")
 
-    use_rocksdb_state(spark)
     return (
-        daily_count_deltas(review_stream(spark, source, max_files_per_trigger))
-        .writeStream.foreachBatch(write)
+        review_stream(spark, source, max_files_per_trigger)
+        .writeStream.foreachBatch(count)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -171,11 +136,10 @@ def start_daily_counts(
 
 def daily_counts(spark: SparkSession, target: str) -> DataFrame:
     """``(day, sentiment, reviews)`` from the accumulated count changes."""
-    deltas = spark.read.parquet(target)
+    deltas = spark.read.schema("day date, sentiment string, delta long").parquet(f"{target}/changes")
     return (
         deltas.groupBy("day", "sentiment")
         .agg(F.sum("delta").alias("reviews"))
         .where(F.col("reviews") > 0)
-        .select(F.to_date("day").alias("day"), "sentiment", "reviews")
     )
 
