@@ -181,3 +181,67 @@ def test_every_candidate_is_fitted(spark):
 
     tuning.cross_validate(make, tuning.expand_grid(tuning.LOGISTIC_GRID), df)
     assert len(set(made)) == 27 and len(made) == 27 * 5
+
+
+def test_every_feature_mode_is_paired_with_every_family(spark, fixture_dir, monkeypatch):
+    quick = (("logistic_regression", lambda: sentiment.logistic_regression(max_iter=5)),
+             ("decision_tree", lambda: sentiment.decision_tree(max_depth=2)))
+    monkeypatch.setattr(sentiment, "COMPARED_MODELS", quick)
+    rows = tuning.select_features_and_model(spark, fixture_dir).collect()
+    assert {(r.feature_mode, r.model) for r in rows} == {(m, n) for m in sentiment.MODES for n, _ in quick}
+    best = [r for r in rows if r.is_best]
+    assert len(best) == 1 and best[0].mean_cv_accuracy == max(r.mean_cv_accuracy for r in rows)
+    assert all(0 <= r.test_accuracy <= 1 for r in rows)
+
+
+def test_backtest_learns_only_from_what_was_known(spark, fixture_dir, tmp_path):
+    # Made up: 40 reviews of 2022 and 20 of 2023. One of 2022 arrived in 2023, and one was
+    # revised then to a blank text, so it counts for training but not as a current review.
+    folder = str(tmp_path / "years")
+    reviews = spark.read.parquet(tables.table_path(fixture_dir, "reviews")).collect()
+    rows = []
+    for i, r in enumerate(reviews):
+        posted = dt.datetime(2022 if i < 40 else 2023, 6, 1)
+        rows.append((*r[:5], posted, posted if i else dt.datetime(2023, 2, 1)))
+    rows.append((reviews[1].review_id, 77, " ", "positive", "en", dt.datetime(2022, 6, 1), dt.datetime(2023, 3, 1)))
+    spark.createDataFrame(rows, tables.REVIEWS_SCHEMA).write.parquet(tables.table_path(folder, "reviews"))
+    spark.read.parquet(tables.table_path(fixture_dir, "stop_terms")).write.parquet(
+        tables.table_path(folder, "stop_terms"))
+    result = [tuple(r) for r in sentiment.backtest_sentiment_by_year(spark, folder).collect()]
+    assert [row[:3] for row in result] == [(2023, 39, 20)]
+
+
+def test_requests_are_judged_by_their_latest_label(spark):
+    at = lambda hour: dt.datetime(2024, 5, 1, hour)
+    scored = spark.createDataFrame([(i, 1.0, "positive") for i in range(1, 7)],
+                                   "request_id long, prediction double, predicted_sentiment string")
+    requests = spark.createDataFrame(
+        [(1, "a", "en", at(1)), (1, "a", "en", at(1)), (2, "b", None, at(1)), (3, "c", None, at(1)),
+         (4, "d", "fr", at(1)), (5, "e", "en", at(1)), (6, "f", "en", at(1))], tables.SCORE_REQUESTS_SCHEMA)
+    labels = spark.createDataFrame(
+        [(1, "negative", at(2)), (1, "positive\t", at(3)), (1, "positive\t", at(3)), (2, "NEGATIVE", at(2)),
+         (3, " Positive", at(2)), (4, "positive", at(2)), (4, "unclear", at(3)), (5, None, at(4)),
+         (99, "positive", at(2))], tables.REQUEST_LABELS_SCHEMA)
+    rows = {tuple(r) for r in sentiment.accuracy_by_language(scored, requests, labels).collect()}
+    assert rows == {("en", 1, 1, 1, 1.0), (None, 2, 1, 1, 0.5)}
+
+
+def test_uploads_train_a_model_without_cleaning(spark, tmp_path):
+    folder = str(tmp_path / "uploads")
+    # Made-up uploads: the second repeats the first, and one record has an unknown label.
+    lines = [f"{'GREAT fun' if i % 2 else 'awful, dull'!r} {i},{'positive' if i % 2 else 'negative'}"
+             .replace("awful, dull", "awful dull") for i in range(60)]
+    body = "\n".join(["review,sentiment", *lines, "odd,neutral"])
+    at = dt.datetime(2024, 5, 1)
+    feeds = [(1, "a.csv", "csv", at, body), (2, "a.csv", "csv", at + dt.timedelta(days=1), body)]
+    spark.createDataFrame(feeds, tables.FEED_FILES_SCHEMA).write.parquet(tables.table_path(folder, "feed_files"))
+    rows = sentiment.train_score_uploads(spark, folder).collect()
+    assert 5 <= len(rows) <= 35
+    assert {r.file_id for r in rows} == {1} and len({r.record_no for r in rows}) == len(rows)
+    assert all(r.label == float(r.record_no % 2 == 0) for r in rows)
+
+
+def test_uncleaned_tokens_keep_punctuation_and_lose_markup(spark):
+    cleaner = sentiment.ReviewCleaner(cleaning=False, markupWords=["amp"])
+    texts = spark.createDataFrame([("The <b>Film</b> AMP  it's",), (None,)], "review string")
+    assert [r.tokens for r in cleaner.transform(texts).collect()] == [["the", "<b>film</b>", "", "it's"], [""]]

@@ -158,3 +158,33 @@ def test_approximate_length_quantiles(spark, sf001, corpus):
         rank_hi = np.searchsorted(lengths, r.chars, side="right")
         target = r.q * n
         assert rank_lo - 0.01 * n <= target <= rank_hi + 0.01 * n
+
+
+def test_distinctive_terms_count_rarity_in_movies_per_language(spark, tmp_path):
+    from tonecast.plans.terms import distinctive_terms
+
+    tokens = spark.createDataFrame(
+        [(1, "en", ["film", "robot", "robot"]), (1, "en", ["film"]), (2, "en", ["film", "love"]), (3, "en", []),
+         (1, None, ["film"]), (2, None, ["robot"])],
+        "movie_id long, lang string, tokens array<string>")
+    got = {(r.movie_id, r.lang, r["rank"]): (r.term, r.tf, r.tfidf)
+           for r in distinctive_terms(tokens, str(tmp_path), k=2).collect()}
+    assert got == {
+        (1, "en", 1): ("robot", 2, round(2 * math.log(4 / 2), 6)),
+        (1, "en", 2): ("film", 2, round(2 * math.log(4 / 3), 6)),
+        (2, "en", 1): ("love", 1, round(math.log(4 / 2), 6)),
+        (2, "en", 2): ("film", 1, round(math.log(4 / 3), 6)),
+        (1, None, 1): ("film", 1, round(math.log(3 / 2), 6)),
+        (2, None, 1): ("robot", 1, round(math.log(3 / 2), 6)),
+    }
+
+
+def test_unknown_share_by_month(spark):
+    from tonecast.plans.terms import unknown_share_by_month
+
+    requests = spark.createDataFrame(
+        [("2024-01", ["film", "new", "new"]), ("2024-01", []), ("2024-02", []), ("2024-03", ["film"])],
+        "month string, tokens array<string>")
+    known = spark.createDataFrame([("film",)], "term string")
+    rows = {tuple(r) for r in unknown_share_by_month(requests, known).collect()}
+    assert rows == {("2024-01", 2, 1, 3, 2, 2 / 3), ("2024-02", 1, 1, 0, 0, None), ("2024-03", 1, 0, 1, 0, 0.0)}

@@ -15,7 +15,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonecast.functions.text import clean_text, corpus_tokens
+from tonecast.functions.text import clean_text, corpus_tokens, drop_listed_tokens, tokenize_whitespace
 
 
 class ReviewCleaner(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
@@ -24,7 +24,9 @@ class ReviewCleaner(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadabl
     Applies the full cleaning chain (lower case, valid Unicode, tags,
     punctuation, white space, digits, stop words, short words and, unless
     switched off, Porter stemming), then splits the result at spaces and
-    drops markup terms. Null text counts as empty text.
+    drops markup terms. With ``cleaning`` off, the unchanged text is only
+    lower-cased and split at white space, and markup terms dropped. Null text
+    counts as empty text.
     """
 
     stopWords = Param(Params._dummy(), "stopWords", "words removed while cleaning",
@@ -35,19 +37,24 @@ class ReviewCleaner(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadabl
                       typeConverter=TypeConverters.toInt)
     stem = Param(Params._dummy(), "stem", "whether to Porter-stem words",
                  typeConverter=TypeConverters.toBoolean)
+    cleaning = Param(Params._dummy(), "cleaning", "whether to clean the text before splitting it",
+                     typeConverter=TypeConverters.toBoolean)
 
     @keyword_only
     def __init__(self, *, inputCol="review", outputCol="tokens", stopWords=None,
-                 markupWords=None, minLength=3, stem=True):
+                 markupWords=None, minLength=3, stem=True, cleaning=True):
         super().__init__()
         self._setDefault(inputCol="review", outputCol="tokens", stopWords=[], markupWords=[],
-                         minLength=3, stem=True)
+                         minLength=3, stem=True, cleaning=True)
         self._set(**self._input_kwargs)
 
     def tokens(self, text: Column) -> Column:
         """The transformer's output expression for a text column."""
+        text = F.coalesce(text, F.lit(""))
+        if not self.getOrDefault(self.cleaning):
+            return drop_listed_tokens(tokenize_whitespace(text), self.getOrDefault(self.markupWords))
         cleaned = clean_text(
-            F.coalesce(text, F.lit("")),
+            text,
             self.getOrDefault(self.stopWords),
             self.getOrDefault(self.minLength),
             self.getOrDefault(self.stem),

@@ -105,11 +105,6 @@ def filter_markup_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def passthrough_text(df: DataFrame, column: str = "review", output: str = "clean_text") -> DataFrame:
-    """Copy raw text to the cleaned-text column, for runs with cleaning off."""
-    return df.withColumn(output, F.col(column))
-
-
 def apply_text_functions(
     df: DataFrame,
     column: str,

@@ -47,6 +47,7 @@ from tonecast.operators.versions import (
     with_validation,
 )
 from tonecast.plans.common import stop_lists
+from tonecast.plans.ingest import ingest_uploads
 from tonecast.plans.profiles import label_profile, reports_from_label_profile
 from tonecast.plans.vectors import WORD2VEC_PARTITIONS, word2vec
 from tonecast.sources import tables
@@ -107,9 +108,10 @@ def boosted_trees(max_iter: int = 20, step_size: float = 0.1, max_depth: int = 5
 
 @dataclass
 class PreparedRun:
-    """The cleaned, split corpus of one job."""
+    """The cleaned, split texts of one job; ``keys`` identify a text."""
 
     folder: str
+    keys: tuple[str, ...]
     cleaner: ReviewCleaner
     prepared: DataFrame
 
@@ -124,15 +126,14 @@ class PreparedRun:
 
 @dataclass
 class FeaturesRun(PreparedRun):
-    """A prepared corpus and the features fitted on its training rows."""
+    """Prepared texts and the features fitted on the training ones."""
 
-    mode: str
     features_model: PipelineModel
 
     def features(self) -> DataFrame:
         """Features of every prepared row, written for reuse by many fits."""
         return materialize(
-            self.features_model.transform(self.prepared).select("review_id", "label", "split", "features"),
+            self.features_model.transform(self.prepared).select(*self.keys, "label", "split", "features"),
             f"{self.folder}/features")
 
 
@@ -152,27 +153,28 @@ def cleaner_for(spark: SparkSession, data_dir: str) -> ReviewCleaner:
                          markupWords=lists.markup, minLength=3, stem=True)
 
 
-def prepare(spark: SparkSession, data_dir: str, folder: str, cleaner: ReviewCleaner,
-            train_fraction: float = 0.7) -> DataFrame:
-    """Write the input reports and the prepared corpus; return the latter.
-
-    The prepared table holds every current valid review once:
-    ``(review_id, label, split, tokens)``.
-    """
-    raw = tables.reviews(spark, data_dir)
-    # One scan of the input serves both reports.
-    profile = materialize(label_profile(raw, "sentiment"), f"{folder}/input_profile")
-    nulls, classes = reports_from_label_profile(profile, "sentiment", raw.columns)
+def write_input_reports(texts: DataFrame, folder: str) -> None:
+    """Write null counts per column and rows per stored label, both from one scan."""
+    profile = materialize(label_profile(texts, "sentiment"), f"{folder}/input_profile")
+    nulls, classes = reports_from_label_profile(profile, "sentiment", texts.columns)
     write_table(nulls, f"{folder}/input_null_counts")
     write_table(classes, f"{folder}/input_class_counts")
-    checked = with_validation(
-        current_versions(raw.select("review_id", "ingested_at", "review", "sentiment"))
-    )
-    staged = checked.select(
-        "review_id",
+
+
+def prepare_texts(texts: DataFrame, cleaner: ReviewCleaner, folder: str, keys: tuple[str, ...] = ("review_id",),
+                  train_fraction: float = 0.7) -> PreparedRun:
+    """Validate, split and tokenize any labelled texts.
+
+    ``texts`` has one row per ``keys``, with a ``review`` and its ``sentiment``. Unusable
+    rows are counted by reason and dropped. The rest are written once as
+    ``(*keys, label, split, tokens)``; the split is a function of the keys alone.
+    """
+    split_key = F.col(keys[0]) if len(keys) == 1 else F.struct(*keys)
+    staged = with_validation(texts).select(
+        *keys,
         "reason",
         label_of(normalized_sentiment("sentiment")).alias("label"),
-        split_column("review_id", SPLIT_SEED, train_fraction).alias("split"),
+        split_column(split_key, SPLIT_SEED, train_fraction).alias("split"),
         cleaner.tokens(F.col("review")).alias("tokens"),
     )
     # Spark sizes the written partitions by bytes; the fits read them as they are.
@@ -181,7 +183,7 @@ def prepare(spark: SparkSession, data_dir: str, folder: str, cleaner: ReviewClea
         staged.where(F.col("reason").isNotNull()).groupBy("reason").agg(F.count(F.lit(1)).alias("rows")),
         f"{folder}/dropped_invalid",
     )
-    return staged.where(F.col("reason").isNull()).drop("reason")
+    return PreparedRun(folder, keys, cleaner, staged.where(F.col("reason").isNull()).drop("reason"))
 
 
 def accuracy_of(predictions: DataFrame) -> float:
@@ -190,12 +192,11 @@ def accuracy_of(predictions: DataFrame) -> float:
     return float(row.a) if row.a is not None else float("nan")
 
 
-def score_and_write(model, features: DataFrame, folder: str, name: str) -> tuple[DataFrame, float]:
-    """Write ``(review_id, label, prediction)`` and one accuracy row."""
-    scored = model.transform(features).select("review_id", "label", "prediction")
-    path = f"{folder}/{name}_predictions"
-    write_table(scored, path)
-    predictions = features.sparkSession.read.parquet(path)
+def score_and_write(model, features: DataFrame, folder: str, name: str,
+                    keys: tuple[str, ...] = ("review_id",)) -> tuple[DataFrame, float]:
+    """Write ``(*keys, label, prediction)`` and one accuracy row."""
+    scored = model.transform(features).select(*keys, "label", "prediction")
+    predictions = materialize(scored, f"{folder}/{name}_predictions")
     acc = accuracy_of(predictions)
     write_table(
         features.sparkSession.createDataFrame([(name, predictions.count(), acc)],
@@ -206,36 +207,75 @@ def score_and_write(model, features: DataFrame, folder: str, name: str) -> tuple
 
 
 def prepare_run(spark: SparkSession, data_dir: str, job: str) -> PreparedRun:
-    """Clean and split the reviews of ``data_dir``; no model is fitted."""
+    """Clean and split the current reviews of ``data_dir``; no model is fitted."""
     folder = run_folder(spark, job)
-    cleaner = cleaner_for(spark, data_dir)
-    return PreparedRun(folder, cleaner, prepare(spark, data_dir, folder, cleaner))
+    raw = tables.reviews(spark, data_dir)
+    write_input_reports(raw, folder)
+    current = current_versions(raw.select("review_id", "ingested_at", "review", "sentiment"))
+    return prepare_texts(current, cleaner_for(spark, data_dir), folder)
 
 
-def fit_features(spark: SparkSession, data_dir: str, mode: str = "word2vec") -> FeaturesRun:
-    """Prepare the reviews and fit the features of ``mode`` on the training rows."""
-    run = prepare_run(spark, data_dir, f"sentiment_{mode}")
-    train = run.train
+def fit_feature_model(train: DataFrame, mode: str, keys: tuple[str, ...] = ("review_id",)) -> PipelineModel:
+    """Fit the features of ``mode`` on tokenized rows."""
     if mode == "word2vec":
         # A fixed row order keeps the word-vector fit repeatable.
-        train = train.repartition(WORD2VEC_PARTITIONS, "review_id").sortWithinPartitions("review_id")
-    return FeaturesRun(run.folder, run.cleaner, run.prepared, mode, feature_pipeline(mode).fit(train))
+        train = train.repartition(WORD2VEC_PARTITIONS, *keys).sortWithinPartitions(*keys)
+    return feature_pipeline(mode).fit(train)
 
 
-def fit_run(spark: SparkSession, data_dir: str, mode: str = "word2vec") -> SentimentRun:
-    """Fit the sentiment job of ``mode`` on the tables in ``data_dir`` as they are now."""
-    run = fit_features(spark, data_dir, mode)
+def with_features(run: PreparedRun, mode: str = "word2vec") -> FeaturesRun:
+    """Fit the features of ``mode`` on the training rows of ``run``."""
+    return FeaturesRun(run.folder, run.keys, run.cleaner, run.prepared, fit_feature_model(run.train, mode, run.keys))
+
+
+def with_classifier(run: FeaturesRun) -> SentimentRun:
+    """Fit the logistic regression, write test predictions, accuracy and the smoke sentences' scores."""
     classifier = logistic_regression().fit(run.features_model.transform(run.train))
     predictions, acc = score_and_write(
-        PipelineModel(stages=[run.features_model, classifier]), run.test, run.folder, "logistic_regression"
+        PipelineModel(stages=[run.features_model, classifier]), run.test, run.folder, "logistic_regression", run.keys
     )
     model = PipelineModel(stages=[run.cleaner, run.features_model, classifier])
-    smoke = tables.literal_texts(spark, SMOKE_SENTENCES)
+    smoke = tables.literal_texts(run.prepared.sparkSession, SMOKE_SENTENCES)
     write_table(model.transform(smoke).select("review", "prediction"), f"{run.folder}/smoke_sentences")
-    return SentimentRun(run.folder, run.cleaner, run.prepared, mode, run.features_model, classifier, model,
+    return SentimentRun(run.folder, run.keys, run.cleaner, run.prepared, run.features_model, classifier, model,
                         predictions, acc)
 
 
+def fit_features(spark: SparkSession, data_dir: str, mode: str = "word2vec") -> FeaturesRun:
+    """Prepare the reviews and fit the features of ``mode`` on the training rows."""
+    return with_features(prepare_run(spark, data_dir, f"sentiment_{mode}"), mode)
+
+
+def fit_run(spark: SparkSession, data_dir: str, mode: str = "word2vec") -> SentimentRun:
+    """Fit the sentiment job of ``mode`` on the tables in ``data_dir`` as they are now."""
+    return with_classifier(fit_features(spark, data_dir, mode))
+
+
+# The markup list's only word that can stand as a token of uncleaned text.
+UNCLEANED_MARKUP = ("amp",)
+
+
+def train_on_texts(texts: DataFrame, folder: str, keys: tuple[str, ...], mode: str = "word2vec",
+                   cleaner: ReviewCleaner | None = None) -> SentimentRun:
+    """The sentiment job on any table or file of labelled texts.
+
+    ``texts`` has the columns ``keys``, ``review`` and ``sentiment``, one row per ``keys``.
+    Without a ``cleaner``, cleaning is off.
+    """
+    cleaner = cleaner or ReviewCleaner(cleaning=False, markupWords=list(UNCLEANED_MARKUP))
+    write_input_reports(texts, folder)
+    return with_classifier(with_features(prepare_texts(texts, cleaner, folder, keys), mode))
+
+
+def train_score_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The default job straight from uploaded files, with cleaning off: held-out predictions."""
+    folder = run_folder(spark, "train_score_uploads")
+    records = ingest_uploads(tables.feed_files(spark, data_dir), f"{folder}/uploads")
+    bad = spark.read.parquet(f"{folder}/uploads/quarantine")
+    write_table(bad.agg(F.count(F.lit(1)).alias("bad_records")), f"{folder}/bad_records")
+    return train_on_texts(records.drop("label"), folder, ("file_id", "record_no")).predictions
+
+
 def train_score_sentiment_word2vec(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default job: cleaned reviews, word vectors, logistic regression."""
     return fit_run(spark, data_dir, "word2vec").predictions
@@ -419,6 +459,70 @@ def score_new_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(score_texts(run.model, requests), f"{run.folder}/scored_requests")
 
 
+def current_request_labels(labels: DataFrame) -> DataFrame:
+    """``(request_id, true_sentiment)``: the latest label of each request, where it is usable."""
+    latest = current_versions(labels.select("request_id", "sentiment", "labelled_at"), "request_id", "labelled_at")
+    return latest.select("request_id", normalized_sentiment("sentiment").alias("true_sentiment")).where(
+        F.col("true_sentiment").isin(*CLASS_LABELS))
+
+
+def accuracy_by_language(scored: DataFrame, requests: DataFrame, labels: DataFrame) -> DataFrame:
+    """Labelled, positive and correctly scored requests per ``lang_hint``; null is its own group."""
+    languages = requests.select("request_id", "lang_hint").dropDuplicates(["request_id"])
+    judged = scored.join(current_request_labels(labels), "request_id").join(languages, "request_id")
+    return judged.groupBy("lang_hint").agg(
+        F.count(F.lit(1)).alias("labelled_requests"),
+        F.count_if(F.col("true_sentiment") == "positive").alias("labelled_positive"),
+        F.count_if(F.col("true_sentiment") == F.col("predicted_sentiment")).alias("correct"),
+    ).withColumn("accuracy", F.col("correct") / F.col("labelled_requests"))
+
+
+def evaluate_scored_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the default model agrees with readers' labels of new texts, per language.
+
+    The accuracy over all languages is written beside the result.
+    """
+    folder = run_folder(spark, "evaluate_scored_requests")
+    per_language = materialize(
+        accuracy_by_language(score_new_texts(spark, data_dir), tables.score_requests(spark, data_dir),
+                             tables.request_labels(spark, data_dir)),
+        f"{folder}/by_language")
+    totals = per_language.agg(F.sum("labelled_requests").alias("labelled_requests"), F.sum("correct").alias("correct"))
+    write_table(totals.withColumn("accuracy", F.col("correct") / F.col("labelled_requests")), f"{folder}/overall")
+    return per_language
+
+
+def backtest_sentiment_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each year's reviews with the default model as it could have been trained before that year.
+
+    Training takes the versions posted and delivered before the year began. Versions are
+    cleaned once for all years. The predictions of every year are written with it.
+    """
+    folder = run_folder(spark, "backtest_sentiment_by_year")
+    cleaner = cleaner_for(spark, data_dir)
+    versions = materialize(
+        with_validation(tables.reviews(spark, data_dir)).select(
+            "review_id", "ingested_at", "posted_at", F.year("posted_at").alias("year"), "reason",
+            label_of(normalized_sentiment("sentiment")).alias("label"),
+            cleaner.tokens(F.col("review")).alias("tokens"),
+        ), f"{folder}/versions")
+    usable = lambda rows: current_versions(rows).where(F.col("reason").isNull())
+    current = materialize(usable(versions), f"{folder}/current")
+    results = []
+    for year, in current.select("year").distinct().orderBy("year").collect():
+        start = F.lit(f"{year:04d}-01-01").cast("timestamp_ntz")
+        known = versions.where((F.col("posted_at") < start) & (F.col("ingested_at") < start))
+        train = materialize(usable(known).hint("rebalance"), f"{folder}/train/{year}")
+        if train.select("label").distinct().count() < len(CLASS_LABELS):
+            continue
+        features = fit_feature_model(train, "word2vec")
+        model = PipelineModel(stages=[features, logistic_regression().fit(features.transform(train))])
+        scored = model.transform(current.where(F.col("year") == year)).select("review_id", "label", "prediction")
+        predictions = materialize(scored, f"{folder}/predictions/year={year}")
+        results.append((year, train.count(), predictions.count(), accuracy_of(predictions)))
+    return spark.createDataFrame(results, "year int, train_reviews long, test_reviews long, accuracy double")
+
+
 def save_model(model: PipelineModel, path: str) -> None:
     model.write().overwrite().save(path)
 
@@ -497,6 +601,7 @@ JOBS = (
     "train_score_sentiment_word2vec",
     "train_score_sentiment_count_idf",
     "train_score_sentiment_hash_idf",
+    "train_score_uploads",
     "train_decision_tree",
     "train_random_forest",
     "train_boosted_trees",
@@ -506,6 +611,8 @@ JOBS = (
     "logistic_top_terms",
     "movie_predicted_sentiment",
     "score_new_texts",
+    "evaluate_scored_requests",
+    "backtest_sentiment_by_year",
     "persist_sentiment_model",
     "label_noise_candidates",
 )

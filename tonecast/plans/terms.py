@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonecast.functions.hashing import DEFAULT_BUCKETS
+from tonecast.functions.text import clean_text, corpus_tokens
 from tonecast.operators import terms
+from tonecast.operators.joins import join_lookup
 from tonecast.operators.ranking import top_k_per_group
 from tonecast.operators.versions import normalized_sentiment
 from tonecast.plans.common import reviews, stop_lists
+from tonecast.sources.tables import score_requests
 from tonecast.storage import materialize, run_folder
 
 
@@ -104,6 +107,75 @@ def approx_top_terms(spark: SparkSession, data_dir: str, k: int = 20, tracked: i
         (F.col("place") + 1).alias("rank"), "t.term", (-F.col("t.n")).alias("occurrences"))
 
 
+def distinctive_terms(tokens: DataFrame, folder: str, k: int = 10) -> DataFrame:
+    """The k terms with the highest TF-IDF per movie and language; rarity is counted in movies.
+
+    ``tokens`` has ``movie_id``, ``lang`` and ``tokens`` of each review. A movie's reviews in
+    one language are one document, and a null language is a language of its own.
+    """
+    # A key that is never null, so that rows without a language find each other in joins.
+    language = F.coalesce(F.concat(F.lit("="), "lang"), F.lit("")).alias("lang_key")
+    counts = materialize(
+        tokens.select("movie_id", "lang", F.explode("tokens").alias("term"))
+        .groupBy("movie_id", "lang", "term").agg(F.count(F.lit(1)).alias("tf"))
+        .select("*", language), f"{folder}/movie_terms")
+    movies = tokens.select("movie_id", language).distinct().groupBy("lang_key").agg(F.count(F.lit(1)).alias("movies"))
+    spread = counts.groupBy("lang_key", "term").agg(F.count(F.lit(1)).alias("df"))
+    weights = materialize(
+        join_lookup(spread, movies, ["lang_key"]).select(
+            "lang_key", "term", F.log((F.col("movies") + 1) / (F.col("df") + 1)).alias("idf")),
+        f"{folder}/term_weights")
+    weighed = join_lookup(counts, weights, ["lang_key", "term"], spread_by=["movie_id"]).select(
+        "movie_id", "lang", "term", "tf", F.round(F.col("tf") * F.col("idf"), 6).alias("tfidf"))
+    ranked = top_k_per_group(weighed, ["movie_id", "lang"], [F.desc("tfidf"), F.asc("term")], k)
+    return ranked.select("movie_id", "lang", F.col("rank").cast("int"), "term", "tf", "tfidf")
+
+
+def movie_distinctive_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten terms that set each movie's reviews apart from other movies', per language."""
+    tokens, folder = corpus(spark, data_dir, "movie_distinctive_terms", extra_columns=("movie_id", "lang"))
+    return distinctive_terms(tokens, folder)
+
+
+def unknown_share_by_month(requests: DataFrame, known: DataFrame) -> DataFrame:
+    """Requests, tokens and tokens missing from ``known`` (``term``), per month of arrival.
+
+    ``requests`` has one row per request with ``month`` and ``tokens``. Terms are counted
+    per month before they are looked up, so a common word is one row.
+    """
+    totals = requests.groupBy("month").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.size("tokens") == 0).alias("empty_requests"),
+        F.coalesce(F.sum(F.size("tokens")), F.lit(0)).alias("tokens"),
+    )
+    used = requests.select("month", F.explode("tokens").alias("term")).groupBy("month", "term").agg(
+        F.count(F.lit(1)).alias("n"))
+    unknown = used.join(known.select("term"), "term", "left_anti").groupBy("month").agg(F.sum("n").alias("unknown"))
+    return totals.join(unknown, "month", "left").select(
+        "month", "requests", "empty_requests", "tokens",
+        F.coalesce("unknown", F.lit(0)).alias("unknown_tokens"),
+        F.when(F.col("tokens") > 0, F.coalesce("unknown", F.lit(0)) / F.col("tokens")).alias("unknown_share"),
+    )
+
+
+def request_vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly share of request words that the review corpus holds less than twice.
+
+    The default model has no vector for them, so a rising share says that new texts
+    drift away from what it was trained on.
+    """
+    tokens, folder = corpus(spark, data_dir, "request_vocabulary_drift")
+    known = (
+        tokens.select(F.explode("tokens").alias("term")).groupBy("term")
+        .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2)
+    )
+    lists = stop_lists(spark, data_dir)
+    cleaned = clean_text(F.coalesce("text", F.lit("")), lists.english)
+    requests = score_requests(spark, data_dir).dropDuplicates(["request_id"]).select(
+        F.trunc("received_at", "month").alias("month"), corpus_tokens(cleaned, lists.markup).alias("tokens"))
+    return unknown_share_by_month(materialize(requests, f"{folder}/requests"), known)
+
+
 # Jobs of this module that read a tables folder (see tonecast.cli).
 JOBS = (
     "build_vocabulary",
@@ -114,4 +186,6 @@ JOBS = (
     "top_terms_by_sentiment",
     "approx_distinct_terms",
     "approx_top_terms",
+    "movie_distinctive_terms",
+    "request_vocabulary_drift",
 )
