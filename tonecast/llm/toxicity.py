@@ -41,6 +41,8 @@ REPORTS = "said says wrote called quoted sagte schrieb nannte dit écrit appelé
 
 CLAUSE_END = re.compile(r"[.!?;:\n]")
 WORD = re.compile(r"\w+")
+# The same words for Spark, whose \w knows only ASCII letters.
+SQL_WORD = r"([\p{L}\p{N}_]+)"
 PATTERNS = ("insult", "targeted insult", "threat", "targeted threat", "negated", "reported")
 # Where the weights start, with the intercept last; few labels change them little.
 PRIOR_WEIGHTS = np.array([3.0, 4.0, 1.0, 4.0, 0.0, 0.5, -3.0])
@@ -129,7 +131,7 @@ def learn_insults(sample: DataFrame) -> list[str]:
     Chosen one by one, each for the toxic documents that those before it leave
     unexplained, so that copies of one toxic text do not make its other words insults.
     """
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\w+)"), F.lit(1)))
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(SQL_WORD), F.lit(1)))
     beginnings = [F.transform(words, _beginning(length)) for length in BEGINNINGS]
     features = F.array_distinct(F.concat(F.transform(words, lambda w: F.concat(F.lit("="), w)), *beginnings))
     per_document = sample.select("doc_id", "toxic", F.explode(features).alias("feature")).where("feature != ''")
