@@ -16,17 +16,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonecast.llm.labelled import fit_logistic, labelled_sample
 
 # Labelled documents used to learn insult words and weights, at most.
 LABELLED_ROWS = 10_000
-# An insult word (or beginning of words) occurs in at least this share of the sample's
-# toxic documents, in three at least, and nearly always in toxic ones.
-LEAST_TOXIC_SHARE = 0.02
-LEAST_TOXIC_DOCUMENTS = 3
+# An insult word (or beginning of words) occurs nearly always in toxic documents, and in so
+# many that it is more often toxic than not with 95 % confidence (Wilson's lower bound). How
+# many other toxic documents there are does not matter, so rare languages count as well.
+CONFIDENCE_Z = 1.645
+LEAST_BOUND = 0.5
 LEAST_PRECISION = 0.95
 # A word that explains no further document is an insult word too if it occurs beside at
 # least this many different sets of those already found; words of copied texts don't.
@@ -136,9 +137,8 @@ def learn_insults(sample: DataFrame) -> list[str]:
     features = F.array_distinct(F.concat(F.transform(words, lambda w: F.concat(F.lit("="), w)), *beginnings))
     per_document = sample.select("doc_id", "toxic", F.explode(features).alias("feature")).where("feature != ''")
     toxic = F.sum(F.col("toxic").cast("long"))
-    least = max(LEAST_TOXIC_DOCUMENTS, LEAST_TOXIC_SHARE * sample.where("toxic = 1").count())
     likely = per_document.groupBy("feature").agg(toxic.alias("toxic_documents"), F.count("*").alias("documents")).where(
-        (F.col("toxic_documents") >= least)
+        (_precision_bound(F.col("toxic_documents"), F.col("documents")) >= LEAST_BOUND)
         & (F.col("toxic_documents") >= LEAST_PRECISION * F.col("documents"))).select("feature")
     holders: dict[str, set[int]] = defaultdict(set)
     for row in per_document.where("toxic = 1").join(likely, "feature").toLocalIterator():
@@ -160,6 +160,13 @@ def learn_insults(sample: DataFrame) -> list[str]:
         if feature not in chosen and len({frozenset(company[document]) for document in documents}) >= LEAST_COMPANIES]
 
 
+def _precision_bound(toxic: Column, documents: Column) -> Column:
+    """Wilson's lower bound of the share of toxic documents among those with a word."""
+    share, z2 = toxic / documents, CONFIDENCE_Z**2
+    spread = CONFIDENCE_Z * F.sqrt(share * (1 - share) / documents + z2 / (4 * documents * documents))
+    return (share + z2 / (2 * documents) - spread) / (1 + z2 / documents)
+
+
 def _beginning(length: int):
     return lambda word: F.when(F.length(word) >= length, F.substring(word, 1, length)).otherwise("")
 
