@@ -2,14 +2,16 @@
 
 Texts are brought to templates: a number, a name inside a sentence and a unit after a
 number each become a typed slot. Windows of consecutive template words are joined with
-those of the benchmark by hash. Matches of one item at one place count as a leak when
-they cover nearly all of it and the slots were refilled consistently: the same value in
-the item always became the same value in the document.
+those of the benchmark by hash. Around each match the item is aligned with the document
+word by word, so that a changed, added or missing word costs no more than itself. It is
+a leak when nearly all of the item's words are there and the slots were refilled
+consistently: the same value in the item always became the same value in the document.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -19,7 +21,10 @@ from pyspark.sql import functions as F
 from tonecast.storage import materialize, run_folder
 
 WINDOW = 8  # template words
-LEAST_COVERAGE = 0.8  # of an item's windows
+LEAST_COVERAGE = 0.8  # of an item's words
+SHIFT = 8  # places by which added or missing words may move the rest of an item
+# Worth of two aligned words: equal ones go before slots with different values.
+SAME_FORM, SAME_WORD = 8, 9
 
 UNITS = frozenset("""
     % $ € £ km m cm mm mi ft in kg g mg lb oz l ml h hr hrs min s sec ms c f
@@ -34,7 +39,6 @@ FILTER_BITS = 24
 NUMBER, NAME, UNIT = (np.uint64(k) for k in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 IS_NUMBER, IS_CAPITAL, IS_UNIT, ENDS_SENTENCE = 1, 2, 4, 8
 REMEMBERED_WORDS = 500_000
-WINDOW_SCHEMA = "id long, position long, window long, slots array<long>, values array<long>, windows long"
 
 
 def _hash(text: str) -> int:
@@ -84,7 +88,7 @@ def window_hashes(form: np.ndarray) -> np.ndarray:
 
 
 def _windows(texts: DataFrame, key: str, keep: np.ndarray | None = None) -> DataFrame:
-    """The template windows of every text with their slots; with ``keep``, only those that pass the filter."""
+    """The template windows of every text; with ``keep``, only those that pass the filter."""
     sc = texts.sparkSession.sparkContext
     words, passing = sc.broadcast(Words()), sc.broadcast(keep)
 
@@ -93,17 +97,72 @@ def _windows(texts: DataFrame, key: str, keep: np.ndarray | None = None) -> Data
         for batch in batches:
             rows = []
             for owner, text in zip(batch["id"], batch["text"], strict=True):
-                form, own, slot = template(text, known)
-                hashes = window_hashes(form)
+                hashes = window_hashes(template(text, known)[0])
                 places = np.arange(len(hashes)) if bits is None else np.flatnonzero(_passes(bits, hashes))
-                signed = hashes.view(np.int64)
-                for place in places.tolist():
-                    slots = np.flatnonzero(slot[place:place + WINDOW])
-                    rows.append((owner, place, signed[place], slots, own[place + slots].view(np.int64), len(hashes)))
-            yield pd.DataFrame(rows, columns=["id", "position", "window", "slots", "values", "windows"])
+                rows.extend((owner, *row) for row in zip(places.tolist(), hashes[places].view(np.int64).tolist(), strict=True))
+            yield pd.DataFrame(rows, columns=["id", "position", "window"])
 
-    return texts.select(F.col(key).cast("long").alias("id"), "text").where("id IS NOT NULL AND text IS NOT NULL").mapInPandas(
-        cut, WINDOW_SCHEMA)
+    return _texts(texts, key).mapInPandas(cut, "id long, position long, window long")
+
+
+def _texts(texts: DataFrame, key: str) -> DataFrame:
+    return texts.select(F.col(key).cast("long").alias("id"), "text").where("id IS NOT NULL AND text IS NOT NULL")
+
+
+def align(worth: np.ndarray) -> list[tuple[int, int]]:
+    """The most valuable pairs of (item's word, shift) in the order of both texts.
+
+    ``worth`` has a row per word of the item and a column per shift of the document's
+    place against the item's; 0 means that the two words differ.
+    """
+    last = worth.shape[1] - 1
+    best = np.zeros((len(worth) + 1, last + 2), np.int64)
+    for row, gain in enumerate(worth):
+        best[row + 1, :-1] = np.maximum.accumulate(np.maximum(best[row, :-1] + gain, best[row, 1:]))
+    pairs, row, shift = [], len(worth), last
+    while row:
+        if shift and best[row, shift - 1] == best[row, shift]:
+            shift -= 1
+            continue
+        row -= 1
+        if worth[row, shift] and best[row, shift] + worth[row, shift] == best[row + 1, shift]:
+            pairs.append((row, shift))
+        else:
+            shift = min(shift + 1, last)
+    return pairs[::-1]
+
+
+def _bands(starts: list[int]) -> Iterator[tuple[int, int]]:
+    """Lowest and highest start of each group of nearby ones."""
+    starts = sorted(starts)
+    while starts:
+        near = [start for start in starts if start <= starts[0] + SHIFT]
+        yield near[0], near[-1]
+        starts = starts[len(near):]
+
+
+def compare(item: tuple[np.ndarray, ...], text: tuple[np.ndarray, ...], low: int, high: int) -> tuple[int, float, bool] | None:
+    """Start, coverage and whether slots were refilled, for an item that starts near ``low`` to ``high`` in a text.
+
+    Both are templates. None when too few words are there or slots were refilled inconsistently.
+    """
+    (form, own, slot), (text_form, text_own, text_slot) = item, text
+    low, high = low - SHIFT, high + SHIFT
+    places = np.arange(len(form))[:, None] + np.arange(low, high + 1)
+    inside = (places >= 0) & (places < len(text_form))
+    places = places.clip(0, len(text_form) - 1)
+    equal = text_own[places] == own[:, None]
+    pairs = align(inside * np.where(equal, SAME_WORD, SAME_FORM * (text_form[places] == form[:, None])))
+    if len(pairs) < LEAST_COVERAGE * len(form):
+        return None
+    values: dict[int, int] = {}
+    for word, shift in pairs:
+        place = word + low + shift
+        if slot[word] and values.setdefault(int(own[word]), int(text_own[place])) != text_own[place]:
+            return None
+    # A word aligned apart from the rest does not tell where the item starts.
+    start = next((shift for (_, shift), (_, following) in pairwise(pairs) if shift == following), pairs[0][1])
+    return start + low, len(pairs) / len(form), any(value != filled for value, filled in values.items())
 
 
 def _passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -133,20 +192,32 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, folder: str) -> DataFrame:
     """
     items = materialize(_windows(benchmark, "item_id").distinct(), f"{folder}/items")
     found = _windows(docs, "doc_id", _filter_of(items)).select(
-        F.col("id").alias("doc_id"), F.col("position").alias("at"), "window", F.col("values").alias("filled"))
-    matches = found.join(
-        items.select(F.col("id").alias("item_id"), "position", "window", "values", "windows"), "window"
-    ).withColumn("start", F.col("at") - F.col("position"))
-    filled = F.arrays_zip(F.col("values").alias("item_value"), F.col("filled").alias("value"))
-    leaks = matches.groupBy("doc_id", "item_id", "start").agg(
-        (F.count_distinct("position") / F.max("windows")).alias("coverage"),
-        F.array_distinct(F.flatten(F.collect_set(filled))).alias("slots"))
-    consistent = F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda s: s["item_value"])))
+        F.col("id").alias("doc_id"), F.col("position").alias("at"), "window")
+    candidates = found.join(items, "window").groupBy("doc_id", "id").agg(
+        F.collect_set(F.col("at") - F.col("position")).alias("starts"))
+    candidates = candidates.join(_texts(benchmark, "item_id").distinct(), "id").groupBy("doc_id").agg(
+        F.collect_list(F.struct("id", "text", "starts")).alias("items"))
+    words = docs.sparkSession.sparkContext.broadcast(Words())
+
+    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = words.value
+        for batch in batches:
+            rows = []
+            for doc_id, text, ids, texts, starts in batch.itertuples(index=False):
+                document = template(text, known)
+                for item_id, item, places in zip(ids, texts, starts, strict=True):
+                    form = template(item, known)
+                    for low, high in _bands(places.tolist()):
+                        if leak := compare(form, document, low, high):
+                            rows.append((doc_id, item_id, *leak))
+            yield pd.DataFrame(rows, columns=["doc_id", "item_id", "position", "coverage", "refilled"])
+
+    leaks = _texts(docs, "doc_id").withColumnRenamed("id", "doc_id").join(candidates, "doc_id").select(
+        "doc_id", "text", "items.id", F.col("items.text").alias("texts"), "items.starts",
+    ).mapInPandas(check, "doc_id long, item_id long, position long, coverage double, refilled boolean")
     return (
-        leaks.where((F.col("coverage") >= LEAST_COVERAGE) & consistent)
-        .withColumn("refilled", F.exists("slots", lambda s: s["item_value"] != s["value"]))
-        .groupBy("doc_id", "item_id")
-        .agg(F.max(F.struct("coverage", ~F.col("refilled"), (-F.col("start")).alias("before"), "refilled")).alias("best"))
+        leaks.groupBy("doc_id", "item_id")
+        .agg(F.max(F.struct("coverage", ~F.col("refilled"), (-F.col("position")).alias("before"), "refilled")).alias("best"))
         .select("doc_id", "item_id", (-F.col("best.before")).alias("position"), "best.coverage", "best.refilled")
     )
 
