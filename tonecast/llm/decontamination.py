@@ -1,7 +1,7 @@
 """Benchmark items that leaked into documents, also with numbers, names or units changed.
 
-Texts are brought to templates: a number, a name inside a sentence and a unit after a
-number each become a typed slot. Windows of consecutive template words are joined with
+Texts are brought to templates: a number, a capitalised word and a unit after a number
+each become a typed slot. A second form keeps capitalised words, for copies in other case. Windows of consecutive template words are joined with
 those of the benchmark by hash. Around each match the item is aligned with the document
 word by word, so that a changed, added or missing word costs no more than itself. It is
 a leak when nearly all of the item's words are there and the slots were refilled
@@ -10,6 +10,7 @@ consistently: the same value in the item always became the same value in the doc
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -65,16 +66,19 @@ class Words(dict):
         return found
 
 
-def template(text: str, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per word: hash of its template form, hash of the word itself, and whether it is a slot."""
+def template(text: str, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Per word: hash of its template form, of its form if it is no name, of the word itself, and whether it is a slot.
+
+    A capitalised word at the start of a sentence may be a name or not, so it is no certain slot.
+    """
     found = [words[word] for word in text.split()]
     own = np.array([word for word, _ in found], np.uint64)
     flags = np.array([flag for _, flag in found], np.uint8)
     before = np.concatenate([[ENDS_SENTENCE], flags[:-1]]) if len(flags) else flags
-    number = flags & IS_NUMBER > 0
-    name = (flags & IS_CAPITAL > 0) & (before & ENDS_SENTENCE == 0)
+    number, name = flags & IS_NUMBER > 0, flags & IS_CAPITAL > 0
     unit = (flags & IS_UNIT > 0) & (before & IS_NUMBER > 0)
-    return np.select([number, name, unit], [NUMBER, NAME, UNIT], own), own, number | name | unit
+    plain = np.select([number, unit], [NUMBER, UNIT], own)
+    return np.where(name, NAME, plain), plain, own, number | unit | name & (before & ENDS_SENTENCE == 0)
 
 
 def window_hashes(form: np.ndarray) -> np.ndarray:
@@ -97,9 +101,12 @@ def _windows(texts: DataFrame, key: str, keep: np.ndarray | None = None) -> Data
         for batch in batches:
             rows = []
             for owner, text in zip(batch["id"], batch["text"], strict=True):
-                hashes = window_hashes(template(text, known)[0])
-                places = np.arange(len(hashes)) if bits is None else np.flatnonzero(_passes(bits, hashes))
-                rows.extend((owner, *row) for row in zip(places.tolist(), hashes[places].view(np.int64).tolist(), strict=True))
+                form, plain, *_ = template(text, known)
+                named, unnamed = window_hashes(form), window_hashes(plain)
+                for hashes, wanted in ((named, True), (unnamed, named != unnamed)):
+                    places = np.flatnonzero(wanted & (_passes(bits, hashes) if bits is not None else np.ones(len(hashes), bool)))
+                    rows.extend((owner, *row) for row in zip(
+                        places.tolist(), hashes[places].view(np.int64).tolist(), strict=True))
             yield pd.DataFrame(rows, columns=["id", "position", "window"])
 
     return _texts(texts, key).mapInPandas(cut, "id long, position long, window long")
@@ -146,7 +153,7 @@ def compare(item: tuple[np.ndarray, ...], text: tuple[np.ndarray, ...], low: int
 
     Both are templates. None when too few words are there or slots were refilled inconsistently.
     """
-    (form, own, slot), (text_form, text_own, text_slot) = item, text
+    (form, _, own, slot), (text_form, _, text_own, _) = item, text
     low, high = low - SHIFT, high + SHIFT
     places = np.arange(len(form))[:, None] + np.arange(low, high + 1)
     inside = (places >= 0) & (places < len(text_form))
@@ -156,13 +163,26 @@ def compare(item: tuple[np.ndarray, ...], text: tuple[np.ndarray, ...], low: int
     if len(pairs) < LEAST_COVERAGE * len(form):
         return None
     values: dict[int, int] = {}
+    others = defaultdict(list)
     for word, shift in pairs:
-        place = word + low + shift
-        if slot[word] and values.setdefault(int(own[word]), int(text_own[place])) != text_own[place]:
+        value, filled = int(own[word]), int(text_own[word + low + shift])
+        if not slot[word]:
+            others[value].append(filled)
+        elif values.setdefault(value, filled) != filled:
             return None
+    # A word that starts a sentence was a name if it became the same word everywhere; else it was edited.
+    edited = 0
+    for value, found in others.items():
+        if len({*found, values.get(value, found[0])}) == 1:
+            values[value] = found[0]
+        else:
+            edited += sum(filled != value for filled in found)
+    covered = len(pairs) - edited
+    if covered < LEAST_COVERAGE * len(form):
+        return None
     # A word aligned apart from the rest does not tell where the item starts.
     start = next((shift for (_, shift), (_, following) in pairwise(pairs) if shift == following), pairs[0][1])
-    return start + low, len(pairs) / len(form), any(value != filled for value, filled in values.items())
+    return start + low, covered / len(form), any(value != filled for value, filled in values.items())
 
 
 def _passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
