@@ -10,6 +10,7 @@ follows from those numbers alone, so no table of rates is kept between steps.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +30,7 @@ EVIDENCE_WORDS = 20.0
 CLOSENESS = 0.001  # weight of keeping rates near one
 TOLERANCE = 0.002  # largest error of a domain's share of the tokens
 STEPS = 200
+STEP = 1 / (1 + CLOSENESS)  # inverse of the steepest curvature once each domain is scaled by its own
 
 TARGET_SHARES = {"en": 0.5, "de": 0.2, "fr": 0.15, "es": 0.15}
 
@@ -68,15 +70,15 @@ def fit_domains(docs: DataFrame, labels: DataFrame, domains: list[str]) -> Domai
     return DomainClassifier(domains, top["word"].tolist(), weights, np.full(len(domains), 1 / len(domains)))
 
 
-def _rate(errors: list[np.ndarray], floor: float, step: float) -> Column:
-    """A document's rate after the steps that ``errors`` (share minus target, per domain) led to."""
+def _rate(errors: list[np.ndarray], floor: float) -> Column:
+    """A document's rate after the steps that ``errors`` (share minus target, over the domain's share) led to."""
     history = F.array(*[F.array(*[F.lit(float(e)) for e in error]) for error in errors]) if errors else None
     if history is None:
         return F.lit(max(1.0, floor))
 
     def move(rate: Column, error: Column) -> Column:
         pull = F.aggregate(F.zip_with("posteriors", error, lambda p, e: p * e), F.lit(0.0), lambda a, b: a + b)
-        return F.greatest(F.lit(floor), rate - step * (pull + CLOSENESS * (rate - 1)))
+        return F.greatest(F.lit(floor), rate - STEP * (pull + CLOSENESS * (rate - 1)))
 
     return F.aggregate(history, F.lit(max(1.0, floor)), move)
 
@@ -91,7 +93,8 @@ def mixing_rates(
     mixture is then enlarged until every domain can reach its share by repetition alone.
     ``copies`` rounds the rate up or down by the checksum of the id, so that the expected
     number is the rate. Null and empty texts have no words, the prior's posteriors and so
-    hardly weigh. ``folder`` is a new folder in shared storage.
+    hardly weigh. A warning tells how far the shares are off if the targets can't be
+    reached. ``folder`` is a new folder in shared storage.
     """
     domains = sorted(targets)
     classifier = fit_domains(docs, labels, domains)
@@ -115,15 +118,18 @@ def mixing_rates(
     shares = words_by_domain(F.lit(1.0))
     if least_rate > 0:
         goal = goal * least_rate * max((shares / goal).max(), 1.0)
-    # The step is the inverse of the steepest curvature, which the largest share bounds.
-    step = 1.0 / (max(shares.max(), 1e-9) + CLOSENESS)
+    # Errors count relative to the domain's share, so that small domains move as fast as large ones.
+    scale = np.maximum(shares, 1e-9)
     errors: list[np.ndarray] = []
-    error = words_by_domain(_rate(errors, least_rate, step)) - goal
+    error = words_by_domain(_rate(errors, least_rate)) - goal
     while shares.any() and len(errors) < STEPS and np.abs(error).max() > TOLERANCE * goal.sum():
-        errors.append(error)
-        error = words_by_domain(_rate(errors, least_rate, step)) - goal
+        errors.append(error / scale)
+        error = words_by_domain(_rate(errors, least_rate)) - goal
+    if shares.any() and np.abs(error).max() > TOLERANCE * goal.sum():
+        missed = ", ".join(f"{d} by {e:+.3f}" for d, e in zip(domains, error / goal.sum(), strict=True))
+        warnings.warn(f"After {STEPS} steps the rates still miss the target shares: {missed}", stacklevel=2)
     fraction = (F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) + 0.5) / 1_000_003
-    return members.withColumn("rate", _rate(errors, least_rate, step)).withColumn(
+    return members.withColumn("rate", _rate(errors, least_rate)).withColumn(
         "copies", F.floor(F.col("rate") + fraction).cast("int"))
 
 
