@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,6 +46,17 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_base(spark)}/tonecast/{job}/{uuid.uuid4().hex}"
 
 
+@contextmanager
+def working_folder(spark: SparkSession, job: str) -> Iterator[str]:
+    """A fresh folder for tables that only this run of ``job`` needs; removed at the end, also after an error."""
+    folder = run_folder(spark, job)
+    try:
+        yield folder
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     writer = df.write.mode("overwrite")
     if partition_by:
