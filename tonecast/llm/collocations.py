@@ -6,8 +6,9 @@ second pass sends on just those runs: fingerprint, a checksum of the run's own t
 occurrence. The shuffle adds them up, and runs with one fingerprint but different texts stay apart by their checksums.
 Only for frequent phrases are the words themselves read again, from the texts that the pointers name.
 
-The first pass saves work but never loses a phrase. It stops saving once an average cell reaches ``min_count``,
-so that should grow with the corpus.
+A run can only be frequent if both runs that lack its first or last word are, so it is sent on only with them. The
+first pass saves work but never loses a phrase. It stops saving once an average cell reaches ``min_count``, so
+that should grow with the corpus.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ LONGEST = 5  # words
 CELL_BITS = 24
 BLOCKS = 64  # parts in which the table of cells is added up
 BLOCK_BYTES = 1 << 22  # of text handled together
+HELD_RUNS = 1_000_000  # rows that a task adds up before it sends them on
 UNKNOWN_LANGUAGE = "und"
 
 GAP, BREAK = 1, 2
@@ -47,7 +49,7 @@ class Runs:
         self._piece = np.cumsum(kind == BREAK)[self.starts]
         self._words = mix(self._spans(LETTERS[letters], self.starts, self.ends))
         self._sums = np.concatenate([[np.uint64(0)], np.cumsum(self._words * powers(BASE, len(self._words)))])
-        self._seed = np.uint64(hash_of(language.encode()))
+        self._seed = hash_of(language.encode())
 
     @staticmethod
     def _spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -60,7 +62,18 @@ class Runs:
         count = max(len(self._words) - length + 1, 0)
         first = np.flatnonzero(self._piece[:count] == self._piece[length - 1:length - 1 + count])
         values = (self._sums[length:] - self._sums[:count]) * powers(INVERSE, count) if count else self._sums[:0]
-        return first, mix(values[first] + self._seed * np.uint64(length))
+        return first, mix(values[first] + np.uint64(self._seed * length % (1 << 64)))
+
+    def likely(self, cells: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Length, first words and fingerprints of all runs that may be frequent, as all runs within them may."""
+        passing = np.ones(len(self._words) + 1, bool)
+        for length in range(1, LONGEST + 1):
+            first, prints = self.fingerprints(length)
+            chosen = passing[first] & (passing[first + 1] | (length == 1)) & cells[cell_of(prints)]
+            first, prints = first[chosen], prints[chosen]
+            passing = np.zeros(len(passing), bool)
+            passing[first] = True
+            yield length, first, prints
 
     def same_words(self, first: np.ndarray, other: np.ndarray, length: int) -> np.ndarray:
         """Whether the runs that begin at ``first`` and ``other`` agree word by word."""
@@ -70,6 +83,10 @@ class Runs:
         return b" ".join(self.raw[self.starts[first]:self.ends[first + length - 1]].translate(TO_LOWER).split())
 
 
+def cell_of(prints: np.ndarray) -> np.ndarray:
+    return (prints >> np.uint64(64 - CELL_BITS)).astype(np.int64)
+
+
 def hash_of(text: bytes) -> int:
     import xxhash
 
@@ -97,7 +114,7 @@ def frequent_cells(texts: DataFrame, min_count: int) -> np.ndarray:
             for language, _, block in _blocks(batch):
                 runs = Runs(block, language)
                 for length in range(1, LONGEST + 1):
-                    np.add.at(counts, (runs.fingerprints(length)[1] >> np.uint64(64 - CELL_BITS)).astype(np.int64), np.uint32(1))
+                    np.add.at(counts, cell_of(runs.fingerprints(length)[1]), np.uint32(1))
         if counts.any():  # a cell that is frequent in one task needs no exact count
             parts = np.minimum(counts, min_count).astype(narrow).reshape(BLOCKS, size)
             yield pd.DataFrame({"block": range(BLOCKS), "cells": [part.tobytes() for part in parts]})
@@ -117,10 +134,18 @@ def frequent_cells(texts: DataFrame, min_count: int) -> np.ndarray:
     return frequent.ravel()
 
 
+RUN = ["lang", "words", "fingerprint", "checksum"]
+POINTER = ["doc_id", "text_key", "start", "length"]
 RUN_SCHEMA = ("lang string, words int, fingerprint long, checksum long, occurrences long, "
               "doc_id long, text_key long, start int, length int")
 
 
+def _added_up(counts: list[pd.DataFrame]) -> pd.DataFrame:
+    """One row per run, with the first of its pointers."""
+    return pd.concat(counts).groupby(RUN, as_index=False, sort=False).agg(
+        {"occurrences": "sum"} | dict.fromkeys(POINTER, "first"))
+
+
 def count_runs(texts: DataFrame, min_count: int, kept_bits: int = 64) -> DataFrame:
     """Runs of words that occur ``min_count`` times or more in their language, each with a pointer to one occurrence.
 
@@ -131,17 +156,15 @@ def count_runs(texts: DataFrame, min_count: int, kept_bits: int = 64) -> DataFra
     mask = np.uint64((1 << kept_bits) - 1)
 
     def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cells = frequent.value
+        cells, held = frequent.value, []
         for batch in batches:
             for language, rows, block in _blocks(batch):
                 runs = Runs(block, language)
                 offsets = np.cumsum([1] + [len(text) + 1 for text in block])
                 parts = [pd.DataFrame({"words": [0], "fingerprint": [0], "checksum": [0], "occurrences": [len(runs.starts)],
                                        "first": [0], "last": [0]})]
-                for length in range(1, LONGEST + 1):
-                    first, prints = runs.fingerprints(length)
-                    likely = cells[(prints >> np.uint64(64 - CELL_BITS)).astype(np.int64)]
-                    first, prints = first[likely], prints[likely] & mask
+                for length, first, prints in runs.likely(cells):
+                    prints = prints & mask
                     _, example, group, times = np.unique(prints, return_index=True, return_inverse=True, return_counts=True)
                     # Runs that only share the fingerprint of the example count by themselves.
                     other = np.flatnonzero(~runs.same_words(first, first[example][group], length)) if len(first) else example
@@ -158,13 +181,17 @@ def count_runs(texts: DataFrame, min_count: int, kept_bits: int = 64) -> DataFra
                     continue
                 start, end = runs.starts[found["first"]], runs.ends[found["last"]]
                 row = np.searchsorted(offsets, start, "right") - 1
-                yield found.drop(columns=["first", "last"]).assign(
+                held.append(found.drop(columns=["first", "last"]).assign(
                     lang=language, doc_id=rows["doc_id"].to_numpy()[row], text_key=rows["text_key"].to_numpy()[row],
-                    start=start - offsets[row], length=end - start)
-
-    pointer = [F.first(name).alias(name) for name in ("doc_id", "text_key", "start", "length")]
-    return texts.mapInPandas(emit, RUN_SCHEMA).groupBy("lang", "words", "fingerprint", "checksum").agg(
-        F.sum("occurrences").alias("occurrences"), *pointer).where((F.col("occurrences") >= min_count) | (F.col("words") == 0))
+                    start=start - offsets[row], length=end - start))
+                if sum(map(len, held)) > HELD_RUNS:
+                    yield _added_up(held)
+                    held = []
+        if held:
+            yield _added_up(held)
+
+    pointer = [F.first(name).alias(name) for name in POINTER]
+    return texts.mapInPandas(emit, RUN_SCHEMA).groupBy(*RUN).agg(F.sum("occurrences").alias("occurrences"), *pointer).where((F.col("occurrences") >= min_count) | (F.col("words") == 0))
 
 
 def read_phrases(runs: DataFrame, texts: DataFrame) -> DataFrame:
