@@ -33,15 +33,16 @@ def powers(base: np.uint64, count: int) -> np.ndarray:
 
 def word_hashes(texts: list[str | None]) -> Iterator[np.ndarray]:
     """One array per text: the hashes of its words, split at ASCII white space, A to Z in lower case."""
-    first = 0
-    encoded = [(text or "").encode("utf-8", "replace") for text in texts]
-    while first < len(encoded):
-        last, size = first, 0
-        while last < len(encoded) and (last == first or size + len(encoded[last]) < BLOCK_BYTES):
-            size += len(encoded[last]) + 1
-            last += 1
-        yield from _block(encoded[first:last])
-        first = last
+    block, size = [], 0
+    for text in texts:
+        encoded = (text or "").encode("utf-8", "replace")
+        if block and size + len(encoded) >= BLOCK_BYTES:
+            yield from _block(block)
+            block, size = [], 0
+        block.append(encoded)
+        size += len(encoded) + 1
+    if block:
+        yield from _block(block)
 
 
 def _block(texts: list[bytes]) -> Iterator[np.ndarray]:

@@ -23,12 +23,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonecast.llm.hashing import mix, shingles, word_hashes
-from tonecast.storage import materialize, run_folder
+from tonecast.storage import materialize, run_folder, working_folder
 
 WORDS = 5
 # The order of shingles follows how often they occur, counted in cells of hashes. The
 # number of cells is fixed, so the table that goes to every task never grows.
-CELL_BITS = 22
+CELL_BITS = 24
 BLOCKS = 64
 # Unconnected candidates are compared in all their pairs once these are few for the rows
 # they come from, or after this many rounds of comparing with some leaders each. Leaders
@@ -62,14 +62,15 @@ def shingle_levels(docs: DataFrame) -> np.ndarray:
         for batch in batches:
             for words in word_hashes(batch["text"].tolist()):
                 np.add.at(counts, (shingles(words, WORDS) >> np.uint64(64 - CELL_BITS)).astype(np.int64), np.uint32(1))
-        if counts.any():
-            yield pd.DataFrame({"block": range(BLOCKS), "counts": [part.tobytes() for part in counts.reshape(BLOCKS, size)]})
+        if counts.any():  # higher counts of one task make no difference to the order that matters
+            parts = np.minimum(counts, 255).astype(np.uint8).reshape(BLOCKS, size)
+            yield pd.DataFrame({"block": range(BLOCKS), "counts": [part.tobytes() for part in parts]})
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for block, counts in zip(batch["block"], batch["counts"], strict=True):
-                sums[block] = sums.get(block, 0) + np.frombuffer(counts, np.uint32).astype(np.int64)
+                sums[block] = sums.get(block, 0) + np.frombuffer(counts, np.uint8).astype(np.int64)
         for block, total in sums.items():
             average = total.mean()
             noise = 5 * np.sqrt(average) + 8
@@ -112,7 +113,6 @@ def _shared_prefixes(tokens: DataFrame) -> DataFrame:
 
     def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = pd.concat([pd.DataFrame({column: [] for column in columns}, dtype=np.int64), *batches])
-        rows = rows.drop_duplicates(["token", "group"])
         rows = rows[rows["token"].duplicated(keep=False)]
         rows = rows.assign(late=~early(rows["rest"], rows["size"]), place=rows["size"] - rows["rest"])
         rows = rows.sort_values(["token", "late", "place", "group"])
@@ -188,19 +188,22 @@ def near_copies(docs: DataFrame, folder: str) -> DataFrame:
     """
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     levels = docs.sparkSession.sparkContext.broadcast(shingle_levels(docs))
-    signed = _signatures(docs, levels)
+    signed = materialize(_signatures(docs, levels), f"{folder}/signed")
+    # One row per group goes on, however many documents it has: they are combined before the shuffle.
+    groups = signed.where("size > 0").groupBy("group", "size").agg(F.first("prefix").alias("prefix"))
     shared = materialize(
-        _shared_prefixes(signed.select("group", "size", F.posexplode("prefix").alias("place", "token")).select(
+        _shared_prefixes(groups.select("group", "size", F.posexplode("prefix").alias("place", "token")).select(
             "token", "group", "size", (F.col("size") - F.col("place")).alias("rest"))), f"{folder}/shared")
-    signed = materialize(signed.drop("prefix"), f"{folder}/signed")
+    signed = signed.drop("prefix")
 
     # Documents with equal sets are one class, named by its smallest id.
     classes = signed.where("size > 0").groupBy("group", "members", "size").agg(F.min("doc_id").alias("class"))
     classes = materialize(classes, f"{folder}/classes")
     leaders = classes.groupBy("group").agg(F.min("class").alias("b"), F.count("*").alias("classes"))
     own_group = leaders.where("classes > 1").select("group", F.col("group").alias("leader"))
-    to_leaders = shared.where((F.col("group") != F.col("leader")) & _may_link("leader")).select(
-        "group", "leader").union(own_group).distinct()
+    # Each group begins with one leader, the same for most that belong together.
+    to_leaders = shared.where((F.col("group") != F.col("leader")) & _may_link("leader")).groupBy("group").agg(
+        F.min("leader").alias("leader")).union(own_group)
     first = materialize(
         to_leaders.join(classes, "group").join(leaders.select(F.col("group").alias("leader"), "b"), "leader")
         .select(F.col("class").alias("a"), "b").where("a != b"), f"{folder}/first")
@@ -252,11 +255,14 @@ def near_copies(docs: DataFrame, folder: str) -> DataFrame:
 
 def link_near_copies(spark: SparkSession, tables: str) -> DataFrame:
     """Every document with the size of its shingle set and its group of near copies."""
-    return near_copies(spark.read.parquet(f"{tables}/documents.parquet"), run_folder(spark, "near_copies"))
+    with working_folder(spark, "near_copies") as folder:
+        found = near_copies(spark.read.parquet(f"{tables}/documents.parquet"), folder)
+        return materialize(found, run_folder(spark, "near_copies"))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The rows of ``docs`` that come first in their group of near copies; rows without an id stay."""
-    found = near_copies(docs, run_folder(spark, "near_copies"))
-    dropped = found.where("doc_id != component_id").select("doc_id").distinct()
+    with working_folder(spark, "near_copies") as folder:
+        found = near_copies(docs, folder).where("doc_id != component_id").select("doc_id").distinct()
+        dropped = materialize(found, run_folder(spark, "near_copies"))
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
