@@ -19,10 +19,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonecast.storage import materialize, run_folder
+from tonecast.storage import materialize, run_folder, working_folder
 
-WINDOW = 8  # template words
 LEAST_COVERAGE = 0.8  # of an item's words
+# Template words that must agree in a row before texts are aligned. When a fifth of at least 20 words
+# are changed, some 4 in a row are still as they were, so that no such leak is missed.
+WINDOW = 4
+LEAST_WORDS = 8  # of an item; shorter ones can't be told from ordinary prose
 SHIFT = 8  # places by which added or missing words may move the rest of an item
 # Worth of two aligned words: equal ones go before slots with different values.
 SAME_FORM, SAME_WORD = 8, 9
@@ -207,9 +210,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, folder: str) -> DataFrame:
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and ``text``; rows
     with a null id or text match nothing. ``refilled`` tells whether any slot holds
     another value than in the item. Of several places in one document the best is given.
-    Items of fewer than ``WINDOW`` words match nothing: they can't be told from ordinary
-    prose. ``folder`` is a new folder in shared storage.
+    Items of fewer than ``LEAST_WORDS`` words match nothing. ``folder`` is a new folder in shared storage.
     """
+    benchmark = benchmark.where(F.size(F.filter(F.split("text", r"\s+"), lambda word: word != "")) >= LEAST_WORDS)
     items = materialize(_windows(benchmark, "item_id").distinct(), f"{folder}/items")
     found = _windows(docs, "doc_id", _filter_of(items)).select(
         F.col("id").alias("doc_id"), F.col("position").alias("at"), "window")
@@ -250,5 +253,7 @@ def find_benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The rows of ``docs`` without benchmark items."""
-    leaks = find_leaks(docs, spark.read.parquet(f"{tables}/benchmark.parquet"), run_folder(spark, "leaks"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    with working_folder(spark, "leaks") as folder:
+        leaks = find_leaks(docs, spark.read.parquet(f"{tables}/benchmark.parquet"), folder)
+        dropped = materialize(leaks.select("doc_id").distinct(), run_folder(spark, "leaks"))
+    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
