@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonecast.llm.labelled import labelled_sample
-from tonecast.storage import materialize, run_folder
+from tonecast.llm.token_files import WordEncoder, load_vocabulary
+from tonecast.storage import materialize, run_folder, working_folder
 
 # Labelled documents that the classifier is fitted on, and words it knows, at most.
 LABELLED_ROWS = 5_000
@@ -42,8 +43,8 @@ class DomainClassifier:
         self.domains, self._weights, self._prior = domains, weights, prior
         self._index = {word: row for row, word in enumerate(words)}
 
-    def posteriors(self, text: str | None) -> tuple[int, np.ndarray]:
-        """Number of words, and one probability per domain."""
+    def posteriors(self, text: str | None) -> np.ndarray:
+        """One probability per domain."""
         words = (text or "").lower().split()
         known = [row for row in map(self._index.get, words) if row is not None]
         logit = np.log(self._prior)
@@ -51,7 +52,7 @@ class DomainClassifier:
             counts = np.bincount(known, minlength=len(self._weights))
             logit = logit + counts @ self._weights * (min(len(known), EVIDENCE_WORDS) / len(known))
         odds = np.exp(logit - logit.max())
-        return len(words), odds / odds.sum()
+        return odds / odds.sum()
 
 
 def fit_domains(docs: DataFrame, labels: DataFrame, domains: list[str]) -> DomainClassifier:
@@ -85,46 +86,48 @@ def _rate(errors: list[np.ndarray], floor: float) -> Column:
 
 def mixing_rates(
     docs: DataFrame, labels: DataFrame, targets: dict[str, float], folder: str, least_rate: float = 0.0,
+    vocabulary: str | None = None,
 ) -> DataFrame:
-    """``doc_id``, ``n_words``, ``posteriors``, ``rate`` and ``copies``, one row per row of ``docs``.
+    """``doc_id``, ``n_tokens``, ``posteriors``, ``rate`` and ``copies``, one row per row of ``docs``.
 
     ``labels`` has ``doc_id`` and ``domain``; ``targets`` maps every domain to its share
-    of the words. With a ``least_rate`` above zero no document falls below it; the whole
+    of the tokens, end marks included, that the tokenizer ``vocabulary`` (see ``token_files``) makes of the texts. With a ``least_rate`` above zero no document falls below it; the whole
     mixture is then enlarged until every domain can reach its share by repetition alone.
     ``copies`` rounds the rate up or down by the checksum of the id, so that the expected
-    number is the rate. Null and empty texts have no words, the prior's posteriors and so
-    hardly weigh. A warning tells how far the shares are off if the targets can't be
+    number is the rate. Null and empty texts have one token and the prior's posteriors, so
+    they hardly weigh. A warning tells how far the shares are off if the targets can't be
     reached. ``folder`` is a new folder in shared storage.
     """
     domains = sorted(targets)
     classifier = fit_domains(docs, labels, domains)
+    encoder = docs.sparkSession.sparkContext.broadcast(WordEncoder(vocabulary or load_vocabulary()))
 
     def classify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            results = [classifier.posteriors(text) for text in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "n_words": [n for n, _ in results],
-                                "posteriors": [p for _, p in results]})
+            tokens = [len(ids) // 4 for ids in encoder.value.encode(batch["text"].fillna("").tolist())]
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "n_tokens": tokens,
+                                "posteriors": [classifier.posteriors(text) for text in batch["text"]]})
 
     members = materialize(
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(
-            classify, "doc_id long, n_words long, posteriors array<double>"), f"{folder}/members")
+            classify, "doc_id long, n_tokens long, posteriors array<double>"), f"{folder}/members")
 
-    def words_by_domain(rate: Column) -> np.ndarray:
-        weighted = members.select(F.col("n_words"), "posteriors", (rate * F.col("n_words")).alias("w"))
-        row = weighted.agg(F.sum("n_words"), *[F.sum(F.col("w") * F.col("posteriors")[k]) for k in range(len(domains))]).first()
+    def tokens_by_domain(rate: Column) -> np.ndarray:
+        weighted = members.select(F.col("n_tokens"), "posteriors", (rate * F.col("n_tokens")).alias("w"))
+        row = weighted.agg(F.sum("n_tokens"), *[F.sum(F.col("w") * F.col("posteriors")[k]) for k in range(len(domains))]).first()
         return np.array(row[1:], float) / row[0] if row[0] else np.zeros(len(domains))
 
     goal = np.array([targets[d] for d in domains], float) / sum(targets.values())
-    shares = words_by_domain(F.lit(1.0))
+    shares = tokens_by_domain(F.lit(1.0))
     if least_rate > 0:
         goal = goal * least_rate * max((shares / goal).max(), 1.0)
     # Errors count relative to the domain's share, so that small domains move as fast as large ones.
     scale = np.maximum(shares, 1e-9)
     errors: list[np.ndarray] = []
-    error = words_by_domain(_rate(errors, least_rate)) - goal
+    error = tokens_by_domain(_rate(errors, least_rate)) - goal
     while shares.any() and len(errors) < STEPS and np.abs(error).max() > TOLERANCE * goal.sum():
         errors.append(error / scale)
-        error = words_by_domain(_rate(errors, least_rate)) - goal
+        error = tokens_by_domain(_rate(errors, least_rate)) - goal
     if shares.any() and np.abs(error).max() > TOLERANCE * goal.sum():
         missed = ", ".join(f"{d} by {e:+.3f}" for d, e in zip(domains, error / goal.sum(), strict=True))
         warnings.warn(f"After {STEPS} steps the rates still miss the target shares: {missed}", stacklevel=2)
@@ -141,13 +144,14 @@ def _language_labels(spark: SparkSession, tables: str) -> DataFrame:
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """``docs`` with rows repeated until languages have their target shares; no document is dropped."""
-    rates = mixing_rates(docs, _language_labels(spark, tables), TARGET_SHARES, run_folder(spark, "mixing"), least_rate=1.0)
-    copies = rates.groupBy("doc_id").agg(F.max("copies").alias("__copies"))
+    with working_folder(spark, "mixing") as folder:
+        rates = mixing_rates(docs, _language_labels(spark, tables), TARGET_SHARES, folder, least_rate=1.0)
+        copies = materialize(rates.groupBy("doc_id").agg(F.max("copies").alias("__copies")), run_folder(spark, "mixing"))
     repeated = F.explode(F.sequence(F.lit(1), F.greatest(F.coalesce("__copies", F.lit(1)), F.lit(1))))
     return docs.join(copies, "doc_id", "left").select(*docs.columns, repeated.alias("__copy")).drop("__copy")
 
 
 def rate_documents_for_mixing(spark: SparkSession, tables: str) -> DataFrame:
-    """The rate of every document at which languages reach their target shares of the words."""
+    """The rate of every document at which languages reach their target shares of the tokens."""
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     return mixing_rates(docs, _language_labels(spark, tables), TARGET_SHARES, run_folder(spark, "mixing"))
