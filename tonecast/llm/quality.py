@@ -111,27 +111,30 @@ def rate_quality(docs: DataFrame, labels: DataFrame, host: str = "source", path:
     a host or path form a site of their own. Columns of these names in ``docs`` are
     replaced. Without labels every text is as good as the next.
     """
-    model = quality_model(docs, labels)
     own = ["text_quality", "host_quality", "path_quality", "quality", "good"]
+    rated = _with_rating(docs, labels, host, path)
+    return rated.select(*docs.drop(*own).columns, *[F.col(f"__rating.{name}").alias(name) for name in own])
+
+
+def _with_rating(docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "lang") -> DataFrame:
+    """``docs`` as they are, and the struct ``__rating``."""
+    model = quality_model(docs, labels)
     site = F.struct(F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
                     F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"))
-    base = docs.drop(*own)
-    rated = base.withColumn("text_quality", model(F.col("text")))
-    sites = site_records(rated.select(site.alias("s"), "text_quality").select("s.*", "text_quality"))
-    sites = sites.select(F.struct("host", "path").alias("__site"), "overall", "host_quality", "path_quality")
+    rated = docs.select("*", site.alias("__site"), model(F.col("text")).alias("__text"))
+    sites = site_records(rated.select("__site.*", F.col("__text").alias("text_quality")))
+    sites = sites.select(F.struct("host", "path").alias("__site"), F.struct("overall", "host_quality", "path_quality").alias("__record"))
     odds = lambda p: F.log(p / (1 - p))
-    logit = odds(F.col("text_quality")) + odds(F.col("path_quality")) - odds(F.col("overall"))
-    return (
-        rated.withColumn("__site", site).join(sites, "__site")
-        .withColumn("quality", 1 / (1 + F.exp(-logit))).withColumn("good", F.col("quality") >= GOOD)
-        .select(*base.columns, *own)
-    )
+    quality = 1 / (1 + F.exp(odds(F.col("__record.overall")) - odds(F.col("__text")) - odds(F.col("__record.path_quality"))))
+    return rated.join(sites, "__site").withColumn("__rating", F.struct(
+        F.col("__text").alias("text_quality"), "__record.host_quality", "__record.path_quality", quality.alias("quality"),
+        (quality >= GOOD).alias("good")))
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The rows of ``docs`` that are rated good, with the columns they came with."""
-    rated = rate_quality(docs, spark.read.parquet(f"{tables}/labels.parquet"))
-    return rated.where("good").select(*docs.columns)
+    rated = _with_rating(docs, spark.read.parquet(f"{tables}/labels.parquet"))
+    return rated.where("__rating.good").select(*docs.columns)
 
 
 def rate_documents(spark: SparkSession, tables: str) -> DataFrame:
