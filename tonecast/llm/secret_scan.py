@@ -12,11 +12,12 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from tonecast.storage import materialize, run_folder
+from tonecast.storage import run_folder
 
 
 @dataclass(frozen=True)
@@ -62,7 +63,7 @@ def _matches(rule: Rule, place: int) -> Column:
         lambda m: F.struct(
             F.length(m["gap"]).cast("long").alias("gap"), F.length(m["whole"]).cast("long").alias("length"),
             (F.length(m["checked"]) >= rule.min_length).alias("counts"), F.lit(rule.kind).alias("kind"),
-            F.lit(place).alias("place")))
+            F.lit(place).alias("place"), F.lit(rule.version).alias("rule")))
     due = ~F.array_contains("done", rule.version) & text.rlike(rule.pattern)
     return F.when(due, found)
 
@@ -73,7 +74,7 @@ def scan_unseen(versions: DataFrame, ledger: DataFrame | None = None, rules: tup
     ``versions`` needs ``text``; any number of rows may hold the same text. Without
     a ledger, every blob is new. The result has one row per scanned blob: ``blob``,
     ``rules`` (the versions now applied) and ``spans`` (start, place in the rule
-    list, kind, end), in code points, end exclusive. Texts without findings have a
+    list, kind, end, rule version), in code points, end exclusive. Texts without findings have a
     row too, with no spans.
     """
     wanted = F.array(*[F.lit(rule.version) for rule in rules])
@@ -89,14 +90,14 @@ def scan_unseen(versions: DataFrame, ledger: DataFrame | None = None, rules: tup
         .where(F.size("rules") > 0)
         .groupBy("blob").agg(F.first("text").alias("text"), F.first("done").alias("done"), F.first("rules").alias("rules"))
     )
-    none = F.array().cast("array<struct<gap:bigint,length:bigint,counts:boolean,kind:string,place:int>>")
+    none = F.array().cast("array<struct<gap:bigint,length:bigint,counts:boolean,kind:string,place:int,rule:string>>")
     found = F.concat(*[F.coalesce(_matches(rule, place), none) for place, rule in enumerate(rules)])
     rows = due.select("blob", "rules", F.posexplode_outer(found).alias("position", "match")).select(
         "blob", "rules", "position", "match.*")
     so_far = Window.partitionBy("blob", "place").orderBy("position")
     end = F.sum(F.col("gap") + F.col("length")).over(so_far)
     spans = rows.withColumn("end", end).withColumn("span", F.when(
-        F.col("counts"), F.struct((F.col("end") - F.col("length")).alias("start"), "place", "kind", "end")))
+        F.col("counts"), F.struct((F.col("end") - F.col("length")).alias("start"), "place", "kind", "end", "rule")))
     return spans.groupBy("blob").agg(
         F.first("rules").alias("rules"), F.sort_array(F.collect_list("span")).alias("spans"))
 
@@ -104,12 +105,14 @@ def scan_unseen(versions: DataFrame, ledger: DataFrame | None = None, rules: tup
 def secrets_by_document(versions: DataFrame, ledger: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Joins the current rules' findings back to every document: ``doc_id``, ``blob``, ``spans``.
 
-    One row per input row; documents without findings have an empty list.
+    One row per input row; documents without findings have an empty list. What an earlier version of a
+    rule found is left out.
     """
-    kinds = [rule.kind for rule in rules]
+    place = F.element_at(F.create_map(*[F.lit(v) for k, rule in enumerate(rules) for v in (rule.version, k)]), F.col("span.rule"))
     current = (
         ledger.select("blob", "rules", F.explode("spans").alias("span"))
-        .where(F.col("span.kind").isin(kinds))
+        .where(F.col("span.rule").isin([rule.version for rule in rules]))
+        .select("blob", F.struct("span.start", place.alias("place"), "span.kind", "span.end").alias("span"))
         .groupBy("blob").agg(F.sort_array(F.collect_set("span")).alias("spans"))
     )
     documents = versions.select("doc_id", blob_of(F.col("text")).alias("blob"))
@@ -121,10 +124,26 @@ def _count_of(kind: str) -> Column:
     return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long")
 
 
-def find_secrets(spark: SparkSession, tables: str) -> DataFrame:
-    """Secrets per document: count per kind, all spans, and a digest of the spans."""
+def update_ledger(documents: DataFrame, path: str) -> DataFrame:
+    """The ledger kept at ``path``, after what it lacks about ``documents`` was scanned and added to it."""
+    spark = documents.sparkSession
+    try:
+        known = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        known = None
+    scan_unseen(documents, known).write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
+def find_secrets(spark: SparkSession, tables: str, ledger_path: str | None = None) -> DataFrame:
+    """Secrets per document: count per kind, all spans, and a digest of the spans.
+
+    With the ``ledger_path`` of earlier runs, only texts and rules that are new since then are scanned.
+    """
     documents = spark.read.parquet(f"{tables}/documents.parquet")
-    ledger = materialize(scan_unseen(documents), f"{run_folder(spark, 'secrets')}/ledger")
+    ledger = update_ledger(documents, ledger_path or f"{run_folder(spark, 'secrets')}/ledger")
     found = secrets_by_document(documents, ledger)
     listed = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     counts = [_count_of(rule.kind).alias(f"n_{rule.kind}") for rule in RULES]
