@@ -197,8 +197,9 @@ def summarize_token_files(spark: SparkSession, path: str, folder: str) -> DataFr
         f"{folder}/read_back")
     # One row per file; part numbers follow the order of the ids.
     totals = read_back.groupBy("path").agg(F.sum("n_tokens").alias("tokens"))
+    number = F.regexp_extract("path", r"part-(\d+)[^/]*$", 1).cast("long")
     earlier = F.coalesce(F.sum("tokens").over(
-        Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        Window.orderBy(number).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     return read_back.join(totals.select("path", earlier.alias("earlier")), "path").select(
         "doc_id", (F.col("earlier") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")
 
