@@ -131,6 +131,22 @@ def count_words(texts: DataFrame) -> DataFrame:
         F.sum("occurrences").alias("occurrences"))
 
 
+def frequent_words(counts: DataFrame, most: int) -> pd.DataFrame:
+    """The most frequent words, most frequent first: all that occur often enough for at most ``most`` to do so.
+
+    How many words reach each level of counts is found first, so no more than ``most`` ever leave the executors.
+    """
+    level = F.floor(F.log2("occurrences") * 16)
+    least, words = None, 0
+    for row in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        words += row["count"]
+        if words > most:
+            break
+        least = row["level"]
+    top = counts.where(level >= least if least is not None else F.lit(False)).toPandas()
+    return top.sort_values(["occurrences", "word"], ascending=[False, True])
+
+
 def train(texts: DataFrame, vocabulary: WordClasses, shares: np.ndarray) -> LogBilinear:
     """Fits the model on every token of ``text``, partition by partition, in ``ROUNDS`` rounds.
 
@@ -178,7 +194,7 @@ def score_texts(docs: DataFrame, learn_from: DataFrame, folder: str) -> DataFram
     texts = learn_from.count()
     totals = counts.agg(F.sum("occurrences"), F.count("*")).first()
     n, v = (totals[0] or 0) + texts, totals[1] + (texts > 0)
-    top = counts.orderBy(F.desc("occurrences"), "word").limit(FREQUENT_WORDS).toPandas()
+    top = frequent_words(counts, FREQUENT_WORDS)
     frequent = {word.encode(): count for word, count in zip(top["word"], top["occurrences"].tolist(), strict=True)}
     vocabulary = WordClasses({word: place for place, word in zip(range(END + 1, CLASSES), frequent)})
 
