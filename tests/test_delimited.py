@@ -25,6 +25,7 @@ AWKWARD = [
     (12, "a\rb", "x\r"),
     (13, "\r", " lead\r"),
     (14, " sep ", "\x85nel"),
+    (15, "\x00", "a\x00b"),
 ]
 
 
@@ -80,3 +81,21 @@ def test_missing_path_is_recognised(spark, tmp_path):
     with pytest.raises(AnalysisException) as info:
         delimited.read_csv(spark, str(tmp_path / "nothing"))
     assert delimited.is_missing_path(info.value)
+
+
+@pytest.mark.parametrize("part_bytes", [40, 200, 5_000])
+def test_one_large_file_is_read_in_parts(spark, awkward, tmp_path, part_bytes):
+    long = spark.createDataFrame([(99, 'many\nlines, "quoted"\n' * 40, "x"), (100, "\n" * 300, None)], awkward.schema)
+    delimited.write_csv(awkward.union(long).union(awkward).coalesce(1), str(tmp_path))
+    settings = {"spark.sql.files.maxPartitionBytes": part_bytes, "spark.sql.files.openCostInBytes": 0}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = delimited.read_csv(spark, str(tmp_path))
+        assert part_bytes > 1_000 or found.rdd.getNumPartitions() > 5
+        rows = found.collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sorted(rows) == sorted([*awkward.collect() * 2, *long.collect()])

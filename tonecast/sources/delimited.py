@@ -8,26 +8,32 @@ Reader and writer therefore share one dialect:
   inner quotes doubled (the writer decides; the reader accepts any quoting);
 - null is an empty unquoted field and the empty string is ``""``;
 - outer white space is neither trimmed on write nor on read;
-- records may span lines, so readers run in multi-line mode.
+- records may span lines.
 
-A multi-line file cannot be split between tasks, so each file is read by
-one task: write many files (one per partition) rather than one large file,
-and convert to Parquet right after ingestion.
+A large file is still read by many tasks. Whether a part of it begins within a quoted
+field follows from the number of quotes before it, so the quotes of every part are
+counted first. Each task then reads the records that begin in its part.
 """
 
 from __future__ import annotations
 
+import csv
 import logging
+from collections.abc import Iterator
+from itertools import pairwise
+from typing import NamedTuple
 
+import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 log = logging.getLogger(__name__)
 
 REVIEW_CSV_SCHEMA = "review_id BIGINT, review STRING, sentiment STRING"
 
-# Read-side null marker: Spark turns a field equal to it into null. An empty
+# Null marker for type inference: Spark turns a field equal to it into null. An empty
 # unquoted field is reported as this marker, a quoted "" as the empty string.
 _NULL_MARKER = "\u0000"
 
@@ -47,7 +53,7 @@ def _write_options(sep: str) -> dict:
     }
 
 
-def _read_options(sep: str) -> dict:
+def _inference_options(sep: str) -> dict:
     return {
         "header": True,
         "sep": sep,
@@ -77,8 +83,97 @@ def write_tsv(df: DataFrame, path: str) -> None:
 
 
 def read_delimited(spark: SparkSession, path: str, schema: str | T.StructType, sep: str = ",") -> DataFrame:
-    """Read headered delimited text under a declared schema."""
-    return spark.read.options(**_read_options(sep)).schema(schema).csv(path)
+    """Read headered delimited text under a declared schema, large files by many tasks.
+
+    Every record must have one field per column, and every quote must close. What reaches the Spark driver is the
+    count of quotes per part of a file, and the end of the record that crosses into it, if one does.
+    """
+    schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    value = F.col("value")
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("part"), "value",
+        (F.length(value) - F.length(F.replace(value, F.lit('"'), F.lit("")))).alias("quotes"))
+    crossings = _crossing_records(lines)
+    names = schema.fieldNames()
+
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        csv.field_size_limit(2**31 - 1)
+        records = _records(batches, crossings)
+        while rows := [row for _, row in zip(range(5_000), _fields(records, sep, len(names)))]:
+            yield pd.DataFrame(rows, columns=names, dtype=object)
+
+    text = T.StructType([T.StructField(name, T.StringType()) for name in names])
+    return lines.mapInPandas(parse, text).select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+class Crossings(NamedTuple):
+    """Records that cross from one part of a file into the next ones; parts are named by file and offset."""
+
+    entered: frozenset[tuple[str, int]]  # parts that begin within a record
+    rest: dict[tuple[str, int], str]  # for parts that end within a record, what completes it
+
+
+def _crossing_records(lines: DataFrame) -> Crossings:
+    lines = lines.withColumn("line", F.monotonically_increasing_id())
+    end = F.min(F.when(F.col("quotes") % 2 == 1, F.col("line"))).alias("end")
+    parts = lines.groupBy("file", "part").agg(F.sum("quotes").alias("quotes"), end).orderBy("file", "part").collect()
+    crossed, quotes = [], 0  # (part before, part, line that ends the record)
+    for before, row in pairwise(parts):
+        quotes = quotes + before["quotes"] if before["file"] == row["file"] else 0
+        if quotes % 2:
+            crossed.append((before["part"], row["file"], row["part"], row["end"]))
+    if not crossed:
+        return Crossings(frozenset(), {})
+    starts = lines.sparkSession.createDataFrame(crossed, "before long, file string, part long, end long").drop("before")
+    ordered = F.sort_array(F.collect_list(F.struct("line", "value")))
+    texts = lines.join(F.broadcast(starts), ["file", "part"]).where("end IS NULL OR line <= end").groupBy("file", "part").agg(
+        F.array_join(F.transform(ordered, lambda line: line["value"]), "\n").alias("text"))
+    text_of = {(row["file"], row["part"]): row["text"] for row in texts.collect()}
+    rest: dict[tuple[str, int], str] = {}
+    for before, file, part, end in reversed(crossed):
+        if end is not None:
+            rest[file, before] = text_of[file, part]
+        elif (file, part) in rest:  # the whole part lies within the record
+            rest[file, before] = text_of[file, part] + "\n" + rest[file, part]
+    return Crossings(frozenset((file, part) for _, file, part, _ in crossed), rest)
+
+
+def _records(batches: Iterator[pd.DataFrame], crossings: Crossings) -> Iterator[str]:
+    """The records that begin in the parts at hand, without the header of each file."""
+    place, held, inside, skipped = None, [], False, False
+
+    def completed() -> Iterator[str]:
+        if held and not skipped:
+            if place not in crossings.rest:
+                raise ValueError(f"a quote in {place[0]} is never closed")
+            yield "\n".join([*held, crossings.rest[place]])
+
+    for batch in batches:
+        for file, part, line, quotes in zip(batch["file"], batch["part"], batch["value"], batch["quotes"], strict=True):
+            if (file, part) != place:
+                yield from completed()
+                place, held = (file, part), []
+                inside = place in crossings.entered
+                skipped = inside or part == 0  # the rest of an earlier part's record, or the header
+            held.append(line)
+            inside ^= bool(quotes % 2)
+            if not inside:
+                if not skipped:
+                    yield "\n".join(held)
+                held, skipped = [], False
+    yield from completed()
+
+
+def _fields(records: Iterator[str], sep: str, width: int) -> Iterator[list[str | None]]:
+    """The values of each record: None for an empty field, '' for a quoted one. Blank lines are no records."""
+    for record in records:
+        record = record.removesuffix("\r")
+        if not record:
+            continue
+        (fields,) = csv.reader([record], delimiter=sep, strict=True, quoting=csv.QUOTE_NOTNULL)
+        if len(fields) != width:
+            raise ValueError(f"a record has {len(fields)} fields instead of {width}: {record[:100]!r}")
+        yield fields
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | T.StructType = REVIEW_CSV_SCHEMA) -> DataFrame:
@@ -97,7 +192,7 @@ def infer_schema(spark: SparkSession, path: str, sep: str = ",", sampling_ratio:
     between loads.
     """
     inferred = (
-        spark.read.options(**_read_options(sep))
+        spark.read.options(**_inference_options(sep))
         .option("inferSchema", True)
         .option("samplingRatio", sampling_ratio)
         .csv(path)
