@@ -245,3 +245,42 @@ def test_uncleaned_tokens_keep_punctuation_and_lose_markup(spark):
     cleaner = sentiment.ReviewCleaner(cleaning=False, markupWords=["amp"])
     texts = spark.createDataFrame([("The <b>Film</b> AMP  it's",), (None,)], "review string")
     assert [r.tokens for r in cleaner.transform(texts).collect()] == [["the", "<b>film</b>", "", "it's"], [""]]
+
+
+@pytest.fixture(scope="module")
+def folds(spark):
+    rng = random.Random(8)
+    rows = [(i, Vectors.dense([rng.random(), rng.random()]), float(rng.random() < 0.5), i % 3) for i in range(90)]
+    return spark.createDataFrame(rows, ["review_id", "features", "label", "fold"]).coalesce(1)
+
+
+def test_shorter_ensembles_are_the_beginning_of_longer_ones(folds):
+    long, short = (sentiment.boosted_trees(max_iter=n, max_depth=3).fit(folds) for n in (6, 2))
+    for rounds, model in ((6, long), (2, short)):
+        found = tuning.first_rounds(long, folds, rounds).orderBy("review_id").collect()
+        assert [r.prediction for r in found] == [r.prediction for r in model.transform(folds).orderBy("review_id").collect()]
+
+
+def test_a_stopped_search_goes_on_from_its_ledger(folds, tmp_path):
+    grid = tuning.expand_grid((("maxDepth", (1, 3)), ("maxIter", (1, 3))))
+    fitted = []
+
+    def make(params, stop_after=99):
+        fitted.append(params)
+        if len(fitted) > stop_after:
+            raise RuntimeError("stopped")
+        return sentiment.boosted_trees(max_iter=params["maxIter"], max_depth=params["maxDepth"])
+
+    def search(make, **options):
+        return tuning.cross_validate(make, grid, folds, num_folds=3, parallelism=1, **options)
+
+    ledger = lambda data=folds: tuning.Ledger(str(tmp_path / "ledger"), "trees", data)
+    with pytest.raises(RuntimeError):
+        search(lambda params: make(params, stop_after=4), ledger=ledger(), grows_by="maxIter")
+    fitted.clear()
+    means = search(make, ledger=ledger(), grows_by="maxIter")
+    assert fitted == [{"maxDepth": 1, "maxIter": 3}, {"maxDepth": 3, "maxIter": 3}]  # the last fold
+    fitted.clear()
+    assert search(make, ledger=ledger(), grows_by="maxIter") == means and not fitted
+    assert search(make) == means and len(fitted) == 12  # every candidate by itself
+    assert ledger(folds.where("review_id > 3")).accuracy(grid[0], 0) is None

@@ -50,6 +50,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job")
     run.add_argument("--tables", required=True, help="folder holding <table>.parquet datasets")
     run.add_argument("--output", required=True, help="folder to write the result to, as Parquet")
+    run.add_argument("--ledger", help="for grid searches: folder of finished fits, from which a stopped search goes on")
     train = sub.add_parser("train", help="train on a delimited file of labelled texts")
     train.add_argument("file", help="headered CSV or TSV file, or a folder of them")
     train.add_argument("--sep", default=",", help="field separator")
@@ -71,7 +72,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in registry:
         parser.error(f"unknown job {args.job!r}; see 'list'")
     spark = SparkSession.builder.appName(f"tonecast-{args.job}").getOrCreate()
-    registry[args.job](spark, args.tables).write.mode("overwrite").parquet(args.output)
+    options = {"ledger": args.ledger} if args.ledger else {}
+    registry[args.job](spark, args.tables, **options).write.mode("overwrite").parquet(args.output)
     return 0
 
 
