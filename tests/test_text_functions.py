@@ -118,3 +118,8 @@ def test_stemming_examples(spark):
     out = one(spark, "bored television college running cats", text.stem_words)
     assert out == "bore televis colleg run cat"
     assert one(spark, None, text.stem_words) is None
+
+
+@pytest.mark.parametrize("end", ["\x85", "\u2028", "\u2029"])
+def test_whitespace_before_a_final_line_separator_still_splits(spark, end):
+    assert one(spark, f"Abc {end}", text.tokenize_whitespace) == ["abc", end]

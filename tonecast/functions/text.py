@@ -144,7 +144,7 @@ def tokenize_whitespace(c: Column | str) -> Column:
     gives ['']: the behaviour of MLlib's default ``Tokenizer``, but null-safe.
     """
     lowered = lowercase(c)
-    trimmed = F.regexp_replace(lowered, WHITESPACE_RUN + "$", "")
+    trimmed = F.regexp_replace(lowered, WHITESPACE_RUN + r"\z", "")
     return (
         F.when(lowered.isNull(), F.lit(None).cast("array<string>"))
         .when(lowered == F.lit(""), F.array(F.lit("")))
