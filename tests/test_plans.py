@@ -14,7 +14,7 @@ def test_python_udfs_run_once_per_row(spark, sf001):
     lists = common.stop_lists(spark, sf001)
     tokens = terms.corpus_tokens_table(common.reviews(spark, sf001), lists.english, lists.markup)
     assert plan_of(tokens).count("ArrowEvalPython") == 1
-    assert plan_of(terms.doc_bucket_counts(tokens)).count("ArrowEvalPython") == 2
+    assert plan_of(terms.doc_bucket_counts(tokens)).count("ArrowEvalPython") == 1
 
 
 def test_scans_read_only_needed_columns(spark, sf001):

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tonecast.operators.joins import join_lookup
+from tonecast.operators.joins import bytes_in_memory, join_lookup
 from tonecast.operators.ranking import top_k_per_group, with_global_index
 from tonecast.plans.ingest import current_table, upsert_batches
 from tonecast.sources import tables
@@ -19,13 +19,19 @@ def test_salted_join_equals_broadcast_join(spark):
     )
     small = spark.createDataFrame([("film", 0.1)] + [(f"t{i}", float(i)) for i in range(13)], "term string, idf double")
     broadcast = join_lookup(big, small, ["term"], spread_by=["review_id"])
-    salted = join_lookup(big, small, ["term"], spread_by=["review_id"], max_broadcast_rows=0, salts=8)
+    salted = join_lookup(big, small, ["term"], spread_by=["review_id"], max_broadcast_bytes=0, salts=8)
     assert sorted(broadcast.collect()) == sorted(salted.collect())
     left = join_lookup(big, small.where("term <> 'film'"), ["term"], how="left", spread_by=["review_id"],
-                       max_broadcast_rows=0)
+                       max_broadcast_bytes=0)
     assert left.count() == 4000 and left.where(F.col("idf").isNull()).count() == 3000
 
 
+def test_wide_rows_count_by_their_bytes(spark):
+    rows = spark.range(100).selectExpr("id", "repeat('é', 500) AS text", "array_repeat(1.5F, 1000) AS vector", "array('ab', NULL) AS names")
+    assert 900_000 < bytes_in_memory(rows) < 1_000_000
+    assert bytes_in_memory(rows.limit(0)) == 0
+
+
 def test_global_index_is_contiguous_across_partitions(spark, tmp_path):
     df = spark.createDataFrame([(f"w{i}", (i * 7919) % 501) for i in range(3000)], "term string, n long")
     indexed = with_global_index(df.repartition(11), [F.desc("n"), F.asc("term")], "idx", str(tmp_path / "idx"))

@@ -6,6 +6,7 @@ pandas, text cleaned by a separate regex implementation of the chain.
 
 from __future__ import annotations
 
+import functools
 import math
 import os
 import re
@@ -14,8 +15,8 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.feature import HashingTF
 
-from tonecast.functions.hashing import term_bucket
 from tonecast.functions.porter import stem
 from tonecast.plans import cleaning, profiles, terms, vectors
 
@@ -90,6 +91,7 @@ def test_idf_and_tfidf(spark, sf001, corpus):
 
 def test_hashed_counts_and_weights(spark, sf001, corpus):
     n = len(corpus["tokens"])
+    term_bucket = functools.cache(HashingTF(numFeatures=1 << 18).indexOf)
     expected = Counter()
     for rid, toks in corpus["tokens"].items():
         for t in toks:

@@ -1,6 +1,5 @@
-"""Column-level building blocks: text cleaning, tokenizing, stemming, hashing."""
+"""Column-level building blocks: text cleaning, tokenizing, stemming."""
 
-from tonecast.functions.hashing import bucket_tokens, murmur3_32, term_bucket
 from tonecast.functions.porter import stem
 from tonecast.functions.text import (
     clean_text,
@@ -21,7 +20,6 @@ from tonecast.functions.text import (
 )
 
 __all__ = [
-    "bucket_tokens",
     "clean_text",
     "collapse_whitespace",
     "corpus_tokens",
@@ -29,14 +27,12 @@ __all__ = [
     "drop_short_words",
     "ensure_unicode",
     "lowercase",
-    "murmur3_32",
     "remove_stopwords",
     "stem",
     "stem_words",
     "strip_digits",
     "strip_punctuation",
     "strip_tags",
-    "term_bucket",
     "tokenize_regex",
     "tokenize_whitespace",
     "words",

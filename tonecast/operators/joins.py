@@ -3,7 +3,7 @@
 Token tables are heavily skewed: a handful of common terms occur in most
 documents, so a plain sort-merge join on ``term`` would send a large share of
 all rows to a single task. A lookup table is therefore joined either by
-broadcast, when its row count is measured to be small, or by a salted
+broadcast, when its size in bytes is measured to be small, or by a salted
 shuffle join: the large side spreads each key over ``salts`` sub-keys taken
 from a deterministic hash of other columns, and the lookup side is copied
 once per sub-key.
@@ -13,26 +13,48 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 256 << 20  # as held in memory by every executor
 DEFAULT_SALTS = 32
 
 
+ROW_BYTES = 64  # of a hash table's entry, besides its values
+
+
+def bytes_in_memory(df: DataFrame) -> int:
+    """About how much memory the rows of ``df`` take once they are broadcast."""
+
+    def width(column: Column, kind: T.DataType) -> Column:
+        if isinstance(kind, (T.StringType, T.BinaryType)):
+            return F.octet_length(column) + 16
+        if isinstance(kind, T.ArrayType):
+            if isinstance(kind.elementType, (T.NumericType, T.BooleanType, T.DatetimeType)):
+                return F.size(column) * 8 + 16
+            return F.aggregate(column, F.lit(16), lambda total, item: total + F.coalesce(width(item, kind.elementType), F.lit(8)))
+        if isinstance(kind, T.StructType):
+            return sum((F.coalesce(width(column[f.name], f.dataType), F.lit(8)) for f in kind.fields), F.lit(16))
+        return F.lit(8)
+
+    row = sum((F.coalesce(width(F.col(f"`{f.name}`"), f.dataType), F.lit(8)) for f in df.schema.fields), F.lit(ROW_BYTES))
+    return df.agg(F.sum(row.cast("long"))).first()[0] or 0
+
+
 def join_lookup(
     big: DataFrame,
     small: DataFrame,
     on: Sequence[str],
     how: str = "inner",
     spread_by: Sequence[str] = (),
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
     salts: int = DEFAULT_SALTS,
 ) -> DataFrame:
     """Join ``big`` to the lookup table ``small`` on the columns ``on``.
 
-    ``small`` should be a written table or otherwise cheap to count. Under
-    ``max_broadcast_rows`` rows it is broadcast; above it, both sides are
+    ``small`` should be a written table or otherwise cheap to measure. Up to
+    ``max_broadcast_bytes`` it is broadcast; above it, both sides are
     salted. ``spread_by`` names the columns of ``big`` whose hash picks a
     row's salt (the whole row when empty); the choice is deterministic, so a
     recomputed partition lands on the same sub-keys.
@@ -40,7 +62,7 @@ def join_lookup(
     if how not in ("inner", "left"):
         raise ValueError("join_lookup supports inner and left joins")
     on = list(on)
-    if small.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+    if bytes_in_memory(small) <= max_broadcast_bytes:
         return big.join(F.broadcast(small), on, how)
     spread = [F.col(c) for c in (spread_by or big.columns)]
     salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*spread), F.lit(salts)).cast("int"))

@@ -13,16 +13,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonecast.functions.hashing import DEFAULT_BUCKETS, bucket_tokens
 from tonecast.functions.text import clean_text, corpus_tokens
 from tonecast.operators.joins import join_lookup
 from tonecast.operators.ranking import with_global_index
 from tonecast.operators.versions import current_versions
 
 
+DEFAULT_BUCKETS = 1 << 18
+
+
 def corpus_tokens_table(
     reviews: DataFrame,
     english: Sequence[str],
@@ -103,8 +106,12 @@ def tfidf(counts: DataFrame, idf: DataFrame) -> DataFrame:
 
 def doc_bucket_counts(tokens: DataFrame, num_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """``(review_id, bucket, tf)``: tokens per hash bucket, collisions summed; one row of ``tokens`` per review."""
-    return _counts_within_rows(
-        tokens.select("review_id", bucket_tokens(F.col("tokens"), num_buckets).alias("items")), "bucket")
+    filled = tokens.select("review_id", F.coalesce("tokens", F.array().cast("array<string>")).alias("tokens"))
+    hashed = HashingTF(inputCol="tokens", outputCol="counts", numFeatures=num_buckets).transform(filled)
+    counts = hashed.select("review_id", F.unwrap_udt("counts").alias("counts"))
+    pairs = F.arrays_zip(F.col("counts.indices").alias("bucket"), F.col("counts.values").alias("tf"))
+    return counts.select("review_id", F.inline_outer(pairs)).where(F.col("bucket").isNotNull()).select(
+        "review_id", "bucket", F.col("tf").cast("long").alias("tf"))
 
 
 def hashed_tfidf(bucket_counts: DataFrame, num_docs: int) -> DataFrame:

@@ -35,9 +35,9 @@ from pyspark.ml.feature import IDF, CountVectorizer, CountVectorizerModel, Hashi
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonecast.functions.hashing import DEFAULT_BUCKETS
 from tonecast.operators.cleaning import ReviewCleaner
 from tonecast.operators.sampling import split_column
+from tonecast.operators.terms import DEFAULT_BUCKETS
 from tonecast.operators.versions import (
     CLASS_LABELS,
     current_versions,
@@ -49,7 +49,7 @@ from tonecast.operators.versions import (
 from tonecast.plans.common import stop_lists
 from tonecast.plans.ingest import ingest_uploads
 from tonecast.plans.profiles import label_profile, reports_from_label_profile
-from tonecast.plans.vectors import WORD2VEC_PARTITIONS, word2vec
+from tonecast.plans.vectors import word2vec, word2vec_partitions
 from tonecast.sources import tables
 from tonecast.storage import materialize, run_folder, write_table
 
@@ -219,7 +219,7 @@ def fit_feature_model(train: DataFrame, mode: str, keys: tuple[str, ...] = ("rev
     """Fit the features of ``mode`` on tokenized rows."""
     if mode == "word2vec":
         # A fixed row order keeps the word-vector fit repeatable.
-        train = train.repartition(WORD2VEC_PARTITIONS, *keys).sortWithinPartitions(*keys)
+        train = train.repartition(word2vec_partitions(), *keys).sortWithinPartitions(*keys)
     return feature_pipeline(mode).fit(train)
 
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonecast.functions.hashing import DEFAULT_BUCKETS
 from tonecast.functions.text import clean_text, corpus_tokens
 from tonecast.operators import terms
 from tonecast.operators.joins import join_lookup
@@ -53,13 +52,13 @@ def tfidf_review_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def hash_review_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens per review and hash bucket (262,144 buckets)."""
     tokens, _ = corpus(spark, data_dir, "hash_review_terms")
-    return terms.doc_bucket_counts(tokens, DEFAULT_BUCKETS)
+    return terms.doc_bucket_counts(tokens)
 
 
 def hashed_tfidf_review_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bucket counts times the bucket's IDF, per review and bucket."""
     tokens, folder = corpus(spark, data_dir, "hashed_tfidf_review_terms")
-    counts = materialize(terms.doc_bucket_counts(tokens, DEFAULT_BUCKETS), f"{folder}/bucket_counts")
+    counts = materialize(terms.doc_bucket_counts(tokens), f"{folder}/bucket_counts")
     return terms.hashed_tfidf(counts, tokens.count())
 
 

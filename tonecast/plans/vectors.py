@@ -18,14 +18,19 @@ VECTOR_SIZE = 30
 
 
 # Word2Vec trains one copy of the model per partition and averages them after each
-# iteration. Both numbers are the same for every corpus and cluster, so that a corpus
-# gives the same vectors everywhere.
+# iteration. Neither number follows the corpus or the cluster by itself, so that a corpus
+# gives the same vectors everywhere. Large corpora need more partitions: set them for
+# every word-vector job with this session setting.
+PARTITIONS_SETTING = "spark.tonecast.word2vec.partitions"
 WORD2VEC_PARTITIONS = 4
 WORD2VEC_ITERATIONS = 4
 
 
-def word2vec(tokens_col: str = "tokens", output_col: str = "features", num_partitions: int = WORD2VEC_PARTITIONS,
-             seed: int = 42) -> Word2Vec:
+def word2vec_partitions() -> int:
+    return int(SparkSession.active().conf.get(PARTITIONS_SETTING, str(WORD2VEC_PARTITIONS)))
+
+
+def word2vec(tokens_col: str = "tokens", output_col: str = "features", seed: int = 42) -> Word2Vec:
     """MLlib skip-gram Word2Vec: 30 wide, words seen at least twice."""
     return Word2Vec(
         vectorSize=VECTOR_SIZE,
@@ -33,17 +38,17 @@ def word2vec(tokens_col: str = "tokens", output_col: str = "features", num_parti
         inputCol=tokens_col,
         outputCol=output_col,
         seed=seed,
-        numPartitions=num_partitions,
+        numPartitions=word2vec_partitions(),
         maxIter=WORD2VEC_ITERATIONS,
     )
 
 
-def train_word_vectors(spark: SparkSession, data_dir: str, num_partitions: int = WORD2VEC_PARTITIONS) -> DataFrame:
+def train_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a vector for every corpus term seen at least twice; write them."""
     tokens, folder = corpus(spark, data_dir, "train_word_vectors")
     # A fixed row order makes the fit repeatable for a given partitioning.
-    ordered = tokens.repartition(num_partitions, "review_id").sortWithinPartitions("review_id")
-    model = word2vec(num_partitions=num_partitions).fit(ordered)
+    ordered = tokens.repartition(word2vec_partitions(), "review_id").sortWithinPartitions("review_id")
+    model = word2vec().fit(ordered)
     learned = model.getVectors().select(
         F.col("word").alias("term"), vector_to_array("vector", "float32").alias("vector")
     )
