@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tonecast.operators.joins import bytes_in_memory, join_lookup
+from tonecast.operators.joins import bytes_in_memory, frequent_keys, join_lookup
 from tonecast.operators.ranking import top_k_per_group, with_global_index
 from tonecast.plans.ingest import current_table, upsert_batches
 from tonecast.sources import tables
@@ -26,6 +26,19 @@ def test_salted_join_equals_broadcast_join(spark):
     assert left.count() == 4000 and left.where(F.col("idf").isNull()).count() == 3000
 
 
+def test_only_frequent_keys_are_copied(spark):
+    # One term in half of the rows, 5,000 rare ones, and rows without a term.
+    big = spark.range(20_000).selectExpr(
+        "id AS review_id", "CASE WHEN id % 2 = 0 THEN 'film' WHEN id % 401 <> 0 THEN 'rare' || id % 9999 END AS term")
+    expected = big.where("term = 'film' OR term IS NULL").select(F.xxhash64("term")).distinct()
+    assert sorted(frequent_keys(big, F.xxhash64("term"))) == sorted(r[0] for r in expected.collect())
+    small = big.select("term").distinct().withColumn("idf", F.length("term"))
+    joined = join_lookup(big, small, ["term"], how="left", spread_by=["review_id"], max_broadcast_bytes=0)
+    direct = big.join(small, ["term"], "left")
+    assert joined.exceptAll(direct).isEmpty() and direct.exceptAll(joined).isEmpty()
+    assert frequent_keys(big.limit(0), F.xxhash64("term")) == []
+
+
 def test_wide_rows_count_by_their_bytes(spark):
     rows = spark.range(100).selectExpr("id", "repeat('é', 500) AS text", "array_repeat(1.5F, 1000) AS vector", "array('ab', NULL) AS names")
     assert 900_000 < bytes_in_memory(rows) < 1_000_000

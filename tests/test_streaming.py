@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tonecast.sources import tables
 from tonecast.streaming import reviews as review_streams
 
@@ -89,6 +91,9 @@ def test_scoring_is_exactly_once_across_a_restart(spark, tmp_path):
     for late in ([(5, "dull", None, t - dt.timedelta(days=3))], [(5, "dull", None, t - dt.timedelta(days=3))]):
         spark.createDataFrame(late, tables.SCORE_REQUESTS_SCHEMA).write.mode("append").parquet(landing)
         scoring.start_scoring(spark, model_path, landing, output, ckpt).awaitTermination()
+    # Each request stands in the output of the batch that first saw it, and in no other.
+    per_batch = spark.read.parquet(output).groupBy("batch").agg(F.sort_array(F.collect_list("request_id")).alias("ids"))
+    assert [r.ids for r in per_batch.orderBy("batch").collect()] == [[1, 2], [3, 4], [5]]
     rows = scoring.scored_requests(spark, output).collect()
     assert sorted(r.request_id for r in rows) == [1, 2, 3, 4, 5]
     loaded = PipelineModel.load(model_path)

@@ -3,10 +3,10 @@
 Token tables are heavily skewed: a handful of common terms occur in most
 documents, so a plain sort-merge join on ``term`` would send a large share of
 all rows to a single task. A lookup table is therefore joined either by
-broadcast, when its size in bytes is measured to be small, or by a salted
-shuffle join: the large side spreads each key over ``salts`` sub-keys taken
-from a deterministic hash of other columns, and the lookup side is copied
-once per sub-key.
+broadcast, when its size in bytes is measured to be small, or by a shuffle
+join that spreads the frequent keys: their rows in the large side go to
+``salts`` sub-keys taken from a deterministic hash of other columns, and only
+their rows of the lookup side are copied, once per sub-key.
 """
 
 from __future__ import annotations
@@ -19,7 +19,9 @@ from pyspark.sql import types as T
 
 DEFAULT_BROADCAST_BYTES = 256 << 20  # as held in memory by every executor
 DEFAULT_SALTS = 32
-
+# A key is frequent from this share of the large side's rows on, so there are at most 1,000.
+FREQUENT_SHARE = 0.001
+TRACKED_KEYS = 20_000  # by the sketch that finds them
 
 ROW_BYTES = 64  # of a hash table's entry, besides its values
 
@@ -42,6 +44,16 @@ def bytes_in_memory(df: DataFrame) -> int:
     return df.agg(F.sum(row.cast("long"))).first()[0] or 0
 
 
+def frequent_keys(df: DataFrame, key: Column, share: float = FREQUENT_SHARE) -> list[int]:
+    """Values of the long column ``key`` that hold at least about ``share`` of the rows.
+
+    One pass with a sketch of bounded size; at most ``1 / share`` values are returned.
+    """
+    top = F.expr(f"approx_top_k(_key, {int(1 / share)}, {TRACKED_KEYS})")
+    found = df.select(key.alias("_key")).agg(F.count(F.lit(1)).alias("rows"), top.alias("top")).first()
+    return [item["item"] for item in found.top or [] if item["count"] >= share * found.rows]
+
+
 def join_lookup(
     big: DataFrame,
     small: DataFrame,
@@ -54,17 +66,21 @@ def join_lookup(
     """Join ``big`` to the lookup table ``small`` on the columns ``on``.
 
     ``small`` should be a written table or otherwise cheap to measure. Up to
-    ``max_broadcast_bytes`` it is broadcast; above it, both sides are
-    salted. ``spread_by`` names the columns of ``big`` whose hash picks a
-    row's salt (the whole row when empty); the choice is deterministic, so a
-    recomputed partition lands on the same sub-keys.
+    ``max_broadcast_bytes`` it is broadcast; above it, ``big`` is read once more
+    to find its frequent keys, which are then salted on both sides. ``spread_by``
+    names the columns of ``big`` whose hash picks a row's salt (the whole row when
+    empty); the choice is deterministic, so a recomputed partition lands on the
+    same sub-keys. A key that the sketch misses is joined just as rightly, in one task.
     """
     if how not in ("inner", "left"):
         raise ValueError("join_lookup supports inner and left joins")
     on = list(on)
     if bytes_in_memory(small) <= max_broadcast_bytes:
         return big.join(F.broadcast(small), on, how)
+    key = F.xxhash64(*on)
+    frequent = key.isin(frequent_keys(big, key))
     spread = [F.col(c) for c in (spread_by or big.columns)]
-    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*spread), F.lit(salts)).cast("int"))
-    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted_big.join(salted_small, [*on, "_salt"], how).drop("_salt")
+    salt = F.when(frequent, F.pmod(F.xxhash64(*spread), F.lit(salts)).cast("int")).otherwise(0)
+    copies = F.when(frequent, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    return big.withColumn("_salt", salt).join(
+        small.withColumn("_salt", F.explode(copies)), [*on, "_salt"], how).drop("_salt")

@@ -1,9 +1,13 @@
 """Exactly-once streaming scoring of classification requests.
 
-The saved cleaning-to-classifier model is loaded once when the query starts. Each
-micro-batch keeps one row per request, leaves out the requests that other batches have
-scored, and writes the rest to a folder of its own, which a repeated batch replaces. So
-a request is scored once however late it or its copies arrive, across restarts too.
+The saved cleaning-to-classifier model is loaded once when the query starts. Spark's
+state store remembers the id of every request seen, without a time limit, so a request is
+scored once however late it or its copies arrive, across restarts too. Each micro-batch
+writes to a folder of its own, which a repeated batch replaces; earlier results are never
+read again, so a batch costs as much after a year as on the first day.
+
+The ids are spread over as many state partitions as ``spark.sql.shuffle.partitions`` says
+at the first start. Long-running deployments keep them on disk with the RocksDB store.
 """
 
 from __future__ import annotations
@@ -40,15 +44,13 @@ def start_scoring(
     spark.createDataFrame([], SCORED_SCHEMA).write.mode("ignore").parquet(f"{output}/batch=-1")
 
     def score(requests: DataFrame, batch: int) -> None:
-        earlier = requests.sparkSession.read.schema(f"{SCORED_SCHEMA}, batch long").parquet(output)
-        new = requests.dropDuplicates(["request_id"]).join(
-            earlier.where(F.col("batch") != batch).select("request_id"), "request_id", "left_anti")
-        texts = new.select("request_id", "received_at", F.coalesce("text", F.lit("")).alias("review"))
+        texts = requests.select("request_id", "received_at", F.coalesce("text", F.lit("")).alias("review"))
         model.transform(texts).select("request_id", "received_at", "prediction").write.mode("overwrite").parquet(
             f"{output}/batch={batch}")
 
     return (
         request_stream(spark, source, max_files_per_trigger)
+        .dropDuplicates(["request_id"])
         .writeStream.foreachBatch(score)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
