@@ -14,7 +14,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonecast.plans import cleaning, ingest, profiles, sentiment, terms, tuning, vectors
+from tonecast.plans import (
+    aspects,
+    cleaning,
+    ingest,
+    profiles,
+    requests,
+    retraining,
+    sentiment,
+    terms,
+    tuning,
+    vectors,
+)
 from tonecast.sources import delimited
 from tonecast.storage import run_folder
 
@@ -23,7 +34,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 def jobs() -> dict[str, Job]:
     """Every job that reads a tables folder, by name."""
-    modules = (cleaning, profiles, terms, vectors, ingest, sentiment, tuning)
+    modules = (cleaning, profiles, terms, vectors, ingest, sentiment, tuning, requests, retraining, aspects)
     found: dict[str, Job] = {}
     for module in modules:
         for name in getattr(module, "JOBS", ()):
