@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from sqlcheck import mismatch
@@ -128,3 +129,15 @@ def test_tables_with_nulls_and_repeated_rows(spark, data_root):
     assert repeated_passages.remove_repeated_passages(spark, odd).count() == rows
     assert near_copies.link_near_copies(spark, odd).count() >= rows
     assert exact_copies.find_exact_copies(spark, odd).count() == rows
+
+
+def test_only_groups_without_any_possible_partner_are_left_out():
+    rows = [(RANDOM.randrange(9), size := RANDOM.randrange(1, 60), RANDOM.randrange(1, size + 1)) for _ in range(300)]
+    token, size, rest = np.array(rows, np.int64).T
+    kept = near_copies.has_partner(token, size, rest)
+    for i, (t, s, r) in enumerate(rows):
+        others = [row for j, row in enumerate(rows) if j != i and row[0] == t]
+        if any(near_copies.similar(min(r, other_rest), s, other) for _, other, other_rest in others):
+            assert kept[i]
+    assert not kept.all()
+    assert not near_copies.has_partner(*np.zeros((3, 0), np.int64)).size

@@ -53,6 +53,19 @@ def early(rest: pd.Series | Column, size: pd.Series | Column):
     return 9 * rest >= 8 * size
 
 
+def has_partner(token: np.ndarray, size: np.ndarray, rest: np.ndarray) -> np.ndarray:
+    """For each row, whether another row of its token has a size that it could link with.
+
+    With ``rest`` shingles left, a set of ``size`` links at most with sets from 4/5 of its
+    size up to 9/4 of ``rest`` less its size. That range holds the row itself if it is early.
+    """
+    place = np.unique(token, return_inverse=True)[1].astype(np.int64) << 32
+    sizes = np.sort(place + size)
+    least, most = place + (4 * size + 4) // 5, place + np.maximum((9 * rest - 4 * size) // 4, 0)
+    found = np.searchsorted(sizes, most, "right") - np.searchsorted(sizes, least, "left")
+    return found > early(rest, size)
+
+
 def shingle_levels(docs: DataFrame) -> np.ndarray:
     """For each cell of shingle hashes, how far its count lies above the average, in powers of two."""
     cells, size = 1 << CELL_BITS, (1 << CELL_BITS) // BLOCKS
@@ -108,12 +121,15 @@ def _signatures(docs: DataFrame, levels) -> DataFrame:
 
 
 def _shared_prefixes(tokens: DataFrame) -> DataFrame:
-    """Groups that share a prefix shingle: ``token``, ``group``, ``size``, ``rest`` and the earliest group as leader."""
+    """Groups that share a prefix shingle: ``token``, ``group``, ``size``, ``rest`` and the earliest group as leader.
+
+    Groups whose sizes rule out every link at a shingle are left out there.
+    """
     columns = ["token", "group", "size", "rest"]
 
     def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = pd.concat([pd.DataFrame({column: [] for column in columns}, dtype=np.int64), *batches])
-        rows = rows[rows["token"].duplicated(keep=False)]
+        rows = rows[has_partner(*(rows[column].to_numpy(np.int64) for column in ("token", "size", "rest")))]
         rows = rows.assign(late=~early(rows["rest"], rows["size"]), place=rows["size"] - rows["rest"])
         rows = rows.sort_values(["token", "late", "place", "group"])
         first = rows.groupby("token")[["group", "size", "rest", "late"]].transform("first")
