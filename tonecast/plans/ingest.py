@@ -6,20 +6,24 @@ so whole files are never shuffled to compare them.
 Upserts use a keyed, batch-partitioned target (merge on read): every batch
 lands in its own partition and is merged there with what the partition holds,
 so a batch may arrive in several deliveries and a repeated one changes nothing;
-the current table is the latest row per key over all batches, and compaction
-writes that table out. Spark has no transactional table format on its
-default classpath, so this is the idempotent merge available with plain
-Parquet.
+the current table is the latest row per key over all batches. Compaction writes
+that table once and names the batch files it replaces, which readers then pass
+over. Spark has no transactional table format on its default classpath, so this
+is the idempotent merge available with plain Parquet.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tonecast.operators.joins import join_lookup
 from tonecast.operators.versions import CLASS_LABELS, current_versions
 from tonecast.sources import tables
+from tonecast.sources.delimited import is_missing_path
 from tonecast.sources.feeds import parse_records
 from tonecast.storage import materialize, run_folder, write_table
 
@@ -113,10 +117,64 @@ def upsert_batches(batches: DataFrame, target: str, batch_col: str, key: str = "
      .partitionBy(batch_col).parquet(target))
 
 
+_COMPACTIONS_SCHEMA = "number long, folder string, replaced array<string>"
+
+
+def _compactions(spark: SparkSession, target: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(_COMPACTIONS_SCHEMA).parquet(f"{target}/_compactions")
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
+        return None
+
+
+def _last_compaction(spark: SparkSession, target: str) -> Row | None:
+    compactions = _compactions(spark, target)
+    return compactions.orderBy(F.desc("number")).first() if compactions else None
+
+
+def _stored_versions(spark: SparkSession, target: str, columns: list[str], last: Row | None) -> DataFrame:
+    """Rows of the ``last`` compaction and of the batch files written since."""
+    if last is None:
+        return spark.read.parquet(target).select(*columns)
+    compacted = spark.read.parquet(last["folder"]).select(*columns)
+    batches = spark.read.schema(compacted.schema).parquet(target)
+    since = batches.where(~F.col("_metadata.file_path").isin(last["replaced"]))
+    return compacted.unionByName(since.select(*columns))
+
+
 def current_table(spark: SparkSession, target: str, columns: list[str], key: str = "review_id",
                   order: str = "ingested_at") -> DataFrame:
     """The latest row per key over every batch of the target."""
-    return current_versions(spark.read.parquet(target).select(*columns), key=key, order=order)
+    stored = _stored_versions(spark, target, columns, _last_compaction(spark, target))
+    return current_versions(stored, key=key, order=order)
+
+
+def compact_batches(spark: SparkSession, target: str, columns: list[str], key: str = "review_id",
+                    order: str = "ingested_at") -> None:
+    """Write the current ``columns`` of the target as one table, read from then on instead of the batch files so far.
+
+    The new table counts once its record is written, so a failed compaction changes nothing.
+    Batches that arrive or are repeated later are new files and read beside it. An upsert that
+    replaces a file while it is read makes the compaction fail; run it again then. Replaced
+    files stay, as running queries may read them: see :func:`replaced_files`.
+    """
+    last = _last_compaction(spark, target)
+    stored = _stored_versions(spark, target, columns, last)
+    folder = f"{target}/_compacted/{uuid.uuid4().hex}"
+    write_table(current_versions(stored, key=key, order=order), folder)
+    record = (last["number"] + 1 if last else 0, folder, stored.inputFiles())
+    spark.createDataFrame([record], _COMPACTIONS_SCHEMA).coalesce(1).write.mode("append").parquet(
+        f"{target}/_compactions")
+
+
+def replaced_files(spark: SparkSession, target: str) -> DataFrame:
+    """``path`` of every file that compactions have replaced; no new reader of the current table needs them."""
+    compactions = _compactions(spark, target)
+    if compactions is None:
+        return spark.createDataFrame([], "path string")
+    return compactions.select(F.explode("replaced").alias("path")).distinct()
 
 
 def upsert_reviews_latest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tonecast.operators.versions import current_versions, normalized_sentiment, quarantine_reason
-from tonecast.plans.ingest import current_table, upsert_batches
+from tonecast.plans.ingest import compact_batches, current_table, upsert_batches
 from tonecast.sources import tables
 from tonecast.storage import materialize, write_table
 
@@ -62,12 +62,13 @@ def current_reviews(spark: SparkSession, target: str) -> DataFrame:
     return current_table(spark, target, tables.REVIEW_COLUMNS)
 
 
-def compact_reviews(spark: SparkSession, target: str, output: str) -> DataFrame:
-    """Write the current-versions table of ``target`` (one row per review) to
-    ``output`` and return it. Micro-batches stay cheap (each writes only its
-    own rows); compaction pays the per-key merge once, whenever it runs."""
-    current_reviews(spark, target).write.mode("overwrite").parquet(output)
-    return spark.read.parquet(output)
+def compact_reviews(spark: SparkSession, target: str) -> DataFrame:
+    """Merge the micro-batches of ``target`` into one table of current reviews, and return these.
+
+    Micro-batches stay cheap (each writes only its own rows); compaction pays the per-key
+    merge once, whenever it runs, and later readers no longer open the batches it merged."""
+    compact_batches(spark, target, tables.REVIEW_COLUMNS)
+    return current_reviews(spark, target)
 
 
 def _count_changes(moved: DataFrame) -> DataFrame:
