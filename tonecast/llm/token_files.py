@@ -40,7 +40,7 @@ ENTRY = np.dtype([("has_id", "<u1"), ("doc_id", "<i8"), ("n_tokens", "<u8"), ("s
 COMPRESSION_LEVEL = 3
 
 # Encoded words that a Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1_200_000
+REMEMBERED_WORDS = 400_000
 TEXTS_AT_ONCE = 200
 SEPARATOR = b"\x01"  # always a token of its own between spaces
 
