@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
 from tonecast.operators.joins import bytes_in_memory, frequent_keys, join_lookup
 from tonecast.operators.ranking import top_k_per_group, with_global_index
+from tonecast.plans import sentiment, vectors
 from tonecast.plans.ingest import current_table, upsert_batches
 from tonecast.sources import tables
 
@@ -108,3 +110,14 @@ def test_revision_pairs_for_a_review_with_many_versions(spark, tmp_path):
     assert sum(r.revisions for r in report) == 300
     flips = sum(1 for i in range(1, 301) if (i // 3) % 2 != ((i - 1) // 3) % 2)
     assert sum(r.label_flips for r in report) == flips
+
+
+def test_word_vectors_are_learned_in_more_parts_from_a_larger_corpus(spark, monkeypatch):
+    texts = spark.range(60).select(F.col("id").alias("review_id"), F.split(F.lit("good film bad plot fine end"), " ").alias("tokens"))
+    assert vectors.word2vec_partitions(texts) == vectors.word2vec_partitions(texts.limit(0)) == vectors.WORD2VEC_PARTITIONS
+    monkeypatch.setattr(vectors, "WORDS_PER_PARTITION", 50)
+    assert vectors.word2vec_partitions(texts) == 8
+    fitted = []
+    monkeypatch.setattr(sentiment, "feature_pipeline", lambda mode, partitions: fitted.append(partitions) or Pipeline(stages=[]))
+    sentiment.fit_feature_model(texts, "word2vec")
+    assert fitted == [8]

@@ -49,7 +49,7 @@ from tonecast.operators.versions import (
 from tonecast.plans.common import stop_lists
 from tonecast.plans.ingest import ingest_uploads
 from tonecast.plans.profiles import label_profile, reports_from_label_profile
-from tonecast.plans.vectors import word2vec, word2vec_partitions
+from tonecast.plans.vectors import WORD2VEC_PARTITIONS, word2vec, word2vec_partitions
 from tonecast.sources import tables
 from tonecast.storage import materialize, run_folder, write_table
 
@@ -62,10 +62,10 @@ UNBOUNDED_VOCABULARY = 2**31 - 1
 SMOKE_SENTENCES = ("I like this movie", "It is so bad")
 
 
-def feature_pipeline(mode: str) -> Pipeline:
-    """Tokens in, ``features`` out, for one feature mode."""
+def feature_pipeline(mode: str, partitions: int = WORD2VEC_PARTITIONS) -> Pipeline:
+    """Tokens in, ``features`` out, for one feature mode; word vectors are learned in ``partitions``."""
     if mode == "word2vec":
-        stages = [word2vec(seed=SEED)]
+        stages = [word2vec(seed=SEED, partitions=partitions)]
     elif mode == "count_idf":
         stages = [
             CountVectorizer(inputCol="tokens", outputCol="tf", vocabSize=UNBOUNDED_VOCABULARY, minDF=1.0),
@@ -217,10 +217,12 @@ def prepare_run(spark: SparkSession, data_dir: str, job: str) -> PreparedRun:
 
 def fit_feature_model(train: DataFrame, mode: str, keys: tuple[str, ...] = ("review_id",)) -> PipelineModel:
     """Fit the features of ``mode`` on tokenized rows."""
-    if mode == "word2vec":
-        # A fixed row order keeps the word-vector fit repeatable.
-        train = train.repartition(word2vec_partitions(), *keys).sortWithinPartitions(*keys)
-    return feature_pipeline(mode).fit(train)
+    if mode != "word2vec":
+        return feature_pipeline(mode).fit(train)
+    partitions = word2vec_partitions(train)
+    # A fixed row order keeps the word-vector fit repeatable.
+    ordered = train.repartition(partitions, *keys).sortWithinPartitions(*keys)
+    return feature_pipeline(mode, partitions).fit(ordered)
 
 
 def with_features(run: PreparedRun, mode: str = "word2vec") -> FeaturesRun:
