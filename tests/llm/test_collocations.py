@@ -59,6 +59,23 @@ def test_collocations_match_a_plain_count(spark, folder, kept_bits):
     assert sorted(tuple(row) for row in found) == _expected(rows, 12, 50)
 
 
+def test_the_table_of_cells_grows_with_the_corpus():
+    fewest, most = collocations.CELL_BITS
+    assert collocations.cells_for(0, 100) == collocations.cells_for(500_000_000, 100) == 1 << fewest
+    for size in (2_000_000_000, 6_000_000_000):
+        runs = size * collocations.LONGEST // 6  # words of five letters
+        assert runs / collocations.cells_for(size, 100) < 50
+    assert collocations.cells_for(10**15, 100) == 1 << most
+
+
+def test_phrases_are_the_same_where_tasks_send_their_runs_early(spark, folder, monkeypatch):
+    monkeypatch.setattr(collocations, "HELD_RUNS", 50)
+    monkeypatch.setattr(collocations, "CELL_BITS", (9, 9))  # so few that every cell is frequent
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(_rows())], "doc_id long, lang string, text string")
+    found = collocations.collocations(docs, folder, min_count=12, top=50).collect()
+    assert sorted(tuple(row) for row in found) == _expected(_rows(), 12, 50)
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     a, n, l, r = 987_654_321_987, 98_765_432_109_876, 1_234_567_890_123, 2_345_678_901_234
     row = spark.createDataFrame([(a, n, l, r)], "a long, n long, l long, r long")

@@ -1,14 +1,14 @@
 """Phrases whose words stand together far more often than they would by chance.
 
 Prefix polynomials over a block of texts give the fingerprint of every run of one to five words in a few array
-operations. A first pass counts fingerprints in a table of fixed size; a run can only be frequent if its cell is. The
+operations. A first pass counts fingerprints in a table of cells; a run can only be frequent if its cell is. The
 second pass sends on just those runs: fingerprint, a checksum of the run's own text, count, and a pointer to one
 occurrence. The shuffle adds them up, and runs with one fingerprint but different texts stay apart by their checksums.
 Only for frequent phrases are the words themselves read again, from the texts that the pointers name.
 
 A run can only be frequent if both runs that lack its first or last word are, so it is sent on only with them. The
 first pass saves work but never loses a phrase. It stops saving once an average cell reaches ``min_count``, so
-that should grow with the corpus.
+the table grows with the corpus, up to a size that every task can hold.
 """
 
 from __future__ import annotations
@@ -24,10 +24,11 @@ from tonecast.llm.hashing import BASE, INVERSE, LETTERS, mix, powers
 from tonecast.storage import materialize, run_folder
 
 LONGEST = 5  # words
-CELL_BITS = 24
+CELL_BITS = 24, 28  # fewest and most; a task holds a byte per cell if ``min_count`` fits in one
 BLOCKS = 64  # parts in which the table of cells is added up
 BLOCK_BYTES = 1 << 22  # of text handled together
 HELD_RUNS = 1_000_000  # rows that a task adds up before it sends them on
+SENT_RUNS = 100_000  # rows sent on together
 UNKNOWN_LANGUAGE = "und"
 
 GAP, BREAK = 1, 2
@@ -65,11 +66,15 @@ class Runs:
         return first, mix(values[first] + np.uint64(self._seed * length % (1 << 64)))
 
     def likely(self, cells: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Length, first words and fingerprints of all runs that may be frequent, as all runs within them may."""
+        """Length, first words and fingerprints of all runs that may be frequent, as all runs within them may.
+
+        ``cells`` has a bit per cell.
+        """
         passing = np.ones(len(self._words) + 1, bool)
         for length in range(1, LONGEST + 1):
             first, prints = self.fingerprints(length)
-            chosen = passing[first] & (passing[first + 1] | (length == 1)) & cells[cell_of(prints)]
+            chosen = np.flatnonzero(passing[first] & (passing[first + 1] | (length == 1)))
+            chosen = chosen[is_set(cells, cell_of(prints[chosen], len(cells) * 8))]
             first, prints = first[chosen], prints[chosen]
             passing = np.zeros(len(passing), bool)
             passing[first] = True
@@ -83,8 +88,24 @@ class Runs:
         return b" ".join(self.raw[self.starts[first]:self.ends[first + length - 1]].translate(TO_LOWER).split())
 
 
-def cell_of(prints: np.ndarray) -> np.ndarray:
-    return (prints >> np.uint64(64 - CELL_BITS)).astype(np.int64)
+def cell_of(prints: np.ndarray, cells: int) -> np.ndarray:
+    """The cell of every fingerprint among ``cells``, a power of two."""
+    return (prints >> np.uint64(65 - cells.bit_length())).astype(np.int64)
+
+
+def is_set(bits: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return (bits[places >> 3] >> (7 - (places & 7)).astype(np.uint8) & 1).astype(bool)
+
+
+def cells_for(text_bytes: int, min_count: int) -> int:
+    """How many cells keep an average one well below ``min_count`` runs, as far as a task can hold them."""
+    fewest, most = CELL_BITS
+    return 1 << min(max((2 * text_bytes // min_count).bit_length(), fewest), most)
+
+
+def add_up_to(limit: int, counts: np.ndarray, more: np.ndarray) -> np.ndarray:
+    """Sums that stop at ``limit``, in the narrow type of ``counts``."""
+    return np.minimum(counts.astype(np.int64) + more, limit).astype(counts.dtype)
 
 
 def hash_of(text: bytes) -> int:
@@ -104,33 +125,36 @@ def _blocks(batch: pd.DataFrame) -> Iterator[tuple[str, pd.DataFrame, list[bytes
 
 
 def frequent_cells(texts: DataFrame, min_count: int) -> np.ndarray:
-    """For each cell of fingerprints, whether it holds ``min_count`` runs or more."""
-    cells, size = 1 << CELL_BITS, (1 << CELL_BITS) // BLOCKS
-    narrow = np.min_scalar_type(min_count)
+    """A bit for each cell of fingerprints: whether it holds ``min_count`` runs or more."""
+    cells = cells_for(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0, min_count)
+    size = cells // BLOCKS
+    narrow = np.min_scalar_type(min_count)  # a cell that is frequent in one task needs no exact count
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros(cells, np.uint32)
+        counts = np.zeros(cells, narrow)
         for batch in batches:
             for language, _, block in _blocks(batch):
                 runs = Runs(block, language)
                 for length in range(1, LONGEST + 1):
-                    np.add.at(counts, cell_of(runs.fingerprints(length)[1]), np.uint32(1))
-        if counts.any():  # a cell that is frequent in one task needs no exact count
-            parts = np.minimum(counts, min_count).astype(narrow).reshape(BLOCKS, size)
-            yield pd.DataFrame({"block": range(BLOCKS), "cells": [part.tobytes() for part in parts]})
+                    found, times = np.unique(cell_of(runs.fingerprints(length)[1], cells), return_counts=True)
+                    counts[found] = add_up_to(min_count, counts[found], times)
+        if counts.any():
+            for block, part in enumerate(counts.reshape(BLOCKS, size)):
+                yield pd.DataFrame({"block": [block], "cells": [part.tobytes()]})
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for block, counts in zip(batch["block"], batch["cells"], strict=True):
-                sums[block] = sums.get(block, 0) + np.frombuffer(counts, narrow).astype(np.int64)
+                counts = np.frombuffer(counts, narrow)
+                sums[block] = add_up_to(min_count, sums[block], counts) if block in sums else counts.copy()
         for block, total in sums.items():
             yield pd.DataFrame({"block": [block], "cells": [np.packbits(total >= min_count).tobytes()]})
 
     schema = "block int, cells binary"
-    frequent = np.zeros((BLOCKS, size), bool)
+    frequent = np.zeros((BLOCKS, size // 8), np.uint8)
     for row in texts.select("lang", "text").mapInPandas(count, schema).repartition("block").mapInPandas(add, schema).collect():
-        frequent[row["block"]] = np.unpackbits(np.frombuffer(row["cells"], np.uint8))
+        frequent[row["block"]] = np.frombuffer(row["cells"], np.uint8)
     return frequent.ravel()
 
 
@@ -146,6 +170,11 @@ def _added_up(counts: list[pd.DataFrame]) -> pd.DataFrame:
         {"occurrences": "sum"} | dict.fromkeys(POINTER, "first"))
 
 
+def _in_slices(runs: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    for start in range(0, len(runs), SENT_RUNS):
+        yield runs.iloc[start:start + SENT_RUNS]
+
+
 def count_runs(texts: DataFrame, min_count: int, kept_bits: int = 64) -> DataFrame:
     """Runs of words that occur ``min_count`` times or more in their language, each with a pointer to one occurrence.
 
@@ -155,40 +184,44 @@ def count_runs(texts: DataFrame, min_count: int, kept_bits: int = 64) -> DataFra
     frequent = texts.sparkSession.sparkContext.broadcast(frequent_cells(texts, min_count))
     mask = np.uint64((1 << kept_bits) - 1)
 
+    def found_in(runs: Runs, cells: np.ndarray) -> Iterator[pd.DataFrame]:
+        """The runs of each length that may be frequent, with their first and last word."""
+        yield pd.DataFrame({"words": [0], "fingerprint": [0], "checksum": [0], "occurrences": [len(runs.starts)],
+                            "first": [0], "last": [0]})
+        for length, first, prints in runs.likely(cells):
+            prints = prints & mask
+            _, example, group, times = np.unique(prints, return_index=True, return_inverse=True, return_counts=True)
+            # Runs that only share the fingerprint of the example count by themselves.
+            other = np.flatnonzero(~runs.same_words(first, first[example][group], length)) if len(first) else example
+            times = times - np.bincount(group[other], minlength=len(times))
+            chosen = np.concatenate([example, other])
+            begin = first[chosen]
+            yield pd.DataFrame({
+                "words": length, "fingerprint": prints[chosen].view(np.int64),
+                "checksum": np.array([hash_of(runs.phrase(k, length)) for k in begin.tolist()], np.uint64).view(np.int64),
+                "occurrences": np.concatenate([times, np.ones(len(other), np.int64)]),
+                "first": begin, "last": begin + length - 1})
+
     def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cells, held = frequent.value, []
         for batch in batches:
             for language, rows, block in _blocks(batch):
                 runs = Runs(block, language)
-                offsets = np.cumsum([1] + [len(text) + 1 for text in block])
-                parts = [pd.DataFrame({"words": [0], "fingerprint": [0], "checksum": [0], "occurrences": [len(runs.starts)],
-                                       "first": [0], "last": [0]})]
-                for length, first, prints in runs.likely(cells):
-                    prints = prints & mask
-                    _, example, group, times = np.unique(prints, return_index=True, return_inverse=True, return_counts=True)
-                    # Runs that only share the fingerprint of the example count by themselves.
-                    other = np.flatnonzero(~runs.same_words(first, first[example][group], length)) if len(first) else example
-                    times = times - np.bincount(group[other], minlength=len(times))
-                    chosen = np.concatenate([example, other])
-                    begin = first[chosen]
-                    parts.append(pd.DataFrame({
-                        "words": length, "fingerprint": prints[chosen].view(np.int64),
-                        "checksum": np.array([hash_of(runs.phrase(k, length)) for k in begin.tolist()], np.uint64).view(np.int64),
-                        "occurrences": np.concatenate([times, np.ones(len(other), np.int64)]),
-                        "first": begin, "last": begin + length - 1}))
-                found = pd.concat(parts)
                 if not len(runs.starts):
                     continue
-                start, end = runs.starts[found["first"]], runs.ends[found["last"]]
-                row = np.searchsorted(offsets, start, "right") - 1
-                held.append(found.drop(columns=["first", "last"]).assign(
-                    lang=language, doc_id=rows["doc_id"].to_numpy()[row], text_key=rows["text_key"].to_numpy()[row],
-                    start=start - offsets[row], length=end - start))
-                if sum(map(len, held)) > HELD_RUNS:
-                    yield _added_up(held)
-                    held = []
+                offsets = np.cumsum([1] + [len(text) + 1 for text in block])
+                for found in found_in(runs, cells):
+                    start, end = runs.starts[found["first"]], runs.ends[found["last"]]
+                    row = np.searchsorted(offsets, start, "right") - 1
+                    held.append(found.drop(columns=["first", "last"]).assign(
+                        lang=language, doc_id=rows["doc_id"].to_numpy()[row], text_key=rows["text_key"].to_numpy()[row],
+                        start=start - offsets[row], length=end - start))
+                    if sum(map(len, held)) > HELD_RUNS:
+                        held = [_added_up(held)]
+                        if len(held[0]) > HELD_RUNS // 2:  # few runs repeat
+                            yield from _in_slices(held.pop())
         if held:
-            yield _added_up(held)
+            yield from _in_slices(_added_up(held))
 
     pointer = [F.first(name).alias(name) for name in POINTER]
     return texts.mapInPandas(emit, RUN_SCHEMA).groupBy(*RUN).agg(F.sum("occurrences").alias("occurrences"), *pointer).where((F.col("occurrences") >= min_count) | (F.col("words") == 0))
