@@ -66,3 +66,10 @@ def test_changed_documents_fail_the_proof(spark, folder):
     found = manifest.build_manifest(docs, folder, changed).collect()
     assert {r.doc_id for r in found if not r.verified} == {row[0] for row in MANY if row[0] % 2 == 0}
     assert all((r.folded_root == r.root) == r.verified for r in found)
+
+
+def test_every_proof_is_followed_to_its_end(spark, folder, monkeypatch):
+    monkeypatch.setattr(manifest, "fold", lambda leaf, steps: f"{leaf} after {len(steps)} steps")
+    docs = spark.createDataFrame([(*row, 0) for row in MANY[:20]], SCHEMA)
+    found = manifest.build_manifest(docs, folder).collect()
+    assert all(r.folded_root == f"{r.leaf} after {len(r.steps)} steps" and not r.verified for r in found)

@@ -208,7 +208,7 @@ def build_manifest(docs: DataFrame, folder: str, found: Column | None = None) ->
                 own = climb([node["digest"] for node in members], levels_of(size))[1]
                 for node, path in zip(members, own, strict=True):
                     path = [*path, *steps]
-                    folded = root if node["found"] == node["digest"] else fold(node["found"], path)
+                    folded = fold(node["found"], path)
                     rows.append((node["doc_id"], node["digest"], subroot, root, digest_of("".join(path).replace("*", "")),
                                  folded, folded == root, path))
                 result = pd.DataFrame(rows, columns=["doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root",
