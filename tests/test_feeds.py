@@ -61,7 +61,6 @@ def test_parser_agrees_with_python_csv_on_the_uploads(sf001):
     import io
     import os
 
-
     feeds = pd.read_parquet(os.path.join(sf001, "feed_files.parquet"))
     checked = 0
     for upload in feeds.itertuples():
