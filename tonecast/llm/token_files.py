@@ -23,6 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -40,9 +41,9 @@ ENTRY = np.dtype([("has_id", "<u1"), ("doc_id", "<i8"), ("n_tokens", "<u8"), ("s
 COMPRESSION_LEVEL = 3
 
 # Encoded words that a Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
-TEXTS_AT_ONCE = 200
-SEPARATOR = b"\x01"  # always a token of its own between spaces
+REMEMBERED_WORDS = 1_000_000
+CHARACTERS_AT_ONCE = 4_000_000
+SEPARATOR = "\x01"  # always a token of its own between spaces
 
 
 class WordEncoder:
@@ -50,13 +51,13 @@ class WordEncoder:
 
     Valid for vocabularies whose tokens never span white space. Only ASCII white
     space separates words here; the tokenizer itself handles all other kinds. Sent
-    as a broadcast variable, it keeps the words it knows between a worker's tasks.
+    as a broadcast variable, it keeps the words it knows between a worker's tasks, as
+    one Arrow array with all their ids in another, which takes a few dozen bytes a word.
     """
 
     def __init__(self, vocabulary: str):
         self._vocabulary = vocabulary
         self._tokenizer = None
-        self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers, end mark included."""
@@ -65,32 +66,58 @@ class WordEncoder:
 
             os.environ["TOKENIZERS_PARALLELISM"] = "false"
             self._tokenizer = Tokenizer.from_str(self._vocabulary)
-            self._separator_id = np.frombuffer(self._alone(SEPARATOR.decode()), "<u4")[0]
+            self._separator_id = self._alone(SEPARATOR)[0]
+            self._forget()
+        first, size = 0, 0
+        for last, text in enumerate(texts, 1):
+            size += len(text)
+            if size >= CHARACTERS_AT_ONCE or last == len(texts):
+                yield from self._encode_together(texts[first:last])
+                first, size = last, 0
+
+    def _encode_together(self, texts: list[str]) -> Iterator[bytes]:
+        split = pc.ascii_split_whitespace(pa.array([text.encode("utf-8", "replace") for text in texts], pa.binary()).cast(pa.string()))
+        coded = split.flatten().dictionary_encode()
+        places, words = self._places(coded.dictionary), coded.indices.to_numpy()
+        starts, sizes = self._starts[places][words], np.diff(self._starts)[places][words]
+        ends = np.cumsum(sizes)
+        ids = self._ids[np.repeat(starts - ends + sizes, sizes) + np.arange(sizes.sum())]
+        bounds = np.concatenate([[0], ends])[split.offsets.to_numpy()].tolist()
         end = struct.pack("<I", END_OF_DOCUMENT)
-        for first in range(0, len(texts), TEXTS_AT_ONCE):
-            split = [text.encode("utf-8", "replace").split() for text in texts[first:first + TEXTS_AT_ONCE]]
-            self._learn(set().union(*split))
-            for words in split:
-                yield b"".join(map(self._known.__getitem__, words)) + end
-
-    def _learn(self, words: set[bytes]) -> None:
-        """Adds the ids of new words, encoded together with a separator between them."""
-        new = [word for word in words if word not in self._known]
-        if len(self._known) + len(new) > REMEMBERED_WORDS:
-            self._known.clear()
-            new = list(words)
-        together = [word for word in new if SEPARATOR not in word]
-        joined = (b" " + SEPARATOR + b" ").join([*together, b""]).decode()
+        for start, stop in zip(bounds, bounds[1:]):
+            yield ids[start:stop].tobytes() + end
+
+    def _places(self, words: pa.Array) -> np.ndarray:
+        """Where the known words hold each of ``words``; new ones are added."""
+        found = pc.index_in(words, self._words)
+        if len(self._words) + found.null_count > REMEMBERED_WORDS:
+            self._forget()
+            found = pc.index_in(words, self._words)
+        new = words.filter(found.is_null())
+        if len(new):
+            ids, sizes = self._encode_words(new.to_pylist())
+            self._words = pa.concat_arrays([self._words, new])
+            self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum(sizes)])
+            self._ids = np.concatenate([self._ids, ids])
+        places = found.fill_null(-1).to_numpy().astype(np.int64)
+        places[places < 0] = np.arange(len(self._words) - len(new), len(self._words))
+        return places
+
+    def _forget(self) -> None:
+        self._words, self._starts, self._ids = pa.array([], pa.string()), np.zeros(1, np.int64), np.zeros(0, "<u4")
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``words`` in one array, and how many each has; encoded together with a separator between them."""
+        if any(SEPARATOR in word for word in words):
+            ids = [self._alone(word) for word in words]
+            return np.concatenate(ids), np.array([len(of_word) for of_word in ids])
+        joined = f" {SEPARATOR} ".join([*words, ""])
         ids = np.array(self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
-        ends = np.flatnonzero(ids == self._separator_id)
-        starts = np.concatenate([[0], ends + 1])[:-1] * 4
-        raw = ids.tobytes()
-        self._known.update(
-            (word, raw[start:end]) for word, start, end in zip(together, starts.tolist(), (ends * 4).tolist(), strict=True))
-        self._known.update((word, self._alone(word.decode())) for word in new if SEPARATOR in word)
-
-    def _alone(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        separators = ids == self._separator_id
+        return ids[~separators], np.diff(np.flatnonzero(separators), prepend=-1) - 1
+
+    def _alone(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
 
 def seek_table(entries: np.ndarray) -> bytes:
