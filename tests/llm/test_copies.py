@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -141,3 +142,14 @@ def test_only_groups_without_any_possible_partner_are_left_out():
             assert kept[i]
     assert not kept.all()
     assert not near_copies.has_partner(*np.zeros((3, 0), np.int64)).size
+
+
+def test_cells_of_shingles_are_counted_in_a_byte_each():
+    text = "a made up text of seven words"
+    tracemalloc.start()
+    counts = near_copies.cell_counts(iter([[text] * 200, [None, "", text], [text] * 100]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sorted(counts[counts > 0].tolist()) == [255, 255, 255]
+    assert near_copies.cell_counts(iter([[text, text]])).sum() == 6
+    assert peak < 2 * len(counts)

@@ -66,18 +66,27 @@ def has_partner(token: np.ndarray, size: np.ndarray, rest: np.ndarray) -> np.nda
     return found > early(rest, size)
 
 
+def cell_counts(texts: Iterator[list[str | None]]) -> np.ndarray:
+    """For each cell, how many shingles of ``texts`` fall in it, counted up to 255.
+
+    Higher counts of one task make no difference to the order that matters, and a byte a cell keeps the task small.
+    """
+    counts = np.zeros(1 << CELL_BITS, np.uint8)
+    for some in texts:
+        for words in word_hashes(some):
+            cells, times = np.unique((shingles(words, WORDS) >> np.uint64(64 - CELL_BITS)).astype(np.int64), return_counts=True)
+            counts[cells] = np.minimum(counts[cells] + times, 255)
+    return counts
+
+
 def shingle_levels(docs: DataFrame) -> np.ndarray:
     """For each cell of shingle hashes, how far its count lies above the average, in powers of two."""
-    cells, size = 1 << CELL_BITS, (1 << CELL_BITS) // BLOCKS
+    size = (1 << CELL_BITS) // BLOCKS
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros(cells, np.uint32)
-        for batch in batches:
-            for words in word_hashes(batch["text"].tolist()):
-                np.add.at(counts, (shingles(words, WORDS) >> np.uint64(64 - CELL_BITS)).astype(np.int64), np.uint32(1))
-        if counts.any():  # higher counts of one task make no difference to the order that matters
-            parts = np.minimum(counts, 255).astype(np.uint8).reshape(BLOCKS, size)
-            yield pd.DataFrame({"block": range(BLOCKS), "counts": [part.tobytes() for part in parts]})
+        counts = cell_counts(batch["text"].tolist() for batch in batches)
+        if counts.any():
+            yield pd.DataFrame({"block": range(BLOCKS), "counts": [part.tobytes() for part in counts.reshape(BLOCKS, size)]})
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[int, np.ndarray] = {}
