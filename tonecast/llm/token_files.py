@@ -43,6 +43,7 @@ COMPRESSION_LEVEL = 3
 # Encoded words that a Python worker remembers before it starts afresh.
 REMEMBERED_WORDS = 1_000_000
 CHARACTERS_AT_ONCE = 4_000_000
+WORDS_AT_ONCE = 20_000  # new ones; the tokenizer takes over a hundred bytes for each of their letters
 SEPARATOR = "\x01"  # always a token of its own between spaces
 
 
@@ -95,10 +96,11 @@ class WordEncoder:
             found = pc.index_in(words, self._words)
         new = words.filter(found.is_null())
         if len(new):
-            ids, sizes = self._encode_words(new.to_pylist())
+            parts = [self._encode_words(new[k:k + WORDS_AT_ONCE].to_pylist()) for k in range(0, len(new), WORDS_AT_ONCE)]
+            sizes = np.concatenate([sizes for _, sizes in parts])
             self._words = pa.concat_arrays([self._words, new])
             self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum(sizes)])
-            self._ids = np.concatenate([self._ids, ids])
+            self._ids = np.concatenate([self._ids, *[ids for ids, _ in parts]])
         places = found.fill_null(-1).to_numpy().astype(np.int64)
         places[places < 0] = np.arange(len(self._words) - len(new), len(self._words))
         return places
