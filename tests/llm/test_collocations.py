@@ -76,6 +76,14 @@ def test_phrases_are_the_same_where_tasks_send_their_runs_early(spark, folder, m
     assert sorted(tuple(row) for row in found) == _expected(_rows(), 12, 50)
 
 
+def test_more_splits_of_the_input_send_no_more_runs(spark):
+    cores = spark.sparkContext.defaultParallelism
+    texts = spark.range(cores * 40).selectExpr("'en' lang", "id doc_id", "id text_key", "'once upon a time' text").repartition(cores * 10)
+    sent = collocations.runs_by_task(texts, 12)
+    assert sent.count() <= cores * 11  # ten runs and the number of words
+    assert sent.where("words = 4").agg({"occurrences": "sum"}).first()[0] == cores * 40
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     a, n, l, r = 987_654_321_987, 98_765_432_109_876, 1_234_567_890_123, 2_345_678_901_234
     row = spark.createDataFrame([(a, n, l, r)], "a long, n long, l long, r long")

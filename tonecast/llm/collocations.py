@@ -24,10 +24,10 @@ from tonecast.llm.hashing import BASE, INVERSE, LETTERS, mix, powers
 from tonecast.storage import materialize, run_folder
 
 LONGEST = 5  # words
-CELL_BITS = 24, 28  # fewest and most; a task holds a byte per cell if ``min_count`` fits in one
+CELL_BITS = 26, 28  # fewest and most; a task holds a byte per cell if ``min_count`` fits in one
 BLOCKS = 64  # parts in which the table of cells is added up
-BLOCK_BYTES = 1 << 22  # of text handled together
-HELD_RUNS = 1_000_000  # rows that a task adds up before it sends them on
+BLOCK_BYTES = 1 << 20  # of text handled together
+HELD_RUNS = 600_000  # rows that a task adds up before it sends them on
 SENT_RUNS = 100_000  # rows sent on together
 UNKNOWN_LANGUAGE = "und"
 
@@ -175,12 +175,13 @@ def _in_slices(runs: pd.DataFrame) -> Iterator[pd.DataFrame]:
         yield runs.iloc[start:start + SENT_RUNS]
 
 
-def count_runs(texts: DataFrame, min_count: int, kept_bits: int = 64) -> DataFrame:
-    """Runs of words that occur ``min_count`` times or more in their language, each with a pointer to one occurrence.
+def runs_by_task(texts: DataFrame, min_count: int, kept_bits: int = 64) -> DataFrame:
+    """What each task counts of the runs that may occur ``min_count`` times or more; see ``count_runs``.
 
-    ``texts`` has ``lang``, ``doc_id``, ``text_key`` and ``text``. All words of a language are counted in a row with
-    no fingerprint and ``words`` 0. ``kept_bits`` shortens fingerprints.
+    Every task sends a table of cells and a row for each run it meets, and most frequent runs occur in every part of a
+    corpus. There is therefore one task per core, not one per split of the input.
     """
+    texts = texts.coalesce(texts.sparkSession.sparkContext.defaultParallelism)
     frequent = texts.sparkSession.sparkContext.broadcast(frequent_cells(texts, min_count))
     mask = np.uint64((1 << kept_bits) - 1)
 
@@ -223,8 +224,18 @@ def count_runs(texts: DataFrame, min_count: int, kept_bits: int = 64) -> DataFra
         if held:
             yield from _in_slices(_added_up(held))
 
+    return texts.mapInPandas(emit, RUN_SCHEMA)
+
+
+def count_runs(texts: DataFrame, min_count: int, kept_bits: int = 64) -> DataFrame:
+    """Runs of words that occur ``min_count`` times or more in their language, each with a pointer to one occurrence.
+
+    ``texts`` has ``lang``, ``doc_id``, ``text_key`` and ``text``. All words of a language are counted in a row with
+    no fingerprint and ``words`` 0. ``kept_bits`` shortens fingerprints.
+    """
     pointer = [F.first(name).alias(name) for name in POINTER]
-    return texts.mapInPandas(emit, RUN_SCHEMA).groupBy(*RUN).agg(F.sum("occurrences").alias("occurrences"), *pointer).where((F.col("occurrences") >= min_count) | (F.col("words") == 0))
+    return runs_by_task(texts, min_count, kept_bits).groupBy(*RUN).agg(F.sum("occurrences").alias("occurrences"), *pointer).where(
+        (F.col("occurrences") >= min_count) | (F.col("words") == 0))
 
 
 def read_phrases(runs: DataFrame, texts: DataFrame) -> DataFrame:
